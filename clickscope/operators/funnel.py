@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import funnel_steps, split_ids
+from clickscope.operators.joins import null_safe_join
 from clickscope.operators.sequences import session_steps, transition_counts
 
 DEFAULT_FLOW = "1,2,3,4,5,6,7"
@@ -29,7 +30,12 @@ def request_flow_steps(requests: DataFrame, pages_col: str = "pages") -> DataFra
     return requests.select("task_id", F.explode(funnel_steps(pages_col)).alias("s")).select("task_id", "s.*")
 
 
-def page_conversion(actions: DataFrame, steps: DataFrame, group_keys: Sequence[str] = ()) -> DataFrame:
+def page_conversion(
+    actions: DataFrame,
+    steps: DataFrame,
+    group_keys: Sequence[str] = (),
+    step_keys: Sequence[str] | None = None,
+) -> DataFrame:
     """Step-to-step conversion along a flow.
 
     Keeps actions of any kind on a page of the flow (compared as text with
@@ -37,15 +43,18 @@ def page_conversion(actions: DataFrame, steps: DataFrame, group_keys: Sequence[s
     so pages off the flow never break a pair -- and divides the moves of
     each step a->b by the kept rows on page a. Returns group_keys, step,
     page_flow, transitions, views and the ratio as a double; a step that
-    never occurs has no row. The flow lists are parameters, bounded in
-    size, so they are broadcast.
+    never occurs has no row.
+
+    ``group_keys`` split the computation (e.g. per request or per
+    profession); ``step_keys`` (default: the group keys) are the ones the
+    steps table carries, so one flow can serve every group. Flow lists are
+    parameters of bounded size and are broadcast.
     """
     gk = list(group_keys)
-    pages = (
-        steps.select(*gk, F.explode(F.array("from_page", "to_page")).alias("page_text")).distinct()
-    )
+    sk = gk if step_keys is None else list(step_keys)
+    pages = steps.select(*sk, F.explode(F.array("from_page", "to_page")).alias("page_text")).distinct()
     kept = actions.withColumn("page_text", F.col("page_id").cast("string")).join(
-        F.broadcast(pages), [*gk, "page_text"], "left_semi"
+        F.broadcast(pages), [*sk, "page_text"], "left_semi"
     ).drop("page_text")
     views = kept.groupBy(*gk, F.col("page_id").cast("string").alias("from_page")).agg(
         F.count("*").alias("views")
@@ -56,18 +65,15 @@ def page_conversion(actions: DataFrame, steps: DataFrame, group_keys: Sequence[s
         F.col("to_page").cast("string").alias("to_page"),
         "transitions",
     )
-    return (
-        F.broadcast(steps)
-        .join(moves, [*gk, "from_page", "to_page"], "inner")
-        .join(views, [*gk, "from_page"], "inner")
-        .select(
-            *gk,
-            "step",
-            "page_flow",
-            "transitions",
-            "views",
-            (F.col("transitions") / F.col("views")).alias("ratio"),
-        )
+    stepped = moves.join(F.broadcast(steps), [*sk, "from_page", "to_page"], "inner")
+    joined = null_safe_join(stepped, views, [*gk, "from_page"])
+    return joined.select(
+        *gk,
+        "step",
+        "page_flow",
+        "transitions",
+        "views",
+        (F.col("transitions") / F.col("views")).alias("ratio"),
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import text_seconds
+from clickscope.operators.joins import null_safe_join
 
 
 def session_steps(actions: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
@@ -47,7 +48,7 @@ def _next_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
         "_day",
         F.lead("_first").over(wd).alias("_next_first"),
     )
-    stitched = within.join(following, [*keys, "_day"], "left").select(
+    stitched = null_safe_join(within, following, [*keys, "_day"], "left").select(
         *keys,
         "action_time",
         "page_id",

@@ -59,7 +59,7 @@ ADS_LOG = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType()),
         T.StructField("kafka_offset", T.LongType()),
-        T.StructField("arrival_time", T.TimestampType()),
+        T.StructField("arrival_time", T.TimestampNTZType()),
         T.StructField("msg_value", T.StringType()),
     ]
 )
@@ -67,7 +67,7 @@ ADS_LOG = T.StructType(
 TASK_CONDITION = T.StructType(
     [
         T.StructField("task_id", T.StringType()),
-        T.StructField("submitted_at", T.TimestampType()),
+        T.StructField("submitted_at", T.TimestampNTZType()),
         T.StructField("params_json", T.StringType()),
     ]
 )

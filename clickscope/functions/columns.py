@@ -104,7 +104,7 @@ def funnel_steps(pages: Column | str) -> Column:
     return F.when(F.size(p) >= 2, steps).otherwise(F.array().cast(STEP_TYPE))
 
 
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def text_seconds(c: Column | str) -> Column:
@@ -138,3 +138,15 @@ def wall_clock_millis(c: Column | str) -> Column:
         + F.minute(c).cast("bigint") * 60000
         + F.floor(F.date_part(F.lit("SECOND"), c) * 1000).cast("bigint")
     )
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A zone-less timestamp's wall clock read as UTC, as a timestamp instant.
+
+    The result does not depend on the session time zone.
+    """
+    c = _col(c)
+    return F.make_timestamp_ltz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
+    )

@@ -17,7 +17,7 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIMESTAMP = "bad_timestamp"
 
 MESSAGE_FIELDS = 5
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Largest |ts| in milliseconds that still maps to a representable instant.
 _MAX_ABS_MILLIS = 9_000_000_000_000_000
 

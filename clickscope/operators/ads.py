@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import utc_day_of_millis, wall_clock_millis
+from clickscope.functions.columns import utc_day_of_millis
 from clickscope.functions.messages import decoded_fields, reject_reason
 
 # Micro-batch length of the ad-click stream, in milliseconds.
@@ -31,11 +31,12 @@ def decode_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def accepted_clicks(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed clicks of decodable messages, one per message position."""
+def accepted_clicks(log: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed clicks of decodable messages, one per message position (plus ``keep`` columns)."""
     msgs = distinct_messages(log) if dedupe else log
     d = decode_messages(msgs)
     return d.where(F.col("reason").isNull()).select(
+        *keep,
         "kafka_partition",
         "kafka_offset",
         "arrival_time",
@@ -59,7 +60,8 @@ def rejected_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def arrival_millis(arrival: str = "arrival_time"):
-    return wall_clock_millis(arrival)
+    """Epoch milliseconds of the arrival instant."""
+    return F.unix_millis(F.col(arrival))
 
 
 def arrival_batch(arrival: str = "arrival_time"):
@@ -73,6 +75,7 @@ def delay_millis():
 
 
 def arrival_day():
+    """UTC date of the arrival instant, 'yyyy-MM-dd'."""
     return utc_day_of_millis(arrival_millis())
 
 

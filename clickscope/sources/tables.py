@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickscope.functions.columns import utc_instant
+
 USER_VISIT_ACTION = T.StructType(
     [
         T.StructField("date", T.StringType()),
@@ -99,6 +101,36 @@ def scan_catalog_table(spark: SparkSession, name: str, schema: T.StructType | No
     return spark.table(name).to(schema or SCHEMAS[name])
 
 
+def scan_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad-click message log with ``arrival_time`` as a timestamp instant.
+
+    The files store the arrival wall clock in UTC without a zone; reading it
+    as an instant here gives every job the same values as a message-log
+    source, whose record timestamps are instants already.
+    """
+    return to_instant_arrival(scan_table(spark, data_dir, "ads_log"))
+
+
+def to_instant_arrival(log: DataFrame) -> DataFrame:
+    """Replace a zone-less ``arrival_time`` by the instant of its UTC wall clock."""
+    if log.schema["arrival_time"].dataType == T.TimestampNTZType():
+        return log.withColumn("arrival_time", utc_instant("arrival_time"))
+    return log
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name``, whether a file or a folder."""
+    return f"{table_path(data_dir, name)}*"
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of files under its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(data_dir, name))
+
+
 class Tables:
     """Lazy accessors for the clickstream tables of one data folder."""
 

@@ -39,18 +39,26 @@ def reject_reason(msg: Column | str = "msg_value") -> Column:
 
 
 def decoded_fields(msg: Column | str = "msg_value") -> list[Column]:
-    """Typed columns of a decodable message: ts_ms, event_time, day, area, city, user_id, ad_id."""
+    """Typed columns of a message: ts_ms, event_time, day, area, city, user_id, ad_id.
+
+    Fields missing from a short message are NULL, so the columns can be
+    computed for every row before rejected rows are filtered out.
+    """
     msg = F.col(msg) if isinstance(msg, str) else msg
     fields = _fields(msg)
-    ts = F.element_at(fields, 1).try_cast("bigint")
+
+    def field(i: int) -> Column:
+        return F.try_element_at(fields, F.lit(i))
+
+    ts = F.when(reject_reason(msg).isNull(), field(1).try_cast("bigint"))
     return [
         ts.alias("ts_ms"),
         F.timestamp_millis(ts).alias("event_time"),
         utc_day_of_millis(ts).alias("day"),
-        F.element_at(fields, 2).alias("area"),
-        F.element_at(fields, 3).alias("city"),
-        F.element_at(fields, 4).alias("user_id"),
-        F.element_at(fields, 5).alias("ad_id"),
+        field(2).alias("area"),
+        field(3).alias("city"),
+        field(4).alias("user_id"),
+        field(5).alias("ad_id"),
     ]
 
 

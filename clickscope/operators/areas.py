@@ -52,15 +52,18 @@ def city_remark(n1, city1, n2, city2, total) -> F.Column:
     )
 
 
-def area_product_counts(clicks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Clicks per (keys, area, product_name) with the city-share remark.
+def city_click_counts(clicks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Clicks per (keys, area, product_name, city_name) as ``n``."""
+    return clicks.groupBy(*keys, "area", "product_name", "city_name").agg(F.count("*").alias("n"))
+
 
-    Counts are first folded per city, then one window per group (bounded
-    by the number of cities) yields the group total and the two leading
-    cities, ties by city_name.
+def products_from_city_counts(per_city: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Clicks per (keys, area, product_name) with the city-share remark, from per-city counts ``n``.
+
+    One window per group (bounded by the number of cities) yields the
+    group total and the two leading cities, ties by city_name.
     """
     g = [*keys, "area", "product_name"]
-    per_city = clicks.groupBy(*g, "city_name").agg(F.count("*").alias("n"))
     w = Window.partitionBy(*g)
     ranked = per_city.withColumn("total", F.sum("n").over(w)).withColumn(
         "rn", F.row_number().over(w.orderBy(F.col("n").desc(), F.col("city_name").asc()))
@@ -79,6 +82,15 @@ def area_product_counts(clicks: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
+def area_product_counts(clicks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Clicks per (keys, area, product_name) with the city-share remark.
+
+    Counts are first folded per city (map-side partial aggregation), so the
+    remark's window only sees one row per city of a group.
+    """
+    return products_from_city_counts(city_click_counts(clicks, keys), keys)
+
+
 def area_top_products(counts: DataFrame, n: int = 3, keys: Sequence[str] = ()) -> DataFrame:
     """Groups ranked at most n by click_count within their area (rank with gaps; ties kept)."""
     return top_n_with_ties(counts, [*keys, "area"], [F.col("click_count").desc()], n)

@@ -65,7 +65,12 @@ def neighbor_pairs(actions: DataFrame, keys: Sequence[str] = ("session_id",)) ->
     Copies of one step give copies-1 reload moves (p -> p); each step with
     a successor gives one move to the successor's page.
     """
-    nxt = _next_steps(session_steps(actions, keys), keys)
+    return pairs_from_steps(session_steps(actions, keys), keys)
+
+
+def pairs_from_steps(steps: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
+    """Page moves of already folded steps (keys, action_time, page_id, copies)."""
+    nxt = _next_steps(steps, keys)
     reloads = nxt.where(F.col("copies") > 1).select(
         *keys,
         F.col("page_id").alias("from_page"),

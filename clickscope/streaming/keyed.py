@@ -52,7 +52,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -81,7 +82,7 @@ def read_changes(spark: SparkSession, path: str, schema: T.StructType, before: i
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
     empty = spark.createDataFrame([], full)
-    if not _has_data(spark, path):
+    if not path_exists(spark, path):
         return empty
     snaps = [s for s in _snapshots(spark, path) if before is None or s < before]
     floor = snaps[-1] if snaps else None

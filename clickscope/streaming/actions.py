@@ -97,6 +97,17 @@ def start_session_activity(actions: DataFrame, out_dir: str, trigger: dict | Non
     return start_foreach_batch(summary, f"{out_dir}/checkpoint", _write_changes(out_dir), trigger, output_mode="update")
 
 
+SESSION_ACTIVITY_SQL = """
+SELECT session_id, min(user_id) AS user_id, min(action_time) AS first_time, max(action_time) AS last_time,
+       count(*) AS actions,
+       count(*) FILTER (WHERE click_category_id IS NOT NULL AND click_category_id <> -1) AS clicks,
+       count(*) FILTER (WHERE (click_category_id IS NULL OR click_category_id = -1) AND order_category_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE (click_category_id IS NULL OR click_category_id = -1) AND order_category_ids IS NULL
+                          AND pay_category_ids IS NOT NULL) AS pays
+FROM user_visit_action GROUP BY session_id
+"""
+
+
 def session_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session summaries after the whole action log has streamed through."""
     out = keyed.new_work_dir(spark, "session_activity")

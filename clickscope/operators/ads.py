@@ -108,7 +108,9 @@ def apply_ban_rule(
 
     Returns counters (changed counters with their new totals), bans
     (user_id, ban_batch, ban_day), dropped (clicks of banned users, per
-    day, ad_id and user_id, with their count).
+    day, ad_id and user_id, with their count) and flagged, the per-batch
+    counts joined to the bans that the other outputs share (worth caching
+    when several outputs are written).
     """
     keys = ["day", "user_id", "ad_id"]
     c = clicks.select(*keys, "batch")
@@ -137,4 +139,4 @@ def apply_ban_rule(
     dropped = flagged.where(F.col("batch") > F.col("ban_batch")).select(*keys, "n")
     if pre_dropped is not None:
         dropped = dropped.unionByName(pre_dropped.groupBy(*keys).agg(F.count("*").alias("n")))
-    return {"counters": counters, "bans": bans, "dropped": dropped}
+    return {"counters": counters, "bans": bans, "dropped": dropped, "flagged": flagged}

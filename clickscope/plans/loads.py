@@ -21,6 +21,8 @@ from clickscope.sources.writers import replace_table, write_partitioned
 from clickscope.streaming import keyed
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A wall-clock time of day, 00:00:00 to 23:59:59.
+CLOCK_TEXT = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Reasons an action row is quarantined, in the order the checks are made.
 BAD_DATE = "bad_date"
@@ -33,7 +35,13 @@ def action_reject_reason() -> F.Column:
     """Why an action row breaks the table's schema, or NULL when it fits."""
     d, t = F.col("date"), F.col("action_time")
     date_ok = d.rlike(DATE_TEXT) & d.try_cast("date").isNotNull()
-    time_ok = t.rlike(TIME_TEXT_PATTERN) & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    # Checked as text and calendar date, so no session time zone (and no
+    # daylight-saving gap) decides whether a time exists.
+    time_ok = (
+        t.rlike(TIME_TEXT_PATTERN)
+        & F.substring(t, 1, 10).try_cast("date").isNotNull()
+        & F.substring(t, 12, 8).rlike(CLOCK_TEXT)
+    )
     return (
         F.when(~F.coalesce(date_ok, F.lit(False)), F.lit(BAD_DATE))
         .when(~F.coalesce(time_ok, F.lit(False)), F.lit(BAD_ACTION_TIME))

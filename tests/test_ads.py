@@ -61,3 +61,17 @@ def test_delay_quantiles_within_rank_error(spark, sf001):
             smaller = sum(1 for x in delays if x < v)
             at_most = sum(1 for x in delays if x <= v)
             assert smaller <= (q + 0.01) * n and at_most >= (q - 0.01) * n, (day, q, v)
+
+
+def test_published_text_parses_to_the_same_fields(spark, odd):
+    from pyspark.sql import functions as F
+
+    from clickscope.functions.messages import decoded_fields, reject_reason
+
+    pub = A.publish_ad_clicks(spark, odd)
+    again = pub.select("kafka_partition", "kafka_offset", reject_reason("msg_value").alias("reason"), *decoded_fields("msg_value"))
+    orig = A.ad_click_messages(spark, odd).select("kafka_partition", "kafka_offset", "ts_ms", "area", "city", "user_id", "ad_id")
+    assert again.where(F.col("reason").isNotNull()).count() == 0
+    cols = ["kafka_partition", "kafka_offset", "ts_ms", "area", "city", "user_id", "ad_id"]
+    assert again.select(*cols).exceptAll(orig).count() == 0
+    assert orig.exceptAll(again.select(*cols)).count() == 0

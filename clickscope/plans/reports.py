@@ -100,8 +100,7 @@ def category_session_top10_report(
 ) -> DataFrame:
     """For each top category, its n cohort sessions with most actions naming it, tagged with the run id."""
     cohort = load_cohort(spark, data_dir, start_date, end_date, start_age, end_age)
-    top = act.top_categories(cohort, n)
-    sessions = act.top_category_sessions(cohort, top, n)
+    _, sessions = act.top_categories_and_sessions(cohort, n)
     return tag_run(sessions, task_id or new_task_id())
 
 

@@ -119,8 +119,7 @@ def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_product
     parsed = parse_requests(t.task_condition)
     requests = valid_requests(parsed)
     cohort = act.request_cohorts(t.user_visit_action, t.user_info, requests)
-    top = act.top_categories(cohort, n, group_keys=["task_id"])
-    sessions = act.top_category_sessions(cohort, top, n, group_keys=["task_id"])
+    top, sessions = act.top_categories_and_sessions(cohort, n, group_keys=["task_id"])
     steps = request_flow_steps(requests)
     conv = page_conversion(cohort, steps, group_keys=["task_id"])
     conversion = conv.select("task_id", "page_flow", format_percent("ratio").alias("rate"))

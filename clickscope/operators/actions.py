@@ -177,52 +177,3 @@ def top_category_sessions(
     return top_n_per_group(counts, [*group_keys, "category_id"], order, n).select(
         *group_keys, "category_id", "session_id", "click_count"
     )
-
-
-def category_session_profile(actions: DataFrame, group_keys: Sequence[str] = ()) -> DataFrame:
-    """Per (category, session): click, order and pay counts (list repeats counted) and action_count.
-
-    ``action_count`` counts each action naming the category once, even when
-    the category repeats in its list (the first occurrence is the one
-    counted). Category totals and per-session activity both follow from
-    this one aggregate, so a report needing both scans the log once.
-    """
-    cats = kind_categories(action_kind())
-    exploded = actions.select(
-        *group_keys, "session_id", action_kind().alias("kind"), cats.alias("_cats")
-    ).select(*group_keys, "session_id", "kind", "_cats", F.posexplode("_cats").alias("_pos", "category_id"))
-    first = F.array_position(F.col("_cats"), F.col("category_id")) == F.col("_pos") + 1
-    return exploded.groupBy(*group_keys, "category_id", "session_id").agg(
-        F.count_if(F.col("kind") == "click").alias("click_count"),
-        F.count_if(F.col("kind") == "order").alias("order_count"),
-        F.count_if(F.col("kind") == "pay").alias("pay_count"),
-        F.count_if(first).alias("action_count"),
-    )
-
-
-def top_categories_and_sessions(
-    actions: DataFrame, n: int = 10, group_keys: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The top ``n`` categories and, for each, its top ``n`` sessions, from one scan of ``actions``.
-
-    Both come from :func:`category_session_profile`; Spark reuses its
-    shuffle output for the category totals and the session ranking.
-    """
-    profile = category_session_profile(actions, group_keys)
-    totals = profile.groupBy(*group_keys, "category_id").agg(
-        F.sum("click_count").alias("click_count"),
-        F.sum("order_count").alias("order_count"),
-        F.sum("pay_count").alias("pay_count"),
-    )
-    top = top_n_per_group(totals, list(group_keys), category_order(), n).select(
-        *group_keys, "category_id", "click_count", "order_count", "pay_count"
-    )
-    wanted = F.broadcast(top.select(*group_keys, "category_id"))
-    counts = profile.join(wanted, [*group_keys, "category_id"], "left_semi").select(
-        *group_keys, "category_id", "session_id", F.col("action_count").alias("click_count")
-    ).where(F.col("click_count") > 0)
-    order: list[Column] = [F.col("click_count").desc(), F.col("session_id").asc()]
-    sessions = top_n_per_group(counts, [*group_keys, "category_id"], order, n).select(
-        *group_keys, "category_id", "session_id", "click_count"
-    )
-    return top, sessions

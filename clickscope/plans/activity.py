@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import action_kind, normalize_keyword, split_ids, text_seconds
+from clickscope.functions.columns import action_kind, format_percent, normalize_keyword, split_ids, text_seconds
 from clickscope.operators import actions as act
 from clickscope.operators.funnel import DEFAULT_FLOW, flow_steps, funnel_completion, page_conversion
 from clickscope.operators.ranking import top_n_per_group
 from clickscope.operators.sequences import dwell_steps, session_exits, transition_counts
 from clickscope.plans.reports import load_cohort
-from clickscope.plans.sqlparts import CATEGORIES_SQL, KIND_SQL, cohort_sql, split_ids_sql, transitions_sql
+from clickscope.plans.sqlparts import CATEGORIES_SQL, KIND_SQL, cohort_sql, percent_sql, split_ids_sql, transitions_sql
 from clickscope.sources.tables import ACTION_COLUMNS, Tables
 
 
@@ -311,6 +311,49 @@ WHERE m.to_page = m.from_page + 1 AND m.from_page BETWEEN 1 AND 6
 """
 
 
+def page_conversion_by_day(spark: SparkSession, data_dir: str, flow: str = DEFAULT_FLOW) -> DataFrame:
+    """Flow conversion within each date partition of the whole log: date, page_flow, counts, rate.
+
+    Sessions are ordered within each date, so a session crossing midnight
+    contributes to both days separately; the rate is percent text as in
+    the cohort report.
+    """
+    conv = page_conversion(_actions(spark, data_dir), flow_steps(spark, flow), group_keys=["date"], step_keys=[])
+    return conv.select("date", "page_flow", "transitions", "views", format_percent("ratio").alias("rate"))
+
+
+PAGE_CONVERSION_BY_DAY_SQL = f"""
+WITH k AS (SELECT * FROM user_visit_action WHERE CAST(page_id AS VARCHAR) IN ('1','2','3','4','5','6','7')),
+t AS (SELECT date, page_id AS from_page,
+             lead(page_id) OVER (PARTITION BY date, session_id ORDER BY action_time, page_id) AS to_page FROM k),
+m AS (SELECT date, from_page, to_page, count(*) AS n FROM t WHERE to_page IS NOT NULL GROUP BY ALL),
+v AS (SELECT date, page_id, count(*) AS views FROM k GROUP BY ALL)
+SELECT m.date, CAST(m.from_page AS VARCHAR) || '->' || CAST(m.to_page AS VARCHAR) AS page_flow,
+       m.n AS transitions, v.views, {percent_sql('m.n / v.views')} AS rate
+FROM m JOIN v ON v.date = m.date AND v.page_id = m.from_page
+WHERE m.to_page = m.from_page + 1 AND m.from_page BETWEEN 1 AND 6
+"""
+
+
+def category_session_top10_by_day(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each date's top n categories, the n sessions with most actions of that date naming it."""
+    a = _actions(spark, data_dir)
+    top = act.top_categories(a, n, group_keys=["date"])
+    return act.top_category_sessions(a, top, n, group_keys=["date"])
+
+
+CATEGORY_SESSION_TOP10_BY_DAY_SQL = f"""
+WITH top AS ({CATEGORY_TOP10_BY_DAY_SQL}),
+e AS (SELECT date, session_id, unnest(list_distinct({CATEGORIES_SQL})) AS category_id
+      FROM user_visit_action WHERE {KIND_SQL} IS NOT NULL),
+cnt AS (SELECT e.date, e.category_id, e.session_id, count(*) AS click_count FROM e
+        JOIN top t ON t.date = e.date AND t.category_id = e.category_id GROUP BY 1, 2, 3)
+SELECT date, category_id, session_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, category_id ORDER BY click_count DESC, session_id) AS rn FROM cnt)
+WHERE rn <= 10
+"""
+
+
 # ---------------------------------------------------------------- sessions and users
 
 

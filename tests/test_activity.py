@@ -29,6 +29,8 @@ CASES = [
     (A.user_profile_conflicts, A.USER_PROFILE_CONFLICTS_SQL),
     (A.orphan_actions, A.ORPHAN_ACTIONS_SQL),
     (A.area_city_click_rollup, A.AREA_CITY_CLICK_ROLLUP_SQL),
+    (A.page_conversion_by_day, A.PAGE_CONVERSION_BY_DAY_SQL),
+    (A.category_session_top10_by_day, A.CATEGORY_SESSION_TOP10_BY_DAY_SQL),
 ]
 
 

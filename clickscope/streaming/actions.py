@@ -26,7 +26,7 @@ from clickscope.operators.funnel import DEFAULT_FLOW, flow_steps
 from clickscope.operators.sequences import pairs_from_steps
 from clickscope.sources.tables import Tables, stream_table
 from clickscope.streaming import keyed
-from clickscope.streaming.runner import AVAILABLE_NOW, run_until_done, start_foreach_batch
+from clickscope.streaming.runner import AVAILABLE_NOW, default_state_partitions, run_until_done, start_foreach_batch
 
 
 def action_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,16 +53,29 @@ CATEGORY_SCHEMA = T.StructType(
 )
 
 
-def start_category_counts(actions: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_category_counts(
+    actions: DataFrame,
+    out_dir: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running click, order and payment counts per category; each batch writes the categories it changed."""
     counts = act.category_counts(actions)
-    return start_foreach_batch(counts, f"{out_dir}/checkpoint", _write_changes(out_dir), trigger, output_mode="update")
+    return start_foreach_batch(
+        counts,
+        f"{out_dir}/checkpoint",
+        _write_changes(out_dir),
+        trigger,
+        output_mode="update",
+        state_partitions=state_partitions,
+    )
 
 
 def live_category_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counts after the whole action log has streamed through."""
     out = keyed.new_work_dir(spark, "live_category_counts")
-    run_until_done(start_category_counts(action_stream(spark, data_dir), out, AVAILABLE_NOW))
+    parts = default_state_partitions(spark)
+    run_until_done(start_category_counts(action_stream(spark, data_dir), out, AVAILABLE_NOW, state_partitions=parts))
     return keyed.read_latest(spark, f"{out}/table", ["category_id"], CATEGORY_SCHEMA)
 
 
@@ -82,7 +95,12 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
-def start_session_activity(actions: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_session_activity(
+    actions: DataFrame,
+    out_dir: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running summary per session, open sessions included; each batch writes the sessions it changed."""
     kind = action_kind()
     summary = actions.groupBy("session_id").agg(
@@ -94,14 +112,22 @@ def start_session_activity(actions: DataFrame, out_dir: str, trigger: dict | Non
         F.count_if(kind == "order").alias("orders"),
         F.count_if(kind == "pay").alias("pays"),
     )
-    return start_foreach_batch(summary, f"{out_dir}/checkpoint", _write_changes(out_dir), trigger, output_mode="update")
+    return start_foreach_batch(
+        summary,
+        f"{out_dir}/checkpoint",
+        _write_changes(out_dir),
+        trigger,
+        output_mode="update",
+        state_partitions=state_partitions,
+    )
 
 
 SESSION_ACTIVITY_SQL = """
 SELECT session_id, min(user_id) AS user_id, min(action_time) AS first_time, max(action_time) AS last_time,
        count(*) AS actions,
        count(*) FILTER (WHERE click_category_id IS NOT NULL AND click_category_id <> -1) AS clicks,
-       count(*) FILTER (WHERE (click_category_id IS NULL OR click_category_id = -1) AND order_category_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE (click_category_id IS NULL OR click_category_id = -1)
+                          AND order_category_ids IS NOT NULL) AS orders,
        count(*) FILTER (WHERE (click_category_id IS NULL OR click_category_id = -1) AND order_category_ids IS NULL
                           AND pay_category_ids IS NOT NULL) AS pays
 FROM user_visit_action GROUP BY session_id
@@ -111,7 +137,8 @@ FROM user_visit_action GROUP BY session_id
 def session_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session summaries after the whole action log has streamed through."""
     out = keyed.new_work_dir(spark, "session_activity")
-    run_until_done(start_session_activity(action_stream(spark, data_dir), out, AVAILABLE_NOW))
+    parts = default_state_partitions(spark)
+    run_until_done(start_session_activity(action_stream(spark, data_dir), out, AVAILABLE_NOW, state_partitions=parts))
     return keyed.read_latest(spark, f"{out}/table", ["session_id"], SESSION_SCHEMA)
 
 
@@ -132,7 +159,13 @@ AREA_TOP_SCHEMA = T.StructType(
 
 
 def start_area_top3(
-    actions: DataFrame, cities: DataFrame, products: DataFrame, out_dir: str, n: int = 3, trigger: dict | None = None
+    actions: DataFrame,
+    cities: DataFrame,
+    products: DataFrame,
+    out_dir: str,
+    n: int = 3,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-city product clicks per area running and republish the area top ``n`` after each batch.
 
@@ -149,7 +182,14 @@ def start_area_top3(
         top = area_top_products(products_from_city_counts(table), n).select(*AREA_TOP_SCHEMA.fieldNames())
         keyed.write_batch(top, f"{out_dir}/published", batch_id)
 
-    return start_foreach_batch(per_city, f"{out_dir}/checkpoint", handle, trigger, output_mode="update")
+    return start_foreach_batch(
+        per_city,
+        f"{out_dir}/checkpoint",
+        handle,
+        trigger,
+        output_mode="update",
+        state_partitions=state_partitions,
+    )
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -163,7 +203,11 @@ def live_area_top3_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area top three after the whole action log has streamed through."""
     t = Tables(spark, data_dir)
     out = keyed.new_work_dir(spark, "live_area_top3")
-    run_until_done(start_area_top3(action_stream(spark, data_dir), t.city_info, t.product_info, out, trigger=AVAILABLE_NOW))
+    parts = default_state_partitions(spark)
+    query = start_area_top3(
+        action_stream(spark, data_dir), t.city_info, t.product_info, out, trigger=AVAILABLE_NOW, state_partitions=parts
+    )
+    run_until_done(query)
     return read_published(spark, f"{out}/published", AREA_TOP_SCHEMA)
 
 
@@ -214,7 +258,7 @@ def start_page_conversion(
     end_date: str | None = None,
     start_age: int | None = 20,
     end_age: int | None = 50,
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the flow's step conversion rates current while cohort actions stream in.
 
@@ -252,17 +296,22 @@ def start_page_conversion(
             delta = both.groupBy("from_page", "to_page").agg(
                 (F.sum(F.coalesce("new", F.lit(0))) - F.sum(F.coalesce("old", F.lit(0)))).alias("_d")
             )
-            totals_old = keyed.read_latest(spark, f"{out_dir}/totals", ["from_page", "to_page"], TOTAL_SCHEMA, before=batch_id)
-            keyed.write_batch(_add(delta, totals_old, ["from_page", "to_page"], "transitions"), f"{out_dir}/totals", batch_id)
+            step_keys = ["from_page", "to_page"]
+            totals_old = keyed.read_latest(spark, f"{out_dir}/totals", step_keys, TOTAL_SCHEMA, before=batch_id)
+            keyed.write_batch(_add(delta, totals_old, step_keys, "transitions"), f"{out_dir}/totals", batch_id)
             view_delta = add.groupBy("page_id").agg(F.sum("_d").alias("_d"))
             views_old = keyed.read_latest(spark, f"{out_dir}/views", ["page_id"], VIEW_SCHEMA, before=batch_id)
             keyed.write_batch(_add(view_delta, views_old, ["page_id"], "views"), f"{out_dir}/views", batch_id)
 
-            totals = keyed.read_latest(spark, f"{out_dir}/totals", ["from_page", "to_page"], TOTAL_SCHEMA, before=batch_id + 1)
+            totals = keyed.read_latest(spark, f"{out_dir}/totals", step_keys, TOTAL_SCHEMA, before=batch_id + 1)
             views = keyed.read_latest(spark, f"{out_dir}/views", ["page_id"], VIEW_SCHEMA, before=batch_id + 1)
             rates = (
                 totals.where(F.col("transitions") > 0)
-                .select(F.col("from_page").cast("string").alias("from_page"), F.col("to_page").cast("string").alias("to_page"), "transitions")
+                .select(
+                    F.col("from_page").cast("string").alias("from_page"),
+                    F.col("to_page").cast("string").alias("to_page"),
+                    "transitions",
+                )
                 .join(F.broadcast(steps_of_flow), ["from_page", "to_page"])
                 .join(views.select(F.col("page_id").cast("string").alias("from_page"), "views"), "from_page")
                 .select("page_flow", format_percent(F.col("transitions") / F.col("views")).alias("rate"))
@@ -271,12 +320,22 @@ def start_page_conversion(
         finally:
             add.unpersist()
 
-    return start_foreach_batch(kept, f"{out_dir}/checkpoint", handle, trigger)
+    return start_foreach_batch(
+        kept,
+        f"{out_dir}/checkpoint",
+        handle,
+        trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def live_page_conversion_stream(spark: SparkSession, data_dir: str, flow: str = DEFAULT_FLOW) -> DataFrame:
     """The flow's conversion rates after the whole action log has streamed through."""
     t = Tables(spark, data_dir)
     out = keyed.new_work_dir(spark, "live_page_conversion")
-    run_until_done(start_page_conversion(action_stream(spark, data_dir), t.user_info, out, flow, trigger=AVAILABLE_NOW))
+    parts = default_state_partitions(spark)
+    query = start_page_conversion(
+        action_stream(spark, data_dir), t.user_info, out, flow, trigger=AVAILABLE_NOW, state_partitions=parts
+    )
+    run_until_done(query)
     return read_published(spark, f"{out}/published", RATE_SCHEMA)

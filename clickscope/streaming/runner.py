@@ -19,11 +19,32 @@ def start_foreach_batch(
     handler: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start ``df`` with ``handler(batch, batch_id)`` per micro-batch, offsets and state in ``checkpoint``."""
+    """Start ``df`` with ``handler(batch, batch_id)`` per micro-batch, offsets and state in ``checkpoint``.
+
+    ``state_partitions`` fixes the number of partitions of the query's
+    stateful operators (one state store each). A query takes it from the
+    session when it first starts and keeps it in its checkpoint, so it is
+    applied only while starting; the session's own setting is restored.
+    """
     writer = df.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL}))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, before)
+
+
+def default_state_partitions(spark) -> int:
+    """State partitions for a run over a whole data folder: one per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def run_until_done(query: StreamingQuery) -> None:

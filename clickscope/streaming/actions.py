@@ -194,9 +194,7 @@ def start_area_top3(
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table the newest micro-batch published under ``path``."""
-    changes = keyed.read_changes(spark, path, schema)
-    newest = changes.agg(F.max(keyed.BATCH_COL).alias("_m"))
-    return changes.join(F.broadcast(newest), F.col(keyed.BATCH_COL) == F.col("_m")).select(*schema.fieldNames())
+    return keyed.read_newest_batch(spark, path, schema)
 
 
 def live_area_top3_stream(spark: SparkSession, data_dir: str) -> DataFrame:

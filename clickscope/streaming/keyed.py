@@ -1,15 +1,20 @@
 """Tables updated by key from a stream, safe to replay.
 
 Structured Streaming's file sinks only append, so a table "updated by
-key" is kept as one folder per micro-batch: ``<path>/batch_id=<n>/`` holds
-the rows that batch changed, each with its new value. A replayed batch
-rewrites the same folder with the same rows, so a restart after a failure
-between the write and the commit neither loses nor doubles anything.
-
-The current table is the newest row of each key. Reading it folds all
-batch folders; :func:`compact` folds the folders up to a batch into a
-snapshot (``<path>/snapshot=<n>/``) so reads stay proportional to the
-table rather than to the number of batches.
+key" is kept as one folder per micro-batch holding the rows that batch
+changed, each with its new value:
+``<path>/bucket=<n // 1000>/batch_id=<n>/[<partition>=<value>/]``. A
+replayed batch rewrites the same folder with the same rows, so a restart
+after a failure between the write and the commit neither loses nor
+doubles anything.
+
+The current table is the newest row of each key. :func:`compact` folds
+the changes up to a batch into ``<path>/snapshot=<n>/``; readers start
+from the newest complete snapshot and open only the buckets of later
+batches, so a read lists and scans the table plus the batches since the
+last compaction, not the whole history. Tables may be partitioned by a
+column (for example the day of a counter); a reader's ``where`` on that
+column then skips the other partitions entirely.
 """
 
 from __future__ import annotations
@@ -18,11 +23,13 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+# Batch folders per bucket folder.
+BATCHES_PER_BUCKET = 1000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -47,70 +54,80 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write the rows one micro-batch changed; a rerun of the batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+def _fs(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, bool]]:
+    """(number, complete) of the child folders ``<prefix><number>`` of ``path``."""
+    p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
+        if name.startswith(prefix):
+            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            out.append((int(name[len(prefix):]), done))
     return sorted(out)
 
 
-def read_changes(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Every change row with its ``batch_id``, newest snapshot included as its batch.
+def batch_folder(path: str, batch_id: int) -> str:
+    """The folder holding the rows micro-batch ``batch_id`` wrote under ``path``."""
+    return f"{path}/bucket={batch_id // BATCHES_PER_BUCKET}/{BATCH_COL}={batch_id}"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows one micro-batch changed; a rerun of the batch replaces them."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(path, batch_id))
+
+
+def read_changes(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    before: int | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Every change row with its ``batch_id``; the newest snapshot counts as its batch.
 
-    ``before`` keeps only batches strictly before it (the state a batch
-    saw when it started).
+    ``before`` keeps only batches strictly before it (the state a batch saw
+    when it started); ``where`` filters rows, and prunes folders when it
+    names a partition column.
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
-    empty = spark.createDataFrame([], full)
-    if not path_exists(spark, path):
-        return empty
-    snaps = [s for s in _snapshots(spark, path) if before is None or s < before]
+    snaps = [n for n, done in _children(spark, path, "snapshot=") if done and (before is None or n < before)]
     floor = snaps[-1] if snaps else None
     parts = []
     if floor is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{path}/snapshot={floor}").withColumn(BATCH_COL, F.lit(floor).cast("bigint")))
-    batches = (
-        spark.read.schema(full).option("basePath", path).parquet(f"{path}/{BATCH_COL}=*")
-        if _glob_nonempty(spark, f"{path}/{BATCH_COL}=*")
-        else empty
-    )
-    if floor is not None:
-        batches = batches.where(F.col(BATCH_COL) > floor)
-    if before is not None:
-        batches = batches.where(F.col(BATCH_COL) < before)
-    parts.append(batches.select(*full.fieldNames()))
+        snap = spark.read.schema(schema).parquet(f"{path}/snapshot={floor}")
+        parts.append(snap.withColumn(BATCH_COL, F.lit(floor).cast("bigint")))
+    low = 0 if floor is None else (floor + 1) // BATCHES_PER_BUCKET
+    high = None if before is None else (before - 1) // BATCHES_PER_BUCKET
+    buckets = [
+        f"{path}/bucket={n}" for n, _ in _children(spark, path, "bucket=") if n >= low and (high is None or n <= high)
+    ]
+    if buckets:
+        with_bucket = T.StructType([*full.fields, T.StructField("bucket", T.LongType())])
+        batches = spark.read.schema(with_bucket).option("basePath", path).parquet(*buckets)
+        if floor is not None:
+            batches = batches.where(F.col(BATCH_COL) > floor)
+        if before is not None:
+            batches = batches.where(F.col(BATCH_COL) < before)
+        parts.append(batches.select(*full.fieldNames()))
+    if not parts:
+        return spark.createDataFrame([], full)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
-
-
-def _glob_nonempty(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    return out if where is None else out.where(where)
 
 
 def read_latest(
@@ -119,9 +136,10 @@ def read_latest(
     keys: Sequence[str],
     schema: T.StructType,
     before: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
-    """The table as of ``before`` (or now): the newest row of each key."""
-    changes = read_changes(spark, path, schema, before)
+    """The table as of ``before`` (or now): the newest row of each key (rows passing ``where``)."""
+    changes = read_changes(spark, path, schema, before, where)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
         return changes.select(*keys).distinct()
@@ -129,7 +147,25 @@ def read_latest(
     return changes.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, upto: int) -> str:
+def read_newest_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows written by the newest batch under ``path`` (for a table republished whole each batch)."""
+    buckets = [n for n, _ in _children(spark, path, "bucket=")]
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    batches = [n for n, done in _children(spark, f"{path}/bucket={buckets[-1]}", f"{BATCH_COL}=") if done]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(path, batches[-1]))
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    upto: int,
+    partition_by: Sequence[str] = (),
+) -> str:
     """Fold every change up to batch ``upto`` into ``snapshot=<upto>``.
 
     Batches after ``upto`` stay as they are; readers then start from the
@@ -138,6 +174,5 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.Struc
     """
     table = read_latest(spark, path, keys, schema, before=upto + 1)
     target = f"{path}/snapshot={upto}"
-    table.write.mode("overwrite").parquet(target)
+    table.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
     return target
-

@@ -11,11 +11,11 @@ s rounds) while the page count is small enough for an N x N matrix
 beyond it. Every round is checkpointed to the session's checkpoint
 folder, which cuts the plan's lineage and survives the loss of executors.
 
-Co-click links are counted as the sparse matrix product S^T S of the
-session x product click matrix, computed in blocks: each task multiplies
-one block of sessions by a pair of product blocks with numpy, so a session
-that clicks thousands of products is split over many tasks and only
-pre-summed counts cross the shuffle.
+Co-click links are the entries of S^T S for the session x product click
+matrix S. Ordinary sessions sum their pairs per block of sessions inside
+one task; sessions with many products go through a blocked dense matrix
+product, so a session that clicks thousands of products is split over
+many tasks. Only pre-summed counts cross the shuffle.
 """
 
 from __future__ import annotations
@@ -178,23 +178,63 @@ def funnel_reach_probability(spark: SparkSession, data_dir: str, target: int = 7
 # ---------------------------------------------------------------- co-clicked products
 
 MIN_SHARED_SESSIONS = 5
-# Products per product block and sessions per session block of the click matrix.
+# Sessions with more distinct clicked products than this are heavy: their
+# pairs are computed by the product-blocked matrix product.
+HEAVY_SESSION_PRODUCTS = 64
+# Distinct (session, product) rows per block of ordinary sessions.
+LIGHT_BLOCK_ROWS = 200_000
+# Products per product block and heavy sessions per session block.
 PRODUCT_BLOCK = 1024
-SESSION_BLOCK = 4096
+SESSION_BLOCK = 64
 
+_PAIR_SCHEMA = "p long, q long, n long"
 
-def _block_co_counts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-click counts of one (session block, product block I, product block J) cell.
 
-    Pairs come out as (smaller id, larger id); a diagonal cell (I = J)
-    sees every pair twice and keeps one.
+def _empty_pairs() -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series([], dtype="int64") for c in ("p", "q", "n")})
+
+
+def _light_block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Co-click counts of a block of ordinary sessions, summed within the block.
+
+    Each session's distinct products (at most ``HEAVY_SESSION_PRODUCTS``)
+    give their pairs; equal pairs of the block are summed before they leave
+    the task.
+    """
+    if pdf.empty:
+        return _empty_pairs()
+    pdf = pdf.sort_values(["session_id", "product_id"])
+    sessions = pdf["session_id"].to_numpy()
+    products = pdf["product_id"].to_numpy().astype("int64")
+    starts = np.flatnonzero(np.r_[True, sessions[1:] != sessions[:-1]])
+    ends = np.r_[starts[1:], len(sessions)]
+    ps, qs = [], []
+    for a, b in zip(starts, ends):
+        k = b - a
+        if k < 2:
+            continue
+        i, j = np.triu_indices(k, 1)
+        ps.append(products[a + i])
+        qs.append(products[a + j])
+    if not ps:
+        return _empty_pairs()
+    pairs = pd.DataFrame({"p": np.concatenate(ps), "q": np.concatenate(qs)})
+    counted = pairs.groupby(["p", "q"], sort=False).size().reset_index(name="n")
+    return counted.astype("int64")
+
+
+def _heavy_cell_pairs(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Co-click counts of one (heavy-session block, product block I, product block J) cell.
+
+    A dense product of the cell's click matrices; pairs come out as
+    (smaller id, larger id), and a diagonal cell (I = J), which sees every
+    pair twice, keeps one.
     """
     diagonal = key[1] == key[2]
     left = pdf[pdf["side"] == 0]
     right = pdf[pdf["side"] == 1]
-    empty = pd.DataFrame({"p": pd.Series([], dtype="int64"), "q": pd.Series([], dtype="int64"), "n": pd.Series([], dtype="int64")})
     if left.empty or right.empty:
-        return empty
+        return _empty_pairs()
     sessions, s_idx = np.unique(pdf["session_id"].to_numpy(), return_inverse=True)
     lp, l_idx = np.unique(left["product_id"].to_numpy(), return_inverse=True)
     rp, r_idx = np.unique(right["product_id"].to_numpy(), return_inverse=True)
@@ -211,20 +251,20 @@ def _block_co_counts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"p": lo.astype("int64"), "q": hi.astype("int64"), "n": c[i[keep], j[keep]].astype("int64")})
 
 
-def co_click_counts(clicks: DataFrame) -> DataFrame:
-    """Sessions clicking both products, per product pair p < q: p, q, n.
+def _heavy_pairs(heavy: DataFrame) -> DataFrame:
+    """Pairs of heavy sessions as a product of the session x product matrix, in blocks.
 
-    ``clicks`` holds (session_id, product_id). The session x product
-    matrix is cut into blocks of ``SESSION_BLOCK`` sessions and
+    The matrix is cut into blocks of ``SESSION_BLOCK`` sessions and
     ``PRODUCT_BLOCK`` products; cell (b, I, J) with I <= J receives block
-    b's clicks on I (left) and on J (right) and computes their product.
+    b's clicks on I (left) and on J (right). A session clicking thousands
+    of products is thereby split over many tasks; only heavy sessions'
+    rows are replicated, once per product block.
     """
-    pairs = clicks.select("session_id", "product_id").distinct()
-    products = pairs.select("product_id").distinct().count()
-    sessions = pairs.select("session_id").distinct().count()
+    products = heavy.select("product_id").distinct().count()
+    sessions = heavy.select("session_id").distinct().count()
     nb = max(1, -(-products // PRODUCT_BLOCK))
     ns = max(1, -(-sessions // SESSION_BLOCK))
-    blocked = pairs.select(
+    blocked = heavy.select(
         "session_id",
         "product_id",
         F.pmod(F.xxhash64("session_id"), F.lit(ns)).alias("sb"),
@@ -240,8 +280,29 @@ def co_click_counts(clicks: DataFrame) -> DataFrame:
         "session_id", "product_id", F.lit(1).alias("side"),
     )
     cells = as_left.unionByName(as_right)
-    partial = cells.groupBy("sb", "bi", "bj").applyInPandas(_block_co_counts, "p long, q long, n long")
-    return partial.groupBy("p", "q").agg(F.sum("n").alias("n"))
+    return cells.groupBy("sb", "bi", "bj").applyInPandas(_heavy_cell_pairs, _PAIR_SCHEMA)
+
+
+def co_click_counts(clicks: DataFrame) -> DataFrame:
+    """Sessions clicking both products, per product pair p < q: p, q, n.
+
+    ``clicks`` holds (session_id, product_id). Ordinary sessions are
+    grouped into blocks of about ``LIGHT_BLOCK_ROWS`` clicks; each block
+    sums its sessions' pairs in one task, so what is shuffled is bounded
+    by the distinct pairs per block. Sessions with more than
+    ``HEAVY_SESSION_PRODUCTS`` products go through the blocked matrix
+    product of :func:`_heavy_pairs`, which spreads each of them over many
+    tasks. Both partial counts are summed per pair at the end.
+    """
+    distinct = clicks.select("session_id", "product_id").distinct()
+    sizes = distinct.groupBy("session_id").agg(F.count("*").alias("k"))
+    sized = distinct.join(sizes, "session_id")
+    light = sized.where(F.col("k") <= HEAVY_SESSION_PRODUCTS).select("session_id", "product_id")
+    heavy = sized.where(F.col("k") > HEAVY_SESSION_PRODUCTS).select("session_id", "product_id")
+    blocks = max(1, -(-light.count() // LIGHT_BLOCK_ROWS))
+    light_blocks = light.withColumn("sb", F.pmod(F.xxhash64("session_id"), F.lit(blocks)))
+    light_pairs = light_blocks.groupBy("sb").applyInPandas(_light_block_pairs, _PAIR_SCHEMA)
+    return light_pairs.unionByName(_heavy_pairs(heavy)).groupBy("p", "q").agg(F.sum("n").alias("n"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

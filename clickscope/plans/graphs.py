@@ -8,7 +8,7 @@ results are sums of a matrix power series, computed in one of two ways:
 by doubling (square the matrix each round, so 2^s terms are summed after
 s rounds) while the page count is small enough for an N x N matrix
 (``DENSE_PAGE_LIMIT``), and by one sparse vector-matrix join per term
-beyond it. Every round is checkpointed to the session's checkpoint
+beyond it. Every round is saved as a table under the session's checkpoint
 folder, which cuts the plan's lineage and survives the loss of executors.
 
 Co-click links are the entries of S^T S for the session x product click
@@ -39,9 +39,6 @@ MAX_POWER_STEPS = 10_000
 CHECK_EVERY = 10
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    keyed.work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
 
 
 def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -86,24 +83,25 @@ def neumann_series(m: DataFrame, base: DataFrame, left: bool, dense: bool) -> Da
     round, x <- base + x M. Both stop when no entry moves by more than
     ``TOLERANCE`` relative to the largest entry.
     """
-    x = _checkpoint(base)
-    power = _checkpoint(m)
+    save = keyed.Rounds(m.sparkSession, "series").save
+    x = save(base)
+    power = save(m)
     for step in range(MAX_POWER_STEPS):
         if dense:
-            new = _checkpoint(_plus(x, _vec_times(x, power, left)))
+            new = save(_plus(x, _vec_times(x, power, left)))
         else:
             new = _plus(base, _vec_times(x, power, left))
             if (step + 1) % CHECK_EVERY:
                 x = new
                 continue
-            new = _checkpoint(new)
+            new = save(new)
         scale = new.agg(F.max(F.abs("v"))).first()[0] or 1.0
         done = _max_change(x, new, ["k"]) <= TOLERANCE * scale
         x = new
         if done or (dense and step >= MAX_SQUARINGS):
             return x
         if dense:
-            power = _checkpoint(matmul(power, power))
+            power = save(matmul(power, power))
     return x
 
 
@@ -126,7 +124,9 @@ def page_rank(moves: DataFrame, damping: float = DAMPING) -> DataFrame:
     and dangling terms add the same amount to every node; the sum is
     normalised to 1 at the end.
     """
-    nodes = _checkpoint(moves.select(F.col("a").alias("k")).union(moves.select(F.col("b").alias("k"))).distinct())
+    nodes = keyed.Rounds(moves.sparkSession, "rank-nodes").save(
+        moves.select(F.col("a").alias("k")).union(moves.select(F.col("b").alias("k"))).distinct()
+    )
     n = nodes.count()
     out = moves.groupBy("a").agg(F.sum("w").alias("out"))
     m = moves.join(out, "a").select(
@@ -305,34 +305,41 @@ def co_click_counts(clicks: DataFrame) -> DataFrame:
     return light_pairs.unionByName(_heavy_pairs(heavy)).groupBy("p", "q").agg(F.sum("n").alias("n"))
 
 
+def _symmetric(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, for the undirected edges (p, q): node, component.
 
-    Alternates hooking (each node takes the smallest label among itself and
-    its neighbours) with pointer jumping (a label takes its own label's
-    label), which halves path lengths each round; every round is
-    checkpointed and the loop ends when no label changes.
+    Alternates the large-star and small-star steps of Kiveris et al.
+    (2014): every node links its larger neighbours, then its smaller
+    neighbours, to the smallest id it sees. Each step is one aggregation
+    and one join per edge, never pairs of neighbours, and the graph becomes
+    one star per component, rooted at its smallest id, within O(log^2 n)
+    rounds. Each round is saved as a table (:class:`Rounds`).
     """
-    both = edges.select("p", "q").unionByName(edges.select(F.col("q").alias("p"), F.col("p").alias("q")))
-    both = _checkpoint(both)
-    labels = _checkpoint(both.groupBy(F.col("p").alias("node")).agg(F.least(F.min("q"), F.col("node")).alias("c")))
+    rounds = keyed.Rounds(edges.sparkSession, "components")
+    e = rounds.save(_symmetric(edges.select(F.col("p").alias("u"), F.col("q").alias("v")).where(F.col("u") != F.col("v"))))
+    nodes = e.select(F.col("u").alias("node")).distinct()
     while True:
-        hooked = (
-            both.join(labels.select(F.col("node").alias("q"), F.col("c").alias("qc")), "q")
-            .groupBy(F.col("p").alias("node"))
-            .agg(F.min("qc").alias("nc"))
-            .join(labels, "node")
-            .select("node", F.least("nc", "c").alias("c"))
-        )
-        hooked = _checkpoint(hooked)
-        jumped = hooked.alias("x").join(hooked.alias("y"), F.col("x.c") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"), F.least(F.col("x.c"), F.coalesce(F.col("y.c"), F.col("x.c"))).alias("c")
+        # Large star: each node's larger neighbours attach to the smallest id in its neighbourhood.
+        m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = rounds.save(_symmetric(large.where(F.col("u") != F.col("v"))))
+        # Small star: each node and its smaller neighbours attach to the smallest of them.
+        down = large.where(F.col("v") < F.col("u"))
+        ms = down.groupBy("u").agg(F.min("v").alias("m"))
+        small = down.join(ms, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            ms.select("u", F.col("m").alias("v"))
         )
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = jumped
+        small = rounds.save(_symmetric(small.where(F.col("u") != F.col("v"))))
+        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
+        e = small
         if changed == 0:
-            return labels.select("node", F.col("c").alias("component"))
+            break
+    roots = e.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("node")).alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def co_click_product_components(spark: SparkSession, data_dir: str, min_sessions: int = MIN_SHARED_SESSIONS) -> DataFrame:

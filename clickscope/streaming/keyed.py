@@ -176,3 +176,23 @@ def compact(
     target = f"{path}/snapshot={upto}"
     table.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
     return target
+
+
+class Rounds:
+    """Tables of an iterative job saved round by round under a fresh work folder.
+
+    Saving a round as parquet and reading it back cuts the plan's lineage
+    and resets its size estimates, which otherwise compound through
+    repeated joins; the saved round also survives the loss of executors.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, name)
+        self.count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round={self.count}"
+        self.count += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)

@@ -115,3 +115,21 @@ def test_block_products_match_pair_counts(spark):
                 if a < b:
                     want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_components_of_long_paths_and_stars(spark):
+    # Made-up graph: a shuffled path of 200 nodes, a star, and an isolated pair.
+    import random
+
+    rng = random.Random(3)
+    order = list(range(1000, 1200))
+    rng.shuffle(order)
+    edges = [(a, b) for a, b in zip(order, order[1:])]
+    edges += [(5000, 5000 + i) for i in range(1, 30)]
+    edges += [(9, 8)]
+    df = spark.createDataFrame(edges, "p long, q long")
+    got = {r.node: r.component for r in graphs.connected_components(df).collect()}
+    assert {got[n] for n in range(1000, 1200)} == {1000}
+    assert {got[n] for n in range(5000, 5030)} == {5000}
+    assert got[9] == got[8] == 8
+    assert len(got) == 200 + 30 + 2

@@ -133,3 +133,13 @@ def test_components_of_long_paths_and_stars(spark):
     assert {got[n] for n in range(5000, 5030)} == {5000}
     assert got[9] == got[8] == 8
     assert len(got) == 200 + 30 + 2
+
+
+def test_sparse_series_agrees_with_doubling(spark, sf001, monkeypatch):
+    dense = {r.page_id: r.rank for r in graphs.page_rank_on_transitions(spark, sf001).collect()}
+    monkeypatch.setattr(graphs, "DENSE_PAGE_LIMIT", 0)
+    monkeypatch.setattr(graphs, "TOLERANCE", 1e-11)
+    sparse = {r.page_id: r.rank for r in graphs.page_rank_on_transitions(spark, sf001).collect()}
+    assert set(dense) == set(sparse)
+    for p in dense:
+        assert abs(dense[p] - sparse[p]) < 1e-8

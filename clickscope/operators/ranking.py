@@ -37,8 +37,14 @@ def top_n_per_group(
 def top_n_with_ties(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank_col: str | None = None
 ) -> DataFrame:
-    """Every row whose rank (1 + rows strictly ahead) is at most n; ties may exceed n rows."""
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    """Every row whose rank (1 + rows strictly ahead) is at most n; ties may exceed n rows.
+
+    ``keys`` must not be empty: a rank over the whole frame would need all
+    rows in one task.
+    """
+    if not keys:
+        raise ValueError("top_n_with_ties needs group keys")
+    w = Window.partitionBy(*keys).orderBy(*order)
     col = rank_col or "_rank"
     out = df.withColumn(col, F.rank().over(w)).where(F.col(col) <= n)
     return out if rank_col else out.drop(col)

@@ -66,16 +66,22 @@ def request_cohorts(actions: DataFrame, users: DataFrame, requests: DataFrame) -
     """Cohort actions of several report requests at once, tagged by ``task_id``.
 
     ``requests`` holds task_id, start_date, end_date, start_age, end_age with
-    the same skipping rules as :func:`cohort_actions`. The request list is
-    the parameter set of one run (a handful of rows), so it is broadcast and
-    every request's cohort comes out of a single scan of the action log.
+    the same skipping rules as :func:`cohort_actions`. The date bounds are
+    first resolved against the distinct ``date`` values of the log into a
+    (task_id, date) table -- requests x days, bounded by the calendar, not
+    by the log's volume -- so the action log meets the requests in an
+    equi-join on ``date``, which a date-partitioned table can also use to
+    skip partitions no request wants. Every request's cohort comes out of
+    a single scan.
     """
-    r = F.broadcast(requests.select("task_id", "start_date", "end_date", "start_age", "end_age"))
+    r = requests.select("task_id", "start_date", "end_date", "start_age", "end_age")
+    dates = actions.select("date").distinct()
     date_ok = (
         (F.col("start_date").isNull() | (F.col("start_date") == "") | (F.col("date") >= F.col("start_date")))
         & (F.col("end_date").isNull() | (F.col("end_date") == "") | (F.col("date") <= F.col("end_date")))
     )
-    dated = actions.join(r, date_ok, "inner")
+    task_dates = dates.join(F.broadcast(r), date_ok, "inner").select("task_id", "date", "start_age", "end_age")
+    dated = actions.join(task_dates, "date", "inner")
     age_ok = (
         (F.coalesce(F.col("start_age"), F.lit(0)) <= 0) | (F.col("age") >= F.col("start_age"))
     ) & ((F.coalesce(F.col("end_age"), F.lit(0)) <= 0) | (F.col("age") <= F.col("end_age")))

@@ -80,3 +80,10 @@ def test_truncate_load_inserts_by_position(spark):
     jdbc_truncate_load(df.withColumn("rate", F.lit("10.00%")), url, "RATES", ["TASKID", "STEP", "RATE"], props)
     rows = spark.read.jdbc(url, "RATES", properties=props).collect()
     assert [tuple(r) for r in rows] == [("t", "1->2", "10.00%")]
+
+
+def test_replacing_dimensions_twice_keeps_one_copy(spark, sf0001):
+    first = {r.table_name: r.row_count for r in loads.replace_dimension_tables(spark, sf0001).collect()}
+    second = {r.table_name: r.row_count for r in loads.replace_dimension_tables(spark, sf0001).collect()}
+    assert first == second
+    assert spark.table("user_info").count() == first["user_info"]

@@ -45,6 +45,7 @@ def load_cohort(
     end_age: int | None = 50,
     user_columns=(),
 ) -> DataFrame:
+    """Cohort actions of a data folder; ``user_columns`` carries columns of the admitting user row."""
     t = Tables(spark, data_dir)
     return act.cohort_actions(
         t.user_visit_action, t.user_info, start_date, end_date, start_age, end_age, user_columns

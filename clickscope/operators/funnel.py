@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import funnel_steps, split_ids
+from clickscope.sources import work
 from clickscope.operators.joins import null_safe_join
 from clickscope.operators.sequences import session_steps, transition_counts
 
@@ -86,10 +87,18 @@ def funnel_completion(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
     per-session state with that page's steps. A position is (action_time,
     page_id, copy index), so a funnel that repeats a page can match the next
     copy of the same step. Returns step, page_id, sessions for every step.
+
+    The funnel pages' steps are saved once as a table partitioned by page,
+    and each step's per-session positions are saved too, so step j reads
+    one page partition and the previous step's table instead of
+    recomputing every earlier step.
     """
     pages = [int(p) for p in pages]
+    spark = actions.sparkSession
+    save = work.Rounds(spark, "funnel").save
     steps = session_steps(actions.where(F.col("page_id").isin(sorted(set(pages)))))
-    states: list[DataFrame] = []
+    steps = save_partitioned(steps, work.new_work_dir(spark, "funnel-steps"), "page_id")
+    counts = []
     prev = None
     for j, p in enumerate(pages, start=1):
         cand = steps.where(F.col("page_id") == p)
@@ -109,15 +118,17 @@ def funnel_completion(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
                 .groupBy("session_id")
                 .agg(F.min(F.struct("action_time", "page_id", idx.alias("idx"))).alias("pos"))
             )
-        states.append(cur.select(F.lit(j).alias("step"), F.lit(p).cast("bigint").alias("page_id"), "session_id"))
+        cur = save(cur)
+        counts.append(cur.agg(F.count("*").alias("sessions")).select(F.lit(j).alias("step"), "sessions"))
         prev = cur
-    spark = actions.sparkSession
-    counts = reduce(DataFrame.unionByName, states).groupBy("step", "page_id").agg(
-        F.count("*").alias("sessions")
-    )
-    all_steps = spark.createDataFrame(
-        [(j, p) for j, p in enumerate(pages, start=1)], "step int, page_id bigint"
-    )
-    return all_steps.join(counts, ["step", "page_id"], "left").select(
+    all_steps = spark.createDataFrame([(j, p) for j, p in enumerate(pages, start=1)], "step int, page_id bigint")
+    reached = reduce(DataFrame.unionByName, counts)
+    return all_steps.join(reached, "step", "left").select(
         F.col("step").cast("int"), "page_id", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions")
     )
+
+
+def save_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``df`` partitioned by ``column`` and read it back, so filters on it skip partitions."""
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.parquet(path)

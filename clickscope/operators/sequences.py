@@ -69,21 +69,24 @@ def neighbor_pairs(actions: DataFrame, keys: Sequence[str] = ("session_id",)) ->
 
 
 def pairs_from_steps(steps: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
-    """Page moves of already folded steps (keys, action_time, page_id, copies)."""
+    """Page moves of already folded steps (keys, action_time, page_id, copies).
+
+    Each step yields at most two move rows from one pass: its reloads and
+    its move to the next step. (Two filtered branches of the ordered steps
+    would each recompute the ordering.)
+    """
     nxt = _next_steps(steps, keys)
-    reloads = nxt.where(F.col("copies") > 1).select(
-        *keys,
-        F.col("page_id").alias("from_page"),
-        F.col("page_id").alias("to_page"),
-        (F.col("copies") - 1).alias("moves"),
-    )
-    forward = nxt.where(F.col("next_page").isNotNull()).select(
-        *keys,
-        F.col("page_id").alias("from_page"),
-        F.col("next_page").alias("to_page"),
-        F.lit(1).cast("bigint").alias("moves"),
-    )
-    return reloads.unionByName(forward)
+    move = "struct<from_page:bigint,to_page:bigint,moves:bigint>"
+    reload = F.when(
+        F.col("copies") > 1,
+        F.struct(F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"), (F.col("copies") - 1).alias("moves")),
+    ).cast(move)
+    forward = F.when(
+        F.col("next_page").isNotNull(),
+        F.struct(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"), F.lit(1).alias("moves")),
+    ).cast(move)
+    both = F.filter(F.array(reload, forward), lambda m: m.isNotNull())
+    return nxt.select(*keys, F.explode(both).alias("m")).select(*keys, "m.from_page", "m.to_page", "m.moves")
 
 
 def transition_counts(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

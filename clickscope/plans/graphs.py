@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators.sequences import transition_counts
 from clickscope.sources.tables import Tables
-from clickscope.streaming import keyed
+from clickscope.sources import work
 
 DAMPING = 0.85
 # Largest page count for which the N x N transition matrix is squared.
@@ -83,7 +83,7 @@ def neumann_series(m: DataFrame, base: DataFrame, left: bool, dense: bool) -> Da
     round, x <- base + x M. Both stop when no entry moves by more than
     ``TOLERANCE`` relative to the largest entry.
     """
-    save = keyed.Rounds(m.sparkSession, "series").save
+    save = work.Rounds(m.sparkSession, "series").save
     x = save(base)
     power = save(m)
     for step in range(MAX_POWER_STEPS):
@@ -124,7 +124,7 @@ def page_rank(moves: DataFrame, damping: float = DAMPING) -> DataFrame:
     and dangling terms add the same amount to every node; the sum is
     normalised to 1 at the end.
     """
-    nodes = keyed.Rounds(moves.sparkSession, "rank-nodes").save(
+    nodes = work.Rounds(moves.sparkSession, "rank-nodes").save(
         moves.select(F.col("a").alias("k")).union(moves.select(F.col("b").alias("k"))).distinct()
     )
     n = nodes.count()
@@ -319,7 +319,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one star per component, rooted at its smallest id, within O(log^2 n)
     rounds. Each round is saved as a table (:class:`Rounds`).
     """
-    rounds = keyed.Rounds(edges.sparkSession, "components")
+    rounds = work.Rounds(edges.sparkSession, "components")
     e = rounds.save(_symmetric(edges.select(F.col("p").alias("u"), F.col("q").alias("v")).where(F.col("u") != F.col("v"))))
     nodes = e.select(F.col("u").alias("node")).distinct()
     while True:

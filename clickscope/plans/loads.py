@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.columns import TIME_TEXT_PATTERN
+from clickscope.sources import work
 from clickscope.sources.tables import ACTION_COLUMNS, USER_VISIT_ACTION, scan_table
 from clickscope.sources.writers import replace_table, write_partitioned
 from clickscope.streaming import keyed
@@ -71,7 +72,7 @@ def load_actions(raw: DataFrame, table_path: str, rejects_path: str) -> None:
 
 def load_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the data folder's action rows into a fresh date-partitioned table and read it back."""
-    work = keyed.new_work_dir(spark, "action_table")
+    work = work.new_work_dir(spark, "action_table")
     load_actions(scan_table(spark, data_dir, "user_visit_action"), f"{work}/table", f"{work}/rejects")
     return read_action_table(spark, f"{work}/table")
 
@@ -85,7 +86,7 @@ def replace_dimensions(spark: SparkSession, data_dir: str, location_root: str |
     Rows are written unchanged under their declared schemas. Returns
     (table_name, row_count) read back from the catalog tables.
     """
-    root = location_root or keyed.new_work_dir(spark, "dimensions")
+    root = location_root or work.new_work_dir(spark, "dimensions")
     for name in DIMENSIONS:
         replace_table(scan_table(spark, data_dir, name), name, f"{root}/{name}")
     counts = [

@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import text_seconds
-from clickscope.operators.joins import null_safe_join
 
 
 def session_steps(actions: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
@@ -27,28 +26,40 @@ def session_steps(actions: DataFrame, keys: Sequence[str] = ("session_id",)) ->
     return actions.groupBy(*keys, "action_time", "page_id").agg(F.count("*").alias("copies"))
 
 
+def _stand_in(c: str) -> Column:
+    """A never-NULL text standing for a grouping value, NULL included, one to one."""
+    return F.coalesce(F.concat(F.lit("V"), F.col(c).cast("string")), F.lit("N"))
+
+
 def _next_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each step, the next distinct step of its session (NULL for the last).
 
     Adds next_time and next_page. Ordering is (action_time, page_id).
+    ``session_id`` and the day are never NULL; any other grouping key may be,
+    so it is carried as a never-NULL stand-in. The window and the day
+    stitching then partition on the same plain columns, and the join that
+    attaches each day's last step to the session's next day reuses the
+    window's partitioning instead of shuffling the steps again.
     """
-    day = F.substring("action_time", 1, 10)
-    s = steps.withColumn("_day", day)
-    w = Window.partitionBy(*keys, "_day").orderBy("action_time", "page_id")
-    within = s.withColumn("next_time", F.lead("action_time").over(w)).withColumn(
-        "next_page", F.lead("page_id").over(w)
-    )
-    # First step of each (session, day), lined up with the previous day's last step.
-    firsts = s.groupBy(*keys, "_day").agg(
-        F.min(F.struct("action_time", "page_id")).alias("_first")
-    )
-    wd = Window.partitionBy(*keys).orderBy("_day")
-    following = firsts.select(
-        *keys,
-        "_day",
-        F.lead("_first").over(wd).alias("_next_first"),
+    others = [k for k in keys if k != "session_id"]
+    stand_ins = {k: f"_g{i}" for i, k in enumerate(others)}
+    part = [*stand_ins.values(), "session_id", "_day"]
+    # Explicit, so both branches below carry the same filter the join would
+    # otherwise infer for one of them, and share one shuffle of the steps.
+    s = steps.where(F.col("session_id").isNotNull()).withColumn("_day", F.substring("action_time", 1, 10))
+    if stand_ins:
+        s = s.withColumns({v: _stand_in(k) for k, v in stand_ins.items()})
+    w = Window.partitionBy(*part).orderBy("action_time", "page_id")
+    within = s.select(
+        "*",
+        F.lead("action_time").over(w).alias("next_time"),
+        F.lead("page_id").over(w).alias("next_page"),
     )
-    stitched = null_safe_join(within, following, [*keys, "_day"], "left").select(
+    # First step of each (session, day), lined up with the session's previous active day.
+    firsts = s.groupBy(*part).agg(F.min(F.struct("action_time", "page_id")).alias("_first"))
+    wd = Window.partitionBy(*part[:-1]).orderBy("_day")
+    following = firsts.select(*part, F.lead("_first").over(wd).alias("_next_first"))
+    stitched = within.join(following, part, "left").select(
         *keys,
         "action_time",
         "page_id",

@@ -14,6 +14,8 @@ from clickscope.operators.joins import null_safe_join
 from clickscope.operators.sequences import session_steps, transition_counts
 
 DEFAULT_FLOW = "1,2,3,4,5,6,7"
+# Ordered-funnel positions are saved as a table every this many steps.
+SAVE_EVERY = 3
 
 
 def flow_pages(flow: Column | str) -> Column:
@@ -89,9 +91,9 @@ def funnel_completion(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
     copy of the same step. Returns step, page_id, sessions for every step.
 
     The funnel pages' steps are saved once as a table partitioned by page,
-    and each step's per-session positions are saved too, so step j reads
-    one page partition and the previous step's table instead of
-    recomputing every earlier step.
+    and every ``SAVE_EVERY``-th step's per-session positions are saved too,
+    so step j reads one page partition and at most a few steps since the
+    last saved table instead of recomputing every earlier step.
     """
     pages = [int(p) for p in pages]
     spark = actions.sparkSession
@@ -118,7 +120,8 @@ def funnel_completion(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
                 .groupBy("session_id")
                 .agg(F.min(F.struct("action_time", "page_id", idx.alias("idx"))).alias("pos"))
             )
-        cur = save(cur)
+        if j % SAVE_EVERY == 0:
+            cur = save(cur)
         counts.append(cur.agg(F.count("*").alias("sessions")).select(F.lit(j).alias("step"), "sessions"))
         prev = cur
     all_steps = spark.createDataFrame([(j, p) for j, p in enumerate(pages, start=1)], "step int, page_id bigint")

@@ -35,3 +35,14 @@ def test_replayed_batch_replaces_its_rows(spark):
     keyed.write_batch(spark.createDataFrame([("d", "a", 1), ("d", "b", 1)], SCHEMA), path, 0)
     keyed.write_batch(spark.createDataFrame([("d", "a", 1), ("d", "b", 1)], SCHEMA), path, 0)
     assert keyed.read_changes(spark, path, SCHEMA).count() == 2
+
+
+def test_day_filter_prunes_partitions(spark):
+    path = keyed.new_work_dir(spark, "keyed-prune")
+    # Made-up counters over three days.
+    rows = [("d1", "a", 1), ("d2", "a", 2), ("d3", "a", 3)]
+    keyed.write_batch(spark.createDataFrame(rows, SCHEMA), path, 0, partition_by=["day"])
+    df = keyed.read_latest(spark, path, ["day", "k"], SCHEMA, where=F.col("day").isin(["d2"]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "d2" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert _rows(df.select("day", "k", "v")) == [("d2", "a", 2)]

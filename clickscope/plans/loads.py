@@ -72,9 +72,9 @@ def load_actions(raw: DataFrame, table_path: str, rejects_path: str) -> None:
 
 def load_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the data folder's action rows into a fresh date-partitioned table and read it back."""
-    work = work.new_work_dir(spark, "action_table")
-    load_actions(scan_table(spark, data_dir, "user_visit_action"), f"{work}/table", f"{work}/rejects")
-    return read_action_table(spark, f"{work}/table")
+    folder = work.new_work_dir(spark, "action_table")
+    load_actions(scan_table(spark, data_dir, "user_visit_action"), f"{folder}/table", f"{folder}/rejects")
+    return read_action_table(spark, f"{folder}/table")
 
 
 DIMENSIONS = ("user_info", "city_info", "product_info")

@@ -21,7 +21,12 @@ def work_root(spark: SparkSession) -> str:
     cluster the setting must be given.
     """
     ctx = spark.sparkContext
-    current = ctx.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = ctx.getCheckpointDir()
+    if not current:
+        named = spark.conf.get("spark.checkpoint.dir", None) or ctx.getConf().get("spark.checkpoint.dir", None)
+        if named:
+            ctx.setCheckpointDir(named)
+            current = ctx.getCheckpointDir()
     if not current:
         if not ctx.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")

@@ -129,17 +129,6 @@ def utc_day_of_millis(ms: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_col(ms) / 86400000).cast("int")).cast("string")
 
 
-def wall_clock_millis(c: Column | str) -> Column:
-    """Epoch milliseconds of a zone-less timestamp read as UTC, independent of the session zone."""
-    c = _col(c)
-    return (
-        F.unix_date(c.cast("date")).cast("bigint") * 86400000
-        + F.hour(c).cast("bigint") * 3600000
-        + F.minute(c).cast("bigint") * 60000
-        + F.floor(F.date_part(F.lit("SECOND"), c) * 1000).cast("bigint")
-    )
-
-
 def utc_instant(c: Column | str) -> Column:
     """A zone-less timestamp's wall clock read as UTC, as a timestamp instant.
 

@@ -103,8 +103,9 @@ def apply_ban_rule(
     partition holds at most one row per batch of a single counter.
 
     ``prior_counts`` (day, user_id, ad_id, click_count) and ``prior_bans``
-    (user_id, ...) carry state from batches already processed, which all
-    precede the batches in ``clicks``.
+    (user_id, ban_batch, ...) carry state from clicks already processed,
+    whose arrival batches precede those in ``clicks`` or equal the
+    earliest of them (a batch may arrive in two parts).
 
     Returns counters (changed counters with their new totals), bans
     (user_id, ban_batch, ban_day), dropped (clicks of banned users, per
@@ -115,10 +116,16 @@ def apply_ban_rule(
     keys = ["day", "user_id", "ad_id"]
     c = clicks.select(*keys, "batch")
     pre_dropped = None
+    earlier = None
     if prior_bans is not None:
-        banned = prior_bans.select("user_id").distinct()
-        pre_dropped = c.join(banned, "user_id", "left_semi")
-        c = c.join(banned, "user_id", "left_anti")
+        # A user banned earlier loses clicks of later arrival batches only:
+        # clicks of the ban batch itself still count, even when they reach
+        # this call separately from the rest of that batch.
+        earlier = prior_bans.groupBy("user_id").agg(F.min("ban_batch").alias("_prior_ban"))
+        c = c.join(earlier, "user_id", "left")
+        late = F.col("batch") > F.col("_prior_ban")
+        pre_dropped = c.where(late).drop("_prior_ban")
+        c = c.where(F.col("_prior_ban").isNull() | ~late).drop("_prior_ban")
     per = c.groupBy(*keys, "batch").agg(F.count("*").alias("n"))
     if prior_counts is not None:
         base = prior_counts.select(*keys, F.col("click_count").alias("base"))
@@ -131,6 +138,8 @@ def apply_ban_rule(
     bans = crossed.groupBy("user_id").agg(F.min(F.struct("first_batch", "day")).alias("b")).select(
         "user_id", F.col("b.first_batch").alias("ban_batch"), F.col("b.day").alias("ban_day")
     )
+    if earlier is not None:
+        bans = bans.join(earlier, "user_id", "left_anti")
     flagged = per.join(bans.select("user_id", "ban_batch"), "user_id", "left")
     accepted = flagged.where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
     counters = accepted.groupBy(*keys).agg(

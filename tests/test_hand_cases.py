@@ -109,3 +109,19 @@ def test_blacklist_batch_by_batch_with_carried_state(spark):
         listed = sorted(r.user_id for r in bans.collect())
         assert listed == [[], ["u1"], ["u1", "u2"], ["u1", "u2"]][b]
     assert sorted(tuple(r) for r in counters.collect()) == FINAL_COUNTERS
+
+
+def test_blacklist_ban_batch_split_over_two_calls(spark):
+    # Arrival batch 1 reaches the job in two parts; both of its clicks count.
+    first = spark.createDataFrame(
+        [(0, "d", "u1", "a1"), (0, "d", "u1", "a1"), (1, "d", "u1", "a1")], "batch long, day string, user_id string, ad_id string"
+    )
+    part = ad.apply_ban_rule(first, threshold=2)
+    counters = part["counters"].select("day", "user_id", "ad_id", "click_count")
+    bans = part["bans"]
+    assert [tuple(r) for r in bans.select("user_id", "ban_batch").collect()] == [("u1", 1)]
+    rest = spark.createDataFrame([(1, "d", "u1", "a1"), (2, "d", "u1", "a1")], "batch long, day string, user_id string, ad_id string")
+    result = ad.apply_ban_rule(rest, threshold=2, prior_counts=counters, prior_bans=bans)
+    assert [tuple(r) for r in result["counters"].select("day", "user_id", "ad_id", "click_count").collect()] == [("d", "u1", "a1", 4)]
+    assert result["bans"].count() == 0
+    assert [tuple(r) for r in result["dropped"].select("day", "user_id", "ad_id", "n").collect()] == [("d", "u1", "a1", 1)]

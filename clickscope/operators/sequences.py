@@ -90,7 +90,11 @@ def pairs_from_steps(steps: DataFrame, keys: Sequence[str] = ("session_id",)) ->
     move = "struct<from_page:bigint,to_page:bigint,moves:bigint>"
     reload = F.when(
         F.col("copies") > 1,
-        F.struct(F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"), (F.col("copies") - 1).alias("moves")),
+        F.struct(
+            F.col("page_id").alias("from_page"),
+            F.col("page_id").alias("to_page"),
+            (F.col("copies") - 1).alias("moves"),
+        ),
     ).cast(move)
     forward = F.when(
         F.col("next_page").isNotNull(),

@@ -117,7 +117,11 @@ def approx_ad_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         _clicks(spark, data_dir)
         .groupBy("day")
         .agg(q.alias("q"))
-        .select("day", F.col("q")[0].cast("bigint").alias("p50_delay_ms"), F.col("q")[1].cast("bigint").alias("p99_delay_ms"))
+        .select(
+            "day",
+            F.col("q")[0].cast("bigint").alias("p50_delay_ms"),
+            F.col("q")[1].cast("bigint").alias("p99_delay_ms"),
+        )
     )
 
 

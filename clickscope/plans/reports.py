@@ -52,7 +52,9 @@ def load_cohort(
     )
 
 
-def cohort_actions(spark: SparkSession, data_dir: str, start_date=None, end_date=None, start_age=20, end_age=50) -> DataFrame:
+def cohort_actions(
+    spark: SparkSession, data_dir: str, start_date=None, end_date=None, start_age=20, end_age=50
+) -> DataFrame:
     """Actions of a date range by users of an age range, the 13 action columns unchanged."""
     return load_cohort(spark, data_dir, start_date, end_date, start_age, end_age)
 

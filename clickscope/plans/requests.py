@@ -74,7 +74,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(~_int_ok(ea), F.lit(BAD_END_AGE))
         .when(_blank(flow), F.lit(NO_PAGE_FLOW))
     )
-    out = parsed.select("task_id", reason.alias("reason"), sd.alias("sd"), ed.alias("ed"), sa.alias("sa"), ea.alias("ea"), flow.alias("flow"))
+    out = parsed.select(
+        "task_id", reason.alias("reason"), sd.alias("sd"), ed.alias("ed"), sa.alias("sa"), ea.alias("ea"), flow.alias("flow")
+    )
     ok = F.col("reason").isNull()
 
     def typed(c: Column, cast: str | None = None) -> Column:

@@ -8,10 +8,13 @@ sketches, graph and model jobs.
 
 Layout:
     sources/    typed readers and writers (parquet, catalog tables, JDBC, Kafka)
+                and work folders under the session's checkpoint folder
     functions/  column expressions (id-list splitting, percent text, message decoding)
     operators/  DataFrame -> DataFrame building blocks
     plans/      end-to-end jobs taking (spark, data_dir)
-    streaming/  Structured Streaming jobs and keyed state tables
+    streaming/  Structured Streaming jobs, replay-safe keyed state tables and the query runner
+
+Run a job from the command line with ``python -m clickscope <module.job> <data_dir>``.
 """
 
 __version__ = "0.1.0"

@@ -77,6 +77,16 @@ def load_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_action_table(spark, f"{folder}/table")
 
 
+# Reference SQL (DuckDB): the rows the action-table load keeps.
+LOAD_ACTION_LOG_SQL = """
+SELECT * FROM user_visit_action
+WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(date AS DATE) IS NOT NULL
+  AND regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+  AND try_cast(substr(action_time, 1, 10) AS DATE) IS NOT NULL
+  AND session_id IS NOT NULL AND user_id IS NOT NULL
+"""
+
+
 DIMENSIONS = ("user_info", "city_info", "product_info")
 
 

@@ -8,19 +8,8 @@ from clickscope.plans.requests import run_offline_tasks
 from clickscope.sources.writers import jdbc_report_sink, jdbc_truncate_load
 from tests.oracle import assert_same, duck
 
-ACTION_SQL = "SELECT * FROM user_visit_action"
-
-
 def test_load_action_log_keeps_valid_rows(spark, odd):
-    df = loads.load_action_log(spark, odd)
-    want = (
-        "SELECT * FROM user_visit_action WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-        "AND try_cast(date AS DATE) IS NOT NULL "
-        "AND regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-        "AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL "
-        "AND session_id IS NOT NULL AND user_id IS NOT NULL"
-    )
-    assert_same(df, odd, want)
+    assert_same(loads.load_action_log(spark, odd), odd, loads.LOAD_ACTION_LOG_SQL)
 
 
 def test_action_reject_reasons(spark):

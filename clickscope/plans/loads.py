@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 from clickscope.functions.columns import TIME_TEXT_PATTERN
 from clickscope.sources import work
 from clickscope.sources.tables import ACTION_COLUMNS, USER_VISIT_ACTION, scan_table
-from clickscope.sources.writers import replace_table, write_partitioned
+from clickscope.sources.writers import FILES_PER_DATE, replace_table
 from clickscope.streaming import keyed
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -56,25 +55,38 @@ def read_action_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(USER_VISIT_ACTION).parquet(path).select(*ACTION_COLUMNS)
 
 
-def load_actions(raw: DataFrame, table_path: str, rejects_path: str) -> None:
-    """Replace the action table with the rows of ``raw`` that fit its schema; quarantine the rest.
+def load_actions(raw: DataFrame, root: str) -> tuple[str, str]:
+    """Replace the action table under ``root`` with the rows of ``raw``; quarantine rows that break it.
 
-    Rows are kept exactly, repeats included. The checked rows are
-    persisted for the two writes, so the source is read once.
+    One pass over the input writes both, partitioned by status and date:
+    kept rows under ``<root>/status=ok`` (the table, partitioned by date;
+    its ``reason`` column is empty) and rejected rows with their reason
+    under ``<root>/status=rejected``. Rows are kept exactly, repeats
+    included. Returns (table path, rejects path).
     """
-    checked = raw.select(*ACTION_COLUMNS, action_reject_reason().alias("reason")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned(checked.where(F.col("reason").isNull()).select(*ACTION_COLUMNS), table_path)
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        checked.unpersist()
+    reason = action_reject_reason()
+    checked = raw.select(
+        *ACTION_COLUMNS,
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    salt = F.pmod(F.xxhash64(F.col("session_id")), F.lit(FILES_PER_DATE))
+    checked.repartition("status", "date", salt).write.mode("overwrite").partitionBy("status", "date").parquet(root)
+    return f"{root}/status=ok", f"{root}/status=rejected"
+
+
+def read_rejected_actions(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined action rows with their reason."""
+    schema = T.StructType([*USER_VISIT_ACTION.fields, T.StructField("reason", T.StringType())])
+    if not keyed.path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*ACTION_COLUMNS, "reason")
+    return spark.read.schema(schema).parquet(path).select(*ACTION_COLUMNS, "reason")
 
 
 def load_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the data folder's action rows into a fresh date-partitioned table and read it back."""
-    folder = work.new_work_dir(spark, "action_table")
-    load_actions(scan_table(spark, data_dir, "user_visit_action"), f"{folder}/table", f"{folder}/rejects")
-    return read_action_table(spark, f"{folder}/table")
+    table, _ = load_actions(scan_table(spark, data_dir, "user_visit_action"), work.new_work_dir(spark, "action_table"))
+    return read_action_table(spark, table)
 
 
 # Reference SQL (DuckDB): the rows the action-table load keeps.

@@ -76,3 +76,36 @@ def test_replacing_dimensions_twice_keeps_one_copy(spark, sf0001):
     second = {r.table_name: r.row_count for r in loads.replace_dimension_tables(spark, sf0001).collect()}
     assert first == second
     assert spark.table("user_info").count() == first["user_info"]
+
+
+def test_load_writes_rejects_with_reasons_in_the_same_pass(spark, odd):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-load-") + "/actions"
+    table, rejects = loads.load_actions(spark.read.parquet(f"{odd}/user_visit_action.parquet"), root)
+    kept = loads.read_action_table(spark, table).count()
+    bad = loads.read_rejected_actions(spark, rejects)
+    total = int(duck(odd, "SELECT count(*) AS n FROM user_visit_action")["n"][0])
+    assert kept + bad.count() == total
+    assert bad.where("reason IS NULL").count() == 0
+
+
+def test_load_quarantines_broken_rows(spark):
+    import tempfile
+
+    # Made-up rows: one fits, three break the schema.
+    rows = [
+        ("2026-03-01", 1, "s", 1, "2026-03-01 10:00:00"),
+        ("2026-02-30", 1, "s", 1, "2026-03-01 10:00:00"),
+        ("2026-03-01", None, "s", 1, "2026-03-01 10:00:00"),
+        ("2026-03-01", 1, "s", 1, "2026-03-01 25:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "date string, user_id bigint, session_id string, page_id bigint, action_time string")
+    for c in loads.ACTION_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(loads.USER_VISIT_ACTION[c].dataType))
+    root = tempfile.mkdtemp(prefix="run-load-") + "/actions"
+    table, rejects = loads.load_actions(df.select(*loads.ACTION_COLUMNS), root)
+    assert loads.read_action_table(spark, table).count() == 1
+    got = sorted(r.reason for r in loads.read_rejected_actions(spark, rejects).collect())
+    assert got == sorted([loads.BAD_DATE, loads.NO_USER, loads.BAD_ACTION_TIME])

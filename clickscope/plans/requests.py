@@ -38,6 +38,9 @@ BAD_END_AGE = "bad_end_age"
 NO_PAGE_FLOW = "no_page_flow"
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COHORT_COLUMNS = [
+    "task_id", "session_id", "page_id", "action_time", "click_category_id", "order_category_ids", "pay_category_ids"
+]
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
@@ -120,7 +123,9 @@ def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_product
     t = Tables(spark, data_dir)
     parsed = parse_requests(t.task_condition)
     requests = valid_requests(parsed)
-    cohort = act.request_cohorts(t.user_visit_action, t.user_info, requests)
+    # Only what the three cohort reports read, so the cohort kept for the
+    # run is as narrow as possible.
+    cohort = act.request_cohorts(t.user_visit_action, t.user_info, requests).select(*COHORT_COLUMNS)
     top = act.top_categories(cohort, n, group_keys=["task_id"])
     sessions = act.top_category_sessions(cohort, top, n, group_keys=["task_id"])
     steps = request_flow_steps(requests)

@@ -50,8 +50,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-@pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="clickscope-test-")

@@ -55,6 +55,10 @@ def page_conversion(
     """
     gk = list(group_keys)
     sk = gk if step_keys is None else list(step_keys)
+    # A flow that repeats a step (1,2,1,2) reports it once.
+    steps = steps.groupBy(*sk, "from_page", "to_page").agg(
+        F.min("step").alias("step"), F.min("page_flow").alias("page_flow")
+    )
     pages = steps.select(*sk, F.explode(F.array("from_page", "to_page")).alias("page_text")).distinct()
     kept = actions.withColumn("page_text", F.col("page_id").cast("string")).join(
         F.broadcast(pages), [*sk, "page_text"], "left_semi"

@@ -125,3 +125,11 @@ def test_blacklist_ban_batch_split_over_two_calls(spark):
     assert [tuple(r) for r in result["counters"].select("day", "user_id", "ad_id", "click_count").collect()] == [("d", "u1", "a1", 4)]
     assert result["bans"].count() == 0
     assert [tuple(r) for r in result["dropped"].select("day", "user_id", "ad_id", "n").collect()] == [("d", "u1", "a1", 1)]
+
+
+def test_repeated_flow_step_is_reported_once(spark):
+    rows = [("s1", p, f"2026-03-01 10:00:{i:02d}", -1, None, None) for i, p in enumerate([1, 2, 1, 2])]
+    actions = spark.createDataFrame(rows, ACTION_DDL)
+    conv = page_conversion(actions, flow_steps(spark, "1,2,1,2"))
+    got = sorted((r.page_flow, r.transitions, r.views) for r in conv.collect())
+    assert got == [("1->2", 2, 2), ("2->1", 1, 2)]

@@ -266,7 +266,7 @@ def start_page_conversion(
     the page views, and republish the rates.
     """
     spark = actions.sparkSession
-    steps_of_flow = flow_steps(spark, flow)
+    steps_of_flow = flow_steps(spark, flow).dropDuplicates(["from_page", "to_page"])
     pages = [r[0] for r in steps_of_flow.select(F.explode(F.array("from_page", "to_page"))).distinct().collect()]
     cohort = act.cohort_actions(actions, users, start_date, end_date, start_age, end_age)
     kept = cohort.where(F.col("page_id").cast("string").isin(pages)).select(*STEP_KEYS)

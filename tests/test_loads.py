@@ -109,3 +109,25 @@ def test_load_quarantines_broken_rows(spark):
     assert loads.read_action_table(spark, table).count() == 1
     got = sorted(r.reason for r in loads.read_rejected_actions(spark, rejects).collect())
     assert got == sorted([loads.BAD_DATE, loads.NO_USER, loads.BAD_ACTION_TIME])
+
+
+def test_replacing_date_partitions_leaves_other_dates(spark):
+    import tempfile
+
+    from clickscope.sources.writers import replace_date_partitions, write_partitioned
+
+    def actions(rows):
+        df = spark.createDataFrame(rows, "date string, session_id string, page_id bigint")
+        for c in loads.ACTION_COLUMNS:
+            if c not in df.columns:
+                df = df.withColumn(c, F.lit(None).cast(loads.USER_VISIT_ACTION[c].dataType))
+        return df.select(*loads.ACTION_COLUMNS)
+
+    # Made-up rows over three dates; the new load covers one of them.
+    path = tempfile.mkdtemp(prefix="run-parts-") + "/t"
+    write_partitioned(actions([("d1", "a", 1), ("d2", "b", 2), ("d2", "b", 2), ("d3", "c", 3)]), path)
+    batch = actions([("d2", "x", 9)])
+    replace_date_partitions(batch, path)
+    replace_date_partitions(batch, path)
+    got = sorted((r.date, r.session_id, r.page_id) for r in loads.read_action_table(spark, path).collect())
+    assert got == [("d1", "a", 1), ("d2", "x", 9), ("d3", "c", 3)]

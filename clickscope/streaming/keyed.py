@@ -126,14 +126,15 @@ def read_latest(
 
 
 def read_newest_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows written by the newest batch under ``path`` (for a table republished whole each batch)."""
-    buckets = [n for n, _ in _children(spark, path, "bucket=")]
-    if not buckets:
-        return spark.createDataFrame([], schema)
-    batches = [n for n, done in _children(spark, f"{path}/bucket={buckets[-1]}", f"{BATCH_COL}=") if done]
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(path, batches[-1]))
+    """The rows written by the newest complete batch under ``path`` (for a table republished whole each batch).
+
+    A batch folder without its success marker (a write cut short) is skipped.
+    """
+    for bucket in reversed([n for n, _ in _children(spark, path, "bucket=")]):
+        done = [n for n, ok in _children(spark, f"{path}/bucket={bucket}", f"{BATCH_COL}=") if ok]
+        if done:
+            return spark.read.schema(schema).parquet(batch_folder(path, done[-1]))
+    return spark.createDataFrame([], schema)
 
 
 def compact(

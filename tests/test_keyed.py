@@ -46,3 +46,15 @@ def test_day_filter_prunes_partitions(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "d2" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert _rows(df.select("day", "k", "v")) == [("d2", "a", 2)]
+
+
+def test_newest_batch_skips_an_interrupted_write(spark, monkeypatch):
+    import os
+
+    monkeypatch.setattr(keyed, "BATCHES_PER_BUCKET", 2)
+    path = keyed.new_work_dir(spark, "keyed-newest")
+    keyed.write_batch(spark.createDataFrame([("d", "a", 1)], SCHEMA), path, 1)
+    keyed.write_batch(spark.createDataFrame([("d", "a", 2)], SCHEMA), path, 2)
+    # As if the write of batch 2 had stopped before finishing.
+    os.remove(os.path.join(keyed.batch_folder(path, 2).removeprefix("file:"), "_SUCCESS"))
+    assert _rows(keyed.read_newest_batch(spark, path, SCHEMA).select("day", "k", "v")) == [("d", "a", 1)]

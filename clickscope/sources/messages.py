@@ -16,12 +16,15 @@ def kafka_ad_log(
     topic: str,
     starting_offsets: str = "latest",
     options: dict | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` and expose the columns of the ``ads_log`` table.
 
     With no offsets stored in the query's checkpoint, reading starts at
     ``starting_offsets`` (the latest offsets in production); afterwards the
     checkpoint decides, so a restart neither skips nor repeats messages.
+    ``max_offsets_per_trigger`` bounds a micro-batch, which bounds what any
+    one key of a stateful job sees at once, for example after a backlog.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -29,6 +32,8 @@ def kafka_ad_log(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(

@@ -198,29 +198,19 @@ def _light_block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
     """Co-click counts of a block of ordinary sessions, summed within the block.
 
     Each session's distinct products (at most ``HEAVY_SESSION_PRODUCTS``)
-    give their pairs; equal pairs of the block are summed before they leave
-    the task.
+    give their pairs through one self-merge of the block on session, so a
+    block of n clicks yields at most n x ``HEAVY_SESSION_PRODUCTS`` rows;
+    equal pairs are summed before they leave the task.
     """
     if pdf.empty:
         return _empty_pairs()
-    pdf = pdf.sort_values(["session_id", "product_id"])
-    sessions = pdf["session_id"].to_numpy()
-    products = pdf["product_id"].to_numpy().astype("int64")
-    starts = np.flatnonzero(np.r_[True, sessions[1:] != sessions[:-1]])
-    ends = np.r_[starts[1:], len(sessions)]
-    ps, qs = [], []
-    for a, b in zip(starts, ends):
-        k = b - a
-        if k < 2:
-            continue
-        i, j = np.triu_indices(k, 1)
-        ps.append(products[a + i])
-        qs.append(products[a + j])
-    if not ps:
+    clicks = pdf[["session_id", "product_id"]]
+    pairs = clicks.merge(clicks, on="session_id", suffixes=("_p", "_q"))
+    pairs = pairs[pairs["product_id_p"] < pairs["product_id_q"]]
+    if pairs.empty:
         return _empty_pairs()
-    pairs = pd.DataFrame({"p": np.concatenate(ps), "q": np.concatenate(qs)})
-    counted = pairs.groupby(["p", "q"], sort=False).size().reset_index(name="n")
-    return counted.astype("int64")
+    counted = pairs.groupby(["product_id_p", "product_id_q"], sort=False).size().reset_index(name="n")
+    return counted.rename(columns={"product_id_p": "p", "product_id_q": "q"}).astype("int64")
 
 
 def _heavy_cell_pairs(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:

@@ -286,7 +286,8 @@ def co_click_counts(clicks: DataFrame) -> DataFrame:
     """
     distinct = clicks.select("session_id", "product_id").distinct()
     sizes = distinct.groupBy("session_id").agg(F.count("*").alias("k"))
-    sized = distinct.join(sizes, "session_id")
+    # Saved once: both paths and their block counts read it.
+    sized = work.Rounds(clicks.sparkSession, "co-clicks").save(distinct.join(sizes, "session_id"))
     light = sized.where(F.col("k") <= HEAVY_SESSION_PRODUCTS).select("session_id", "product_id")
     heavy = sized.where(F.col("k") > HEAVY_SESSION_PRODUCTS).select("session_id", "product_id")
     blocks = max(1, -(-light.count() // LIGHT_BLOCK_ROWS))

@@ -39,3 +39,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(reports.area_product_top3_report(spark, sf0001))
     assert "ReadSchema: struct<click_product_id:bigint,city_id:bigint>" in plan
     assert "GreaterThan(click_product_id,-1)" in plan
+
+
+def test_page_moves_shuffle_the_steps_once(spark, sf0001):
+    plan = _plan(activity.page_transition_counts(spark, sf0001))
+    steps_shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(session_id" in line and "action_time" in line]
+    assert len(steps_shuffles) == 1, steps_shuffles

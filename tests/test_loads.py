@@ -131,3 +131,13 @@ def test_replacing_date_partitions_leaves_other_dates(spark):
     replace_date_partitions(batch, path)
     got = sorted((r.date, r.session_id, r.page_id) for r in loads.read_action_table(spark, path).collect())
     assert got == [("d1", "a", 1), ("d2", "x", 9), ("d3", "c", 3)]
+
+
+def test_catalog_tables_read_back_under_their_schema(spark, sf0001):
+    from clickscope.sources.tables import SCHEMAS, scan_catalog_table
+
+    loads.replace_dimension_tables(spark, sf0001)
+    for name in loads.DIMENSIONS:
+        df = scan_catalog_table(spark, name)
+        assert df.schema == SCHEMAS[name]
+        assert df.count() == spark.read.parquet(f"{sf0001}/{name}.parquet").count()

@@ -11,25 +11,14 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.language_model import LanguageModels, count_grams
 from clickscope.llm.tables import read_table, saved
+from clickscope.llm.words import portions
 
 UNKNOWN = "und"
 MOST_GRAMS = 1_000_000
-CHARS_AT_ONCE = 2_000_000
 SHARPNESS = 10.0
 ACCEPTED_SHARE = 0.999
 
 
-def _runs(texts: pd.Series) -> Iterator[slice]:
-    """Runs of rows of about CHARS_AT_ONCE characters."""
-    ends = texts.str.len().cumsum().to_numpy()
-    begin = 0
-    while begin < len(texts):
-        done = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, done + CHARS_AT_ONCE, side="right")))
-        yield slice(begin, end)
-        begin = end
-
-
 def learn_languages(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> LanguageModels | None:
     """Models of every ``lang`` in ``labelled`` (lang, text), or None without any text.
 
@@ -41,7 +30,7 @@ def learn_languages(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> Langua
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, rows in frame.groupby("lang"):
-                for run in _runs(rows["text"]):
+                for run in portions(rows["text"]):
                     yield count_grams(rows["text"].iloc[run].tolist()).assign(lang=lang)
 
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -63,7 +52,7 @@ def score_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].fillna("")
-            for run in _runs(texts):
+            for run in portions(texts):
                 rows = frame.iloc[run][others].copy()
                 rows["lang_pred"], rows["score"], rows["cross_entropy"] = UNKNOWN, 0.0, np.nan
                 if models is not None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.numbering import number_rows
-from clickscope.llm.tables import DOCUMENT_COLUMNS, read_table, saved
+from clickscope.llm.tables import read_table, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -194,11 +194,10 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, cap: int = MAX_COPIES) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as its copies say."""
-    copies = mix_sources(docs, weights, cap).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    kept = [F.col(c) for c in DOCUMENT_COLUMNS if c in docs.columns]
-    repeated = docs.join(copies, F.col("doc_id") == F.col("_id")).select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.drop("col")
+    """The mix itself: the rows of ``docs``, each as often as its copies say. Rows of one doc_id are taken alike."""
+    copies = mix_sources(docs, weights, cap).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    counted = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.sources.work import Rounds
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, read by Spark (any file system Spark knows)."""

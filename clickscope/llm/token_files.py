@@ -13,33 +13,45 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, compress, islice
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.files import read_file, whole_file
 from clickscope.llm.packing import BLOCK, BLOCK_HEAD, pack, unpack
 from clickscope.llm.tables import read_table, saved
+from clickscope.llm.words import portions
 
 END_ID = 1
 ROWS_PER_FILE = 20_000
 READ_BLOCKS = 2048
 CACHED_WORDS = 400_000
-WRITE_CHARS = 16_000_000
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("tokens", "<u8")])
 TAIL = np.dtype([("blocks_at", "<u8"), ("documents_at", "<u8"), ("tokens", "<u8"), ("magic", "S8")])
 MAGIC = b"PFORIDS1"
 
 
+class _Places(dict):
+    """The place of every word met so far; a new word takes the next one."""
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        return place
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    Each distinct word is encoded once and its ids are remembered, up to
-    ``CACHED_WORDS`` words. A full stop or comma that ends a word after a letter or
-    digit is looked up apart from it. ``by_word=False`` hands over whole texts instead, for tokenizers
-    that keep white space.
+    Each distinct word is encoded once and its ids are remembered, until
+    ``CACHED_WORDS`` words are. A full stop or comma that ends a word after
+    a letter or digit is looked up apart from it. Words of the letters a-z
+    go straight to the tokenizer's model, which its other steps would hand
+    them to unchanged. ``by_word=False`` hands over whole texts instead,
+    for tokenizers that keep white space.
     """
 
     _closing = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|$)")
@@ -53,29 +65,25 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.places = _Places()
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` with the end id after each, and the ids per text."""
         if not self.by_word:
             found = [np.array([*e.ids, END_ID], np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
-        split = [self._closing.sub(r" \1", t).encode().lower().split() for t in texts]
         if len(self.places) > CACHED_WORDS:
             self._forget()
-        new = list({w for words in split for w in words if w not in self.places})
-        if new:
-            self._learn(new)
+        known = len(self.places)
+        split = [self._closing.sub(r" \1", t).encode().lower().split() for t in texts]
         counts = np.array([len(words) for words in split], np.int64)
-        look = self.places.__getitem__
-        places = np.fromiter((p for words in split for p in map(look, words)), np.int64, counts.sum())
-        sizes = self.starts[places + 1] - self.starts[places]
-        ends = np.cumsum(sizes)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        lengths = np.diff(bounds) + 1
-        gather = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.starts[places] - (ends - sizes), sizes)
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        self._learn(list(islice(self.places, known, None)))
+        sizes = self.sizes[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        lengths = np.diff(ends[np.concatenate([[0], np.cumsum(counts)])]) + 1
+        gather = np.arange(ends[-1]) + np.repeat(self.starts[places] - ends[:-1], sizes)
         out = np.full(int(lengths.sum()), END_ID, np.uint32)
         keep = np.ones(len(out), bool)
         keep[np.cumsum(lengths) - 1] = False
@@ -83,12 +91,19 @@ class WordEncoder:
         return out, lengths
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-        of = np.array(found.word_ids, np.int64) if len(found) else np.zeros(0, np.int64)
-        sizes = np.bincount(of, minlength=len(words))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
+        """Encode new words, given in the order of their places."""
+        plain = np.array([w.isalpha() for w in words], bool)
+        letters = [[t.id for t in self.tokenizer.model.tokenize(w.decode())] for w in compress(words, plain)]
+        rest = [w.decode() for w in compress(words, ~plain)]
+        found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = [len(x) for x in letters]
+        sizes[~plain] = np.bincount(np.array(found.word_ids, np.int64), minlength=len(rest))
+        starts = np.zeros(len(words), np.int64)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        starts[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain(chain.from_iterable(letters), found.ids), np.uint32)])
 
 
 _ENCODERS: dict[tuple[str, bool], WordEncoder] = {}
@@ -101,18 +116,6 @@ def _encoder(path: str, by_word: bool) -> WordEncoder:
     return _ENCODERS[path, by_word]
 
 
-def _portions(texts: pd.Series) -> Iterator[slice]:
-    """Runs of rows of about WRITE_CHARS characters."""
-    begin = seen = 0
-    for i, text in enumerate(texts):
-        seen += len(text)
-        if seen >= WRITE_CHARS:
-            yield slice(begin, i + 1)
-            begin, seen = i + 1, 0
-    if begin < len(texts):
-        yield slice(begin, len(texts))
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, by_word: bool = True, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into files under ``folder``; returns one row per file: part, file, tokens.
 
@@ -121,22 +124,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, by_word: boo
     file that the executors can read. Rows with equal ids follow each
     other in any order; rows without an id come first.
     """
-    ids = docs.select(F.count(F.lit(1)).alias("n")).first().n
-    files = max(1, -(-ids // rows_per_file))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)], 100 * files)).first()[0] if files > 1 else []
-    part = sum((F.coalesce(F.col("doc_id") > c, F.lit(False)).cast("int") for c in sorted(set(cuts or []))), F.lit(0))
+    files = max(1, -(-docs.count() // rows_per_file))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next(frames, None)
         if first is None:
             return
-        encoder, number = _encoder(tokenizer, by_word), int(first["part"].iloc[0])
+        encoder, number = _encoder(tokenizer, by_word), TaskContext.get().partitionId()
         name = f"part-{number:06d}.ids"
         documents, heads, position, tokens, rest = [], [], 0, 0, np.zeros(0, np.uint32)
         with whole_file(folder, name) as out:
-            for frame in _chain(first, frames):
+            for frame in chain([first], frames):
                 texts = frame["text"].fillna("")
-                for rows in _portions(texts):
+                for rows in portions(texts):
                     found, lengths = encoder.encode(texts.iloc[rows].tolist())
                     entry = np.zeros(len(lengths), DOCUMENT)
                     entry["doc_id"], entry["tokens"] = frame["doc_id"].iloc[rows], lengths
@@ -158,16 +158,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, by_word: boo
                 out.write(piece)
         yield pd.DataFrame({"part": [number], "file": [name], "tokens": [tokens]})
 
-    dealt = docs.select("doc_id", "text", part.alias("part"))
-    placed = dealt.repartitionById(files, F.col("part")).sortWithinPartitions("part", "doc_id")
+    placed = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     return placed.mapInPandas(write, "part int, file string, tokens long")
 
 
-def _chain(first: pd.DataFrame, rest: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    yield first
-    yield from rest
-
-
 def read_ids(folder: str, name: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The documents of a file with their ids: runs of (document entries, their ids), a bounded number of blocks at a time."""
     with read_file(folder, name) as file:

@@ -23,8 +23,10 @@ from clickscope.llm.tables import read_table, saved
 from clickscope.llm.words import mixed, portions
 
 LENGTH = 50
-BATCHES = 8
-ANCHORS_PER_BUCKET = 200_000
+ROWS_PER_BATCH = 100_000
+ANCHORS_PER_BUCKET = 50_000
+FACTOR = 0xA0761D6478BD642F
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def _join_texts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -64,21 +66,14 @@ def list_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 def window_prints(data: np.ndarray, length: int) -> np.ndarray:
-    """A fingerprint of every window of ``length`` bytes."""
-    table = mixed(np.arange(1, 257, dtype=np.uint64))
-    factor = 0xA0761D6478BD642F
-    count = len(data) - length + 1
-    # Doubling: the print of 2n bytes from the prints of n bytes; the rest is put together from the binary digits.
-    done, prints, total, taken = 1, table[data], None, 0
-    while True:
-        if length & done:
-            part = prints[taken : taken + count]
-            total = part if total is None else total * np.uint64(pow(factor, done, 1 << 64)) + mixed(part)
-            taken += done
-        if 2 * done > length:
-            return mixed(total)
-        prints = mixed(prints[:-done] * np.uint64(pow(factor, done, 1 << 64)) + prints[done:])
-        done *= 2
+    """A fingerprint of every window of ``length`` bytes: a polynomial over random values of the bytes."""
+    powers = np.full(len(data) + 1, FACTOR, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers[:0:-1], out=sums[1:])
+    # Scaled to one power, equal windows have equal prints wherever they stand.
+    return mixed((sums[length:] - sums[:-length]) * powers[: len(data) - length + 1])
 
 
 def anchored_runs(bounds: np.ndarray, length: int, text: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,15 +92,15 @@ def anchored_runs(bounds: np.ndarray, length: int, text: np.ndarray, place: np.n
     return starts, np.minimum(np.append(starts[1:], np.iinfo(np.int64).max), bounds[text + 1] - length + 1)
 
 
-def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray, borders: list[int]) -> DataFrame:
+def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray) -> DataFrame:
     """Runs of suffixes whose anchor may stand in another document.
 
-    Returns batch, deal, doc_id, start, windows and data, the bytes of
-    the run, whose suffixes begin at its first ``windows`` places. Of equal
-    runs in one portion of texts only the first document's needs to be
-    looked into: the others come without data, as repeats already known,
-    and are dealt by document, so a passage that very many documents have
-    doesn't meet in one task.
+    Returns deal, doc_id, start, windows and data, the bytes of the run,
+    whose suffixes begin at its first ``windows`` places. Of equal runs in
+    one portion of texts only the first document's needs to be looked into:
+    the others come without data, as repeats already known, joined where
+    they touch and dealt by document, so a passage that very many documents
+    have doesn't meet in one task.
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,12 +119,13 @@ def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray, borders: list
                     "data": [raw[a : b + length - 1] for a, b in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True)],
                 })
                 known = found["doc_id"] > found.groupby("data")["doc_id"].transform("min")
-                found.loc[known, "data"] = b""
-                found.loc[known, "deal"] = found["doc_id"]
-                yield found.assign(batch=np.searchsorted(borders, found["doc_id"]))
+                yield found[~known]
+                repeats = found[known].drop(columns="data")
+                apart = (repeats["doc_id"] != repeats["doc_id"].shift()) | (repeats["start"] != (repeats["start"] + repeats["windows"]).shift())
+                joined = repeats.groupby(apart.cumsum()).agg({"doc_id": "first", "start": "first", "windows": "sum"})
+                yield joined.assign(deal=joined["doc_id"], data=b"")
 
-    schema = "batch int, deal long, doc_id long, start long, windows long, data binary"
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return docs.select("doc_id", "text").mapInPandas(cut, "deal long, doc_id long, start long, windows long, data binary")
 
 
 def _spans(rows: pd.DataFrame, repeated: np.ndarray, length: int) -> pd.DataFrame:
@@ -151,7 +147,7 @@ def find_repeats(suffixes: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         family = SuffixFamily()
-        for rows in _by_batch(frames):
+        for rows in _in_batches(frames):
             known = rows["data"].str.len().to_numpy() == 0
             yield _spans(rows[known], np.ones(int(rows["windows"][known].sum()), bool), length)
             new = rows[~known]
@@ -162,31 +158,32 @@ def find_repeats(suffixes: DataFrame, length: int, buckets: int) -> DataFrame:
                 inside = np.arange(windows.sum()) + np.repeat((np.cumsum(sizes) - sizes) - (np.cumsum(windows) - windows), windows)
                 yield _spans(new, family.add(prints[inside], np.repeat(new["doc_id"].to_numpy(), windows)), length)
 
-    placed = suffixes.repartition(buckets, "deal").sortWithinPartitions("batch")
+    placed = suffixes.repartition(buckets, "deal").sortWithinPartitions("doc_id")
     return placed.mapInPandas(scan, "doc_id long, low long, high long")
 
 
-def _by_batch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of one batch after another, from frames sorted by batch."""
-    held: list[pd.DataFrame] = []
+def _in_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by document in batches of about ROWS_PER_BATCH, none of which parts a document."""
+    held = None
     for frame in frames:
-        for batch, rows in frame.groupby("batch"):
-            if held and held[0]["batch"].iloc[0] != batch:
-                yield pd.concat(held)
-                held = []
-            held.append(rows)
-    if held:
-        yield pd.concat(held)
+        held = frame if held is None else pd.concat([held, frame])
+        if len(held) >= ROWS_PER_BATCH:
+            last = held["doc_id"] == held["doc_id"].iloc[-1]
+            if not last.all():
+                yield held[~last]
+                held = held[last]
+    if held is not None and len(held):
+        yield held
 
 
 def _keep_rest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What is left of each text without its spans."""
     for frame in frames:
         found = []
-        for doc_id, text, copy, spans in zip(frame["doc_id"], frame["text"], frame["copy"], frame["spans"], strict=True):
+        for doc_id, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"], strict=True):
             raw = text.encode("utf-8", "surrogatepass")
             kept, done, removed, runs = hashlib.sha256(), 0, 0, 0
-            for low, high in [(0, len(raw))] if copy else sorted((s["low"], s["high"]) for s in spans) if spans is not None else []:
+            for low, high in sorted((s["low"], s["high"]) for s in spans) if spans is not None else []:
                 if low > done or not runs:
                     kept.update(raw[done:low])
                     runs += 1
@@ -198,36 +195,25 @@ def _keep_rest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of every document of ``docs`` (doc_id, text) without passages of earlier documents.
 
     A byte goes when it lies in a string of ``length`` bytes that also
     starts in a document with a smaller doc_id. Returns doc_id, n_bytes,
     n_removed, n_spans (runs of removed bytes), kept_sha256. A null text is
-    empty. doc_id must be unique. Of equal texts all but the first go
-    whole, so only the first is looked into.
+    empty; rows of one doc_id count as one document's.
     """
     spark = docs.sparkSession
     rounds = saved(spark, "repeats")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = rounds.save(
-        texts.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64(F.lit(1), "text").alias("k1"), F.xxhash64(F.lit(2), "text").alias("k2"))
-        .where(F.col("size") >= length)
-    )
-    firsts = rounds.save(keyed.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    looked = texts.join(firsts, "doc_id", "left_semi")
-    anchors = list_anchors(looked, length).groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    anchors = list_anchors(texts, length).groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     shared = rounds.save(anchors.where("low < high").select("anchor"))
     count = shared.count()
-    flags = slot_flags(shared, "anchor", slots_for(count))
-    borders = firsts.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
-    suffixes = cut_suffixes(looked, length, flags, sorted(borders))
+    suffixes = cut_suffixes(texts, length, slot_flags(shared, "anchor", slots_for(count)))
     spans = rounds.save(find_repeats(suffixes, length, max(spark.sparkContext.defaultParallelism, -(-count // ANCHORS_PER_BUCKET))))
     gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    copies = keyed.join(firsts, "doc_id", "left_anti").select("doc_id", F.lit(True).alias("copy"))
-    marked = gathered.join(copies, "doc_id", "full")
-    everything = texts.join(marked, "doc_id", "left").select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "spans")
-    return everything.mapInPandas(_keep_rest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return texts.join(gathered, "doc_id", "left").mapInPandas(_keep_rest, schema)
 
 
 def document_remains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,12 @@ def byte_hashes(data: np.ndarray) -> np.ndarray:
     if count <= 0:
         return np.zeros(0, np.uint64)
     data = np.ascontiguousarray(data)
-    low = np.ndarray(count, "<u8", data.data, 0, (1,))
-    high = np.ndarray(count, "<u8", data.data, 8, (1,))
-    mixed = (low * np.uint64(0x9E3779B97F4A7C15)) ^ (high * np.uint64(0xC2B2AE3D27D4EB4F) + (low >> np.uint64(29)))
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
+    mixed = np.zeros(count, np.uint64)
+    for i in range(0, ANCHOR, 8):
+        mixed ^= np.ndarray(count, "<u8", data.data, i, (1,))
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -58,13 +58,13 @@ class SuffixFamily:
         self.levels: list[np.ndarray] = []
 
     def add(self, suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Add a batch of later documents; tells which suffixes also begin in an earlier document.
+        """Add a batch of later documents, in order; tells which suffixes also begin in an earlier document.
 
         The batch is sorted into an array of its own and scanned against
         every level. Then it becomes the last level, and levels are merged
         while one is less than twice as large as the next.
         """
-        order = np.lexsort((documents, suffixes))
+        order = np.argsort(suffixes, kind="stable")
         keys, of = suffixes[order], documents[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
         array = keys[starts]

@@ -29,7 +29,7 @@ from clickscope.llm.words import portions
 END_ID = 1
 ROWS_PER_FILE = 20_000
 READ_BLOCKS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("tokens", "<u8")])
 TAIL = np.dtype([("blocks_at", "<u8"), ("documents_at", "<u8"), ("tokens", "<u8"), ("magic", "S8")])
 MAGIC = b"PFORIDS1"

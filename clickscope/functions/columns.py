@@ -30,7 +30,7 @@ def split_ids(c: Column | str) -> Column:
     """
     c = _col(c)
     return (
-        F.when(c.rlike("^,+$"), F.array().cast("array<string>"))
+        F.when(c.rlike(r"\A,+\z"), F.array().cast("array<string>"))
         .otherwise(F.split(F.regexp_replace(c, r",+\z", ""), ","))
     )
 

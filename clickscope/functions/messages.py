@@ -19,7 +19,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 MESSAGE_FIELDS = 5
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Largest |ts| in milliseconds that still maps to a representable instant.
-_MAX_ABS_MILLIS = 9_000_000_000_000_000
+_MAX_ABS_MILLIS = (2**63 - 1) // 1000
 
 
 def _fields(msg: Column) -> Column:

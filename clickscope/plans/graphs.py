@@ -98,11 +98,13 @@ def neumann_series(m: DataFrame, base: DataFrame, left: bool, dense: bool) -> Da
         scale = new.agg(F.max(F.abs("v"))).first()[0] or 1.0
         done = _max_change(x, new, ["k"]) <= TOLERANCE * scale
         x = new
-        if done or (dense and step >= MAX_SQUARINGS):
+        if done:
             return x
+        if dense and step >= MAX_SQUARINGS:
+            break
         if dense:
             power = save(matmul(power, power))
-    return x
+    raise RuntimeError("the series did not converge")
 
 
 def _page_moves(actions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from clickscope.functions.columns import TIME_TEXT_PATTERN
 from clickscope.sources import work
 from clickscope.sources.tables import ACTION_COLUMNS, USER_VISIT_ACTION, scan_table
-from clickscope.sources.writers import FILES_PER_DATE, replace_table
+from clickscope.sources.writers import replace_table, spread_by_date
 from clickscope.streaming import keyed
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -70,8 +70,8 @@ def load_actions(raw: DataFrame, root: str) -> tuple[str, str]:
         reason.alias("reason"),
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
     )
-    salt = F.pmod(F.xxhash64(F.col("session_id")), F.lit(FILES_PER_DATE))
-    checked.repartition("status", "date", salt).write.mode("overwrite").partitionBy("status", "date").parquet(root)
+    writer = spread_by_date(checked, "status").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("status", "date").parquet(root)
     return f"{root}/status=ok", f"{root}/status=rejected"
 
 

@@ -24,6 +24,7 @@ from clickscope.operators.areas import area_product_counts, area_top_products, e
 from clickscope.operators.funnel import DEFAULT_FLOW, flow_steps, page_conversion
 from clickscope.plans.sqlparts import CATEGORIES_SQL, KIND_SQL, cohort_sql, percent_sql, transitions_sql
 from clickscope.sources.tables import Tables
+from clickscope.sources.writers import store_report
 
 
 def new_task_id() -> str:
@@ -72,10 +73,10 @@ def category_top10_report(
     n: int = 10,
     task_id: str | None = None,
 ) -> DataFrame:
-    """Top n categories of the cohort by clicks, orders and payments, tagged with the run id."""
+    """Top n categories of the cohort by clicks, orders and payments, tagged with the run id and stored."""
     cohort = load_cohort(spark, data_dir, start_date, end_date, start_age, end_age)
     top = act.top_categories(cohort, n)
-    return tag_run(top, task_id or new_task_id())
+    return store_report("category_top10", tag_run(top, task_id or new_task_id()))
 
 
 # The ranking without its run id.
@@ -101,11 +102,11 @@ def category_session_top10_report(
     n: int = 10,
     task_id: str | None = None,
 ) -> DataFrame:
-    """For each top category, its n cohort sessions with most actions naming it, tagged with the run id."""
+    """For each top category, its n cohort sessions with most actions naming it, tagged with the run id and stored."""
     cohort = load_cohort(spark, data_dir, start_date, end_date, start_age, end_age)
     top = act.top_categories(cohort, n)
     sessions = act.top_category_sessions(cohort, top, n)
-    return tag_run(sessions, task_id or new_task_id())
+    return store_report("category_top10_session_count", tag_run(sessions, task_id or new_task_id()))
 
 
 CATEGORY_SESSION_TOP10_SQL = f"""
@@ -130,10 +131,11 @@ def page_conversion_report(
     flow: str = DEFAULT_FLOW,
     task_id: str | None = None,
 ) -> DataFrame:
-    """Conversion rate of each step of ``flow`` over the cohort, as percent text, tagged with the run id."""
+    """Conversion rate of each step of ``flow`` over the cohort, as percent text, tagged with the run id and stored."""
     cohort = load_cohort(spark, data_dir, start_date, end_date, start_age, end_age)
     conv = page_conversion(cohort, flow_steps(spark, flow))
-    return tag_run(conv.select("page_flow", format_percent("ratio").alias("rate")), task_id or new_task_id())
+    rates = conv.select("page_flow", format_percent("ratio").alias("rate"))
+    return store_report("page_conversion_rate", tag_run(rates, task_id or new_task_id()))
 
 
 PAGE_CONVERSION_SQL = f"""
@@ -153,7 +155,7 @@ def area_product_top3_report(spark: SparkSession, data_dir: str, n: int = 3) ->
     t = Tables(spark, data_dir)
     clicks = enrich_clicks(t.user_visit_action, t.city_info, t.product_info)
     top = area_top_products(area_product_counts(clicks), n)
-    return top.select("area", "product_name", "click_count", "remark")
+    return store_report("area_click_top10", top.select("area", "product_name", "click_count", "remark"))
 
 
 def area_product_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,16 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import format_percent, split_ids
+from clickscope.functions.columns import format_percent
 from clickscope.operators import actions as act
 from clickscope.operators.areas import area_product_counts, area_top_products, enrich_clicks
 from clickscope.operators.funnel import page_conversion, request_flow_steps
 from clickscope.sources.tables import Tables
+from clickscope.sources.writers import store_report
 
-PARAMS_SCHEMA = (
-    "startDate string, endDate string, startAge string, endAge string, "
-    "targetPageFlow string, _corrupt string"
-)
+PARAMS_FIELDS = "startDate:string,endDate:string,startAge:string,endAge:string,targetPageFlow:string"
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": "_corrupt",
     "mode": "PERMISSIVE",
 }
 
@@ -58,15 +55,14 @@ def _int_ok(c: Column) -> Column:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed parameters of each request row, with ``valid`` and the first failed check."""
-    text = F.trim(F.col("params_json"))
-    p = F.from_json("params_json", PARAMS_SCHEMA, JSON_OPTIONS)
-    parsed = requests.select("task_id", "params_json", text.alias("_text"), p.alias("p"))
+    # As the one item of a list, text with anything after its object doesn't parse.
+    items = F.from_json(F.concat(F.lit("["), "params_json", F.lit("]")), f"array<struct<{PARAMS_FIELDS}>>", JSON_OPTIONS)
+    parsed = requests.select("task_id", "params_json", items.alias("items")).withColumn("p", F.try_element_at("items", F.lit(1)))
     sd, ed, sa, ea, flow = (F.col(f"p.{k}") for k in ("startDate", "endDate", "startAge", "endAge", "targetPageFlow"))
     one_object = (
         F.col("p").isNotNull()
-        & F.col("p._corrupt").isNull()
-        & F.col("_text").startswith("{")
-        & F.col("_text").endswith("}")
+        & (F.size("items") == 1)
+        & F.col("params_json").rlike(r"(?s)\A\s*\{.*\}\s*\z")
     )
     reason = (
         F.when(F.col("params_json").isNull(), F.lit(NO_PARAMS))
@@ -94,7 +90,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         typed(F.col("ed")).alias("end_date"),
         typed(F.col("sa"), "int").alias("start_age"),
         typed(F.col("ea"), "int").alias("end_age"),
-        F.when(ok, split_ids("flow")).alias("pages"),
+        F.when(ok, F.split("flow", ",")).alias("pages"),
     )
 
 
@@ -146,8 +142,10 @@ def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_product
 
 
 def offline_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category ranking of every valid request, under the request's task id."""
-    return offline_reports(spark, data_dir)["categories"]
+    """Run every valid request and store its reports and the rejected requests; returns the stored category ranking."""
+    stored: dict[str, DataFrame] = {}
+    run_offline_tasks(spark, data_dir, lambda name, df: stored.update({name: store_report(name, df)}))
+    return stored["category_top10"]
 
 
 def run_offline_tasks(spark: SparkSession, data_dir: str, sink) -> list[str]:

@@ -8,7 +8,7 @@ live as constants next to the job they describe.
 def split_ids_sql(c: str) -> str:
     """Java-style split of comma-joined ids: trailing empties dropped, '' -> [''], ',,' -> []."""
     return (
-        f"(CASE WHEN {c} IS NULL THEN NULL WHEN regexp_matches({c}, '^,+$') THEN []::VARCHAR[] "
+        f"(CASE WHEN {c} IS NULL THEN NULL WHEN regexp_full_match({c}, ',+') THEN []::VARCHAR[] "
         f"WHEN {c} = '' THEN [''] ELSE string_split(regexp_replace({c}, ',+$', ''), ',') END)"
     )
 

@@ -11,34 +11,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Files written per date partition of the action table. Each date is
-# spread over this many tasks, so a heavy day never lands in one task and
-# a partition never holds one file per input task.
-FILES_PER_DATE = 8
+from clickscope.sources.work import Rounds, new_work_dir
 
 
-def spread_by_date(df: DataFrame, files_per_date: int = FILES_PER_DATE, salt_col: str = "session_id") -> DataFrame:
-    """Repartition so each task holds one slice of one date: (date, hash(salt) mod n)."""
-    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(files_per_date))
-    return df.repartition(F.col("date"), salt)
+def spread_by_date(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each date (and ``keys``) together, in as many even tasks as its size asks for."""
+    return df.hint("rebalance", *(F.col(c) for c in (*keys, "date")))
 
 
-def write_partitioned(df: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
+def write_partitioned(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df``, partitioned by ``date``."""
-    spread_by_date(df, files_per_date).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "date"
-    ).parquet(path)
+    spread_by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
-def replace_date_partitions(df: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
+def replace_date_partitions(df: DataFrame, path: str) -> None:
     """Overwrite only the date partitions present in ``df``; every other date stays as stored.
 
     Rerunning with the same rows rewrites the same partitions with the same
     content, so the load can be retried safely.
     """
-    spread_by_date(df, files_per_date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "date"
-    ).parquet(path)
+    spread_by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
@@ -86,6 +78,21 @@ REPORT_MODES = {
 }
 
 
+def store_report(name: str, df: DataFrame) -> DataFrame:
+    """Store a report in its catalog table and return its rows, which later runs leave alone.
+
+    A table that keeps its definition is emptied and filled by position;
+    the others, and a table that doesn't exist yet, are written anew.
+    """
+    spark = df.sparkSession
+    df = Rounds(spark, name).save(df)
+    if REPORT_MODES[name] == "truncate" and spark.catalog.tableExists(name):
+        df.write.insertInto(name, overwrite=True)
+    else:
+        replace_table(df, name, new_work_dir(spark, name))
+    return df
+
+
 def jdbc_report_sink(
     url: str,
     properties: dict | None = None,

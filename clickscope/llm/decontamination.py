@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.slots import slot_flags, slots_for
+from clickscope.llm.slots import may_hold, slot_flags, slots_for
 from clickscope.llm.tables import read_table, saved
 from clickscope.llm.words import mixed, portions, word_hashes
 
@@ -51,7 +51,7 @@ def find_seeds(texts: DataFrame, name: str, wanted: np.ndarray | None = None) ->
                     seeds = seed_hashes(words, mask)
                     inside = ends[text[: len(seeds)]] - np.arange(len(seeds)) >= len(mask)
                     if wanted is not None:
-                        inside &= wanted[seeds % np.uint64(len(wanted))]
+                        inside &= may_hold(wanted, seeds)
                     at = np.flatnonzero(inside)
                     place = at - (ends - counts)[text[at]]
                     yield pd.DataFrame({name: ids[text[at]], "seed": seeds[at].view(np.int64), "place": place})

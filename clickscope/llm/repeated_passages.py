@@ -17,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.slots import slot_flags, slots_for
+from clickscope.llm.slots import may_hold, slot_flags, slots_for
 from clickscope.llm.suffix_index import ANCHOR, SuffixFamily, byte_hashes, find_anchors
-from clickscope.llm.tables import read_table, saved
+from clickscope.llm.tables import brief_shuffles, read_table, saved
 from clickscope.llm.words import mixed, portions
 
 LENGTH = 50
@@ -109,7 +109,7 @@ def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray) -> DataFrame:
                 data, bounds = _join_texts(frame["text"].iloc[rows])
                 text, place, hashes = _anchor_places(data, bounds, length)
                 starts, ends = anchored_runs(bounds, length, text, place, hashes) if len(place) else (place, place)
-                kept = np.flatnonzero((ends > starts) & shared[hashes % np.uint64(len(shared))])
+                kept = np.flatnonzero((ends > starts) & may_hold(shared, hashes))
                 raw = data.tobytes()
                 found = pd.DataFrame({
                     "deal": hashes[kept].view(np.int64),
@@ -207,10 +207,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rounds = saved(spark, "repeats")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     anchors = list_anchors(texts, length).groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    shared = rounds.save(anchors.where("low < high").select("anchor"))
-    count = shared.count()
-    suffixes = cut_suffixes(texts, length, slot_flags(shared, "anchor", slots_for(count)))
-    spans = rounds.save(find_repeats(suffixes, length, max(spark.sparkContext.defaultParallelism, -(-count // ANCHORS_PER_BUCKET))))
+    with brief_shuffles(spark):
+        shared = rounds.save(anchors.where("low < high").select("anchor"))
+        count = shared.count()
+        suffixes = cut_suffixes(texts, length, slot_flags(shared, "anchor", slots_for(count)))
+        buckets = max(spark.sparkContext.defaultParallelism, -(-count // ANCHORS_PER_BUCKET))
+        spans = rounds.save(find_repeats(suffixes, length, buckets))
     gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return texts.join(gathered, "doc_id", "left").mapInPandas(_keep_rest, schema)

@@ -15,14 +15,19 @@ def slots_for(count: int) -> int:
 
 
 def slot_flags(hashes: DataFrame, column: str, slots: int) -> np.ndarray:
-    """Flags by slot, where a 64-bit hash has the slot that is its remainder by ``slots``, a power of two.
+    """One bit by slot, eight to a byte; a 64-bit hash has the slot that is its remainder by ``slots``, a power of two.
 
-    Executors build the bitmaps; the driver gathers one bit for each slot.
+    Executors build the bitmaps; the driver puts them side by side.
     """
     slot = F.col(column).bitwiseAND(slots - 1) + 1
     maps = hashes.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    flags = np.zeros(slots, bool)
+    flags = np.zeros(slots // 8, np.uint8)
     for row in maps.toLocalIterator():
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        flags[(row.bucket - 1) * len(bits) :][: len(bits)] = bits
+        flags[(row.bucket - 1) * len(row.bits) :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return flags
+
+
+def may_hold(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has a slot that is set."""
+    slots = hashes & np.uint64(8 * len(flags) - 1)
+    return (flags[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0

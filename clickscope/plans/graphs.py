@@ -341,7 +341,10 @@ def co_click_product_components(spark: SparkSession, data_dir: str, min_sessions
     clicks = actions.where(F.col("click_product_id") > -1).select(
         "session_id", F.col("click_product_id").alias("product_id")
     )
-    links = co_click_counts(clicks).where(F.col("n") >= min_sessions)
+    # A product of fewer sessions can't share that many with another.
+    clicks = clicks.distinct()
+    frequent = clicks.groupBy("product_id").agg(F.count("*").alias("sessions")).where(F.col("sessions") >= min_sessions)
+    links = co_click_counts(clicks.join(frequent, "product_id", "left_semi")).where(F.col("n") >= min_sessions)
     comps = connected_components(links)
     sizes = comps.groupBy("component").agg(F.count("*").alias("component_size"))
     return comps.join(sizes, "component").select(

@@ -1,6 +1,8 @@
 import tempfile
 
 from clickscope.__main__ import main
+from clickscope.streaming.__main__ import main as run_blacklist
+from clickscope.streaming.ads import ad_blacklist_stream, read_blacklist
 
 
 def test_cli_runs_a_job_with_parameters(spark, sf0001):
@@ -9,3 +11,12 @@ def test_cli_runs_a_job_with_parameters(spark, sf0001):
     rows = spark.read.parquet(out).collect()
     assert 0 < len(rows) <= 5
     assert {r.task_id for r in rows} and len({r.task_id for r in rows}) == 1
+
+
+def test_cli_runs_the_blacklist_and_goes_on_where_it_was(spark, sf0001):
+    state = tempfile.mkdtemp(prefix="run-cli-") + "/blacklist"
+    expected = {tuple(r) for r in ad_blacklist_stream(spark, sf0001, threshold=5).collect()}
+    for _ in range(2):
+        run_blacklist([state, "--data-dir", sf0001, "--threshold", "5", "--once"])
+        assert {tuple(r) for r in read_blacklist(spark, state).collect()} == expected
+    assert expected

@@ -37,6 +37,8 @@ def test_only_a_list_of_nothing_but_commas_names_nothing(spark):
 
 def test_a_report_table_holds_the_last_run_only(spark):
     for name in ("category_top10", "category_top10_session_count"):
+        # Report jobs of other tests may have stored this table with columns of their own.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         for run in ("first", "second"):
             store_report(name, spark.createDataFrame([(run, "7", 1)], "task_id string, category_id string, click_count long"))
         assert [r.task_id for r in spark.table(name).collect()] == ["second"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,9 @@ from pyspark.sql import functions as F
 from clickscope.functions.columns import funnel_steps, split_ids
 from clickscope.sources import work
 from clickscope.operators.joins import null_safe_join
-from clickscope.operators.sequences import session_steps, transition_counts
+from clickscope.operators.sequences import pairs_from_steps, session_steps
 
 DEFAULT_FLOW = "1,2,3,4,5,6,7"
-# Ordered-funnel positions are saved as a table every this many steps.
-SAVE_EVERY = 3
 
 
 def flow_pages(flow: Column | str) -> Column:
@@ -63,14 +60,18 @@ def page_conversion(
     kept = actions.withColumn("page_text", F.col("page_id").cast("string")).join(
         F.broadcast(pages), [*sk, "page_text"], "left_semi"
     ).drop("page_text")
-    views = kept.groupBy(*gk, F.col("page_id").cast("string").alias("from_page")).agg(
-        F.count("*").alias("views")
+    # Saved once, so that the log is read once: views and moves both come from the folded steps.
+    keys = [*gk, "session_id"]
+    folded = work.Rounds(actions.sparkSession, "flow-steps").save(session_steps(kept, keys))
+    views = folded.groupBy(*gk, F.col("page_id").cast("string").alias("from_page")).agg(
+        F.sum("copies").alias("views")
     )
-    moves = transition_counts(kept, gk).select(
-        *gk,
-        F.col("from_page").cast("string").alias("from_page"),
-        F.col("to_page").cast("string").alias("to_page"),
-        "transitions",
+    moves = (
+        pairs_from_steps(folded, keys)
+        .groupBy(
+            *gk, F.col("from_page").cast("string").alias("from_page"), F.col("to_page").cast("string").alias("to_page")
+        )
+        .agg(F.sum("moves").alias("transitions"))
     )
     stepped = moves.join(F.broadcast(steps), [*sk, "from_page", "to_page"], "inner")
     joined = null_safe_join(stepped, views, [*gk, "from_page"])
@@ -95,18 +96,17 @@ def funnel_completion(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
     copy of the same step. Returns step, page_id, sessions for every step.
 
     The funnel pages' steps are saved once as a table partitioned by page,
-    and every ``SAVE_EVERY``-th step's per-session positions are saved too,
-    so step j reads one page partition and at most a few steps since the
-    last saved table instead of recomputing every earlier step.
+    and so are each step's per-session positions: step j reads one page
+    partition and the positions of step j-1, and all steps are counted
+    together at the end.
     """
     pages = [int(p) for p in pages]
     spark = actions.sparkSession
-    save = work.Rounds(spark, "funnel").save
+    reached = work.Rounds(spark, "funnel")
     steps = session_steps(actions.where(F.col("page_id").isin(sorted(set(pages)))))
     steps = save_partitioned(steps, work.new_work_dir(spark, "funnel-steps"), "page_id")
-    counts = []
     prev = None
-    for j, p in enumerate(pages, start=1):
+    for p in pages:
         cand = steps.where(F.col("page_id") == p)
         if prev is None:
             cur = cand.groupBy("session_id").agg(
@@ -124,13 +124,10 @@ def funnel_completion(actions: DataFrame, pages: Sequence[int]) -> DataFrame:
                 .groupBy("session_id")
                 .agg(F.min(F.struct("action_time", "page_id", idx.alias("idx"))).alias("pos"))
             )
-        if j % SAVE_EVERY == 0:
-            cur = save(cur)
-        counts.append(cur.agg(F.count("*").alias("sessions")).select(F.lit(j).alias("step"), "sessions"))
-        prev = cur
+        prev = reached.save(cur)
     all_steps = spark.createDataFrame([(j, p) for j, p in enumerate(pages, start=1)], "step int, page_id bigint")
-    reached = reduce(DataFrame.unionByName, counts)
-    return all_steps.join(reached, "step", "left").select(
+    counts = spark.read.parquet(reached.root).groupBy((F.col("round") + 1).alias("step")).agg(F.count("*").alias("sessions"))
+    return all_steps.join(counts, "step", "left").select(
         F.col("step").cast("int"), "page_id", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions")
     )
 

@@ -638,54 +638,23 @@ FROM v GROUP BY 1 HAVING sum(n) >= 2
 """
 
 
-def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose user, city or clicked product has no dimension row, per reason (all three listed)."""
-    t = Tables(spark, data_dir)
-    a = t.user_visit_action.select("user_id", "city_id", "click_product_id")
-    users = t.user_info.select("user_id").distinct().withColumn("_u", F.lit(True))
-    cities = t.city_info.select("city_id").distinct().withColumn("_c", F.lit(True))
-    products = t.product_info.select(F.col("product_id").alias("click_product_id")).distinct().withColumn(
-        "_p", F.lit(True)
-    )
-    j = a.join(users, "user_id", "left").join(cities, "city_id", "left").join(products, "click_product_id", "left")
-    flags = j.select(
-        "user_id",
-        "city_id",
-        "click_product_id",
-        F.col("_u").isNull().alias("bad_user"),
-        F.col("_c").isNull().alias("bad_city"),
-        (F.col("click_product_id").isNotNull() & (F.col("click_product_id") > -1) & F.col("_p").isNull()).alias(
-            "bad_product"
-        ),
+def _unlisted_ids(actions: DataFrame, column: str, listed: DataFrame, reason: str) -> DataFrame:
+    """Rows and distinct ids of ``column`` that ``listed`` lacks; NULL counts as an id that is never listed."""
+    counted = actions.groupBy(column).agg(F.count("*").alias("n"))
+    return counted.join(listed, column, "left_anti").agg(
+        F.lit(reason).alias("reason"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("*").alias("ids")
     )
 
-    def ids(flag: str, col: str):
-        return F.count_distinct(F.when(F.col(flag), F.col(col))) + F.max(
-            F.when(F.col(flag) & F.col(col).isNull(), 1).otherwise(0)
-        )
 
-    agg = flags.agg(
-        F.count_if("bad_user").alias("u_rows"),
-        ids("bad_user", "user_id").alias("u_ids"),
-        F.count_if("bad_city").alias("c_rows"),
-        ids("bad_city", "city_id").alias("c_ids"),
-        F.count_if("bad_product").alias("p_rows"),
-        ids("bad_product", "click_product_id").alias("p_ids"),
-    )
-    return agg.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("unknown_user").alias("reason"), F.col("u_rows").alias("rows"), F.col("u_ids").alias("ids")),
-                F.struct(F.lit("unknown_city").alias("reason"), F.col("c_rows").alias("rows"), F.col("c_ids").alias("ids")),
-                F.struct(
-                    F.lit("unknown_product").alias("reason"), F.col("p_rows").alias("rows"), F.col("p_ids").alias("ids")
-                ),
-            )
-        ).alias("r")
-    ).select(
-        "r.reason",
-        F.coalesce(F.col("r.rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("r.ids"), F.lit(0)).cast("bigint").alias("ids"),
+def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose user, city or clicked product has no dimension row, per reason (all three listed)."""
+    t = Tables(spark, data_dir)
+    actions = t.user_visit_action
+    products = t.product_info.select(F.col("product_id").alias("click_product_id"))
+    return (
+        _unlisted_ids(actions, "user_id", t.user_info.select("user_id"), "unknown_user")
+        .unionByName(_unlisted_ids(actions, "city_id", t.city_info.select("city_id"), "unknown_city"))
+        .unionByName(_unlisted_ids(actions.where(F.col("click_product_id") > -1), "click_product_id", products, "unknown_product"))
     )
 
 

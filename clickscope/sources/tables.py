@@ -85,6 +85,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 ACTION_COLUMNS = [f.name for f in USER_VISIT_ACTION.fields]
 
+# What a data folder's name begins with when it names a database of the catalog instead.
+CATALOG = "catalog:"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder (one parquet per table)."""
@@ -92,7 +95,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` under its declared schema."""
+    """Read table ``name`` under its declared schema, from a data folder or, for ``catalog:<database>``, from a database."""
+    if data_dir.startswith(CATALOG):
+        return scan_catalog_table(spark, f"{data_dir.removeprefix(CATALOG)}.{name}", SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

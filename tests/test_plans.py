@@ -2,7 +2,9 @@
 
 import pytest
 
+from clickscope.operators.funnel import flow_steps, page_conversion
 from clickscope.plans import activity, ads, reports, requests, sketches
+from clickscope.sources.tables import scan_table
 
 JOBS = [
     reports.category_top10_report,
@@ -36,7 +38,7 @@ def test_no_python_and_no_cartesian(spark, sf0001, job):
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
-    plan = _plan(reports.area_product_top3_report(spark, sf0001))
+    plan = _plan(reports.area_product_counts_job(spark, sf0001))
     assert "ReadSchema: struct<click_product_id:bigint,city_id:bigint>" in plan
     assert "GreaterThan(click_product_id,-1)" in plan
 
@@ -45,3 +47,13 @@ def test_page_moves_shuffle_the_steps_once(spark, sf0001):
     plan = _plan(activity.page_transition_counts(spark, sf0001))
     steps_shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(session_id" in line and "action_time" in line]
     assert len(steps_shuffles) == 1, steps_shuffles
+
+
+def test_page_conversion_reads_the_log_for_its_steps_alone(spark, sf0001):
+    plan = _plan(page_conversion(scan_table(spark, sf0001, "user_visit_action"), flow_steps(spark)))
+    assert "flow-steps" in plan and "user_visit_action" not in plan
+
+
+def test_orphans_are_counted_per_id_before_the_join(spark, sf0001):
+    plan = _plan(activity.orphan_actions(spark, sf0001))
+    assert plan.count("LeftAnti") == 3 and "Expand" not in plan

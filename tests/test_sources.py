@@ -2,6 +2,7 @@ import tempfile
 
 import pytest
 
+from clickscope.plans.reports import area_product_counts_job
 from clickscope.sources.tables import ACTION_COLUMNS, scan_table, stream_path
 
 
@@ -23,3 +24,12 @@ def test_drifted_file_fails_loudly(spark):
 
 def test_stream_path_matches_file_or_folder():
     assert stream_path("/data/shop/", "ads_log") == "/data/shop/ads_log.parquet*"
+
+
+def test_jobs_read_a_database_like_a_folder(spark, odd):
+    location = tempfile.mkdtemp(prefix="run-shop-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS shop_copy LOCATION '{location}'")
+    for name in ("user_visit_action", "city_info", "product_info"):
+        scan_table(spark, odd, name).write.mode("overwrite").saveAsTable(f"shop_copy.{name}")
+    rows = [sorted(map(tuple, area_product_counts_job(spark, d).collect()), key=str) for d in (odd, "catalog:shop_copy")]
+    assert rows[0] and rows[0] == rows[1]

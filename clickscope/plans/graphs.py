@@ -11,16 +11,14 @@ s rounds) while the page count is small enough for an N x N matrix
 beyond it. Every round is saved as a table under the session's checkpoint
 folder, which cuts the plan's lineage and survives the loss of executors.
 
-Co-click links are the entries of S^T S for the session x product click
-matrix S. Ordinary sessions sum their pairs per block of sessions inside
-one task; sessions with many products go through a blocked dense matrix
-product, so a session that clicks thousands of products is split over
-many tasks. Only pre-summed counts cross the shuffle.
+Co-click links are counted per pair of products within a session, a
+bounded number of products at a time, so a session that clicks thousands
+of products is split over many tasks. Only pre-summed counts cross the
+shuffle.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +37,6 @@ MAX_POWER_STEPS = 10_000
 CHECK_EVERY = 10
 
 
-
-
 def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """Product of two sparse matrices given as (i, j, v) rows."""
     return (
@@ -180,122 +176,49 @@ def funnel_reach_probability(spark: SparkSession, data_dir: str, target: int = 7
 # ---------------------------------------------------------------- co-clicked products
 
 MIN_SHARED_SESSIONS = 5
-# Sessions with more distinct clicked products than this are heavy: their
-# pairs are computed by the product-blocked matrix product.
-HEAVY_SESSION_PRODUCTS = 64
-# Distinct (session, product) rows per block of ordinary sessions.
-LIGHT_BLOCK_ROWS = 200_000
-# Products per product block and heavy sessions per session block.
-PRODUCT_BLOCK = 1024
-SESSION_BLOCK = 64
+# Products of a session that are paired at a time.
+CHUNK_PRODUCTS = 32
+# Rows that one task pairs.
+BLOCK_ROWS = 200_000
 
 _PAIR_SCHEMA = "p long, q long, n long"
 
 
-def _empty_pairs() -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series([], dtype="int64") for c in ("p", "q", "n")})
-
-
-def _light_block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-click counts of a block of ordinary sessions, summed within the block.
-
-    Each session's distinct products (at most ``HEAVY_SESSION_PRODUCTS``)
-    give their pairs through one self-merge of the block on session, so a
-    block of n clicks yields at most n x ``HEAVY_SESSION_PRODUCTS`` rows;
-    equal pairs are summed before they leave the task.
-    """
-    if pdf.empty:
-        return _empty_pairs()
-    clicks = pdf[["session_id", "product_id"]]
-    pairs = clicks.merge(clicks, on="session_id", suffixes=("_p", "_q"))
-    pairs = pairs[pairs["product_id_p"] < pairs["product_id_q"]]
-    if pairs.empty:
-        return _empty_pairs()
+def _count_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sessions per product pair p < q, over the (session, low, high) cells of one block."""
+    cells = ["session_id", "low", "high"]
+    rows = rows[[*cells, "chunk", "product_id"]]
+    pairs = rows.merge(rows, on=cells, suffixes=("_p", "_q"))
+    across = (pairs["low"] == pairs["high"]) | (pairs["chunk_p"] != pairs["chunk_q"])
+    pairs = pairs[across & (pairs["product_id_p"] < pairs["product_id_q"])]
     counted = pairs.groupby(["product_id_p", "product_id_q"], sort=False).size().reset_index(name="n")
-    return counted.rename(columns={"product_id_p": "p", "product_id_q": "q"}).astype("int64")
-
-
-def _heavy_cell_pairs(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-click counts of one (heavy-session block, product block I, product block J) cell.
-
-    A dense product of the cell's click matrices; pairs come out as
-    (smaller id, larger id), and a diagonal cell (I = J), which sees every
-    pair twice, keeps one.
-    """
-    diagonal = key[1] == key[2]
-    left = pdf[pdf["side"] == 0]
-    right = pdf[pdf["side"] == 1]
-    if left.empty or right.empty:
-        return _empty_pairs()
-    sessions, s_idx = np.unique(pdf["session_id"].to_numpy(), return_inverse=True)
-    lp, l_idx = np.unique(left["product_id"].to_numpy(), return_inverse=True)
-    rp, r_idx = np.unique(right["product_id"].to_numpy(), return_inverse=True)
-    is_left = (pdf["side"] == 0).to_numpy()
-    a = np.zeros((len(sessions), len(lp)), dtype=np.float32)
-    b = np.zeros((len(sessions), len(rp)), dtype=np.float32)
-    a[s_idx[is_left], l_idx] = 1.0
-    b[s_idx[~is_left], r_idx] = 1.0
-    c = a.T @ b
-    i, j = np.nonzero(c)
-    p, q = lp[i], rp[j]
-    keep = p < q if diagonal else p != q
-    lo, hi = np.minimum(p, q)[keep], np.maximum(p, q)[keep]
-    return pd.DataFrame({"p": lo.astype("int64"), "q": hi.astype("int64"), "n": c[i[keep], j[keep]].astype("int64")})
-
-
-def _heavy_pairs(heavy: DataFrame) -> DataFrame:
-    """Pairs of heavy sessions as a product of the session x product matrix, in blocks.
-
-    The matrix is cut into blocks of ``SESSION_BLOCK`` sessions and
-    ``PRODUCT_BLOCK`` products; cell (b, I, J) with I <= J receives block
-    b's clicks on I (left) and on J (right). A session clicking thousands
-    of products is thereby split over many tasks; only heavy sessions'
-    rows are replicated, once per product block.
-    """
-    products = heavy.select("product_id").distinct().count()
-    sessions = heavy.select("session_id").distinct().count()
-    nb = max(1, -(-products // PRODUCT_BLOCK))
-    ns = max(1, -(-sessions // SESSION_BLOCK))
-    blocked = heavy.select(
-        "session_id",
-        "product_id",
-        F.pmod(F.xxhash64("session_id"), F.lit(ns)).alias("sb"),
-        F.pmod(F.xxhash64("product_id"), F.lit(nb)).alias("pb"),
-    )
-    others = F.sequence(F.lit(0), F.lit(nb - 1))
-    as_left = blocked.select(
-        "sb", F.col("pb").alias("bi"), F.explode(F.filter(others, lambda j: j >= F.col("pb"))).alias("bj"),
-        "session_id", "product_id", F.lit(0).alias("side"),
-    )
-    as_right = blocked.select(
-        "sb", F.explode(F.filter(others, lambda i: i <= F.col("pb"))).alias("bi"), F.col("pb").alias("bj"),
-        "session_id", "product_id", F.lit(1).alias("side"),
-    )
-    cells = as_left.unionByName(as_right)
-    return cells.groupBy("sb", "bi", "bj").applyInPandas(_heavy_cell_pairs, _PAIR_SCHEMA)
+    return counted.set_axis(["p", "q", "n"], axis=1).astype("int64")
 
 
 def co_click_counts(clicks: DataFrame) -> DataFrame:
     """Sessions clicking both products, per product pair p < q: p, q, n.
 
-    ``clicks`` holds (session_id, product_id). Ordinary sessions are
-    grouped into blocks of about ``LIGHT_BLOCK_ROWS`` clicks; each block
-    sums its sessions' pairs in one task, so what is shuffled is bounded
-    by the distinct pairs per block. Sessions with more than
-    ``HEAVY_SESSION_PRODUCTS`` products go through the blocked matrix
-    product of :func:`_heavy_pairs`, which spreads each of them over many
-    tasks. Both partial counts are summed per pair at the end.
+    ``clicks`` holds (session_id, product_id). The products of a session
+    are dealt into chunks of about ``CHUNK_PRODUCTS``, and every two chunks
+    (and each chunk by itself) are a cell whose pairs are counted together.
+    A short session is one cell; one that clicks thousands of products is
+    many, spread over many tasks. Cells are dealt into blocks of about
+    ``BLOCK_ROWS`` rows that sum equal pairs before anything is shuffled.
     """
     distinct = clicks.select("session_id", "product_id").distinct()
-    sizes = distinct.groupBy("session_id").agg(F.count("*").alias("k"))
-    # Saved once: both paths and their block counts read it.
-    sized = work.Rounds(clicks.sparkSession, "co-clicks").save(distinct.join(sizes, "session_id"))
-    light = sized.where(F.col("k") <= HEAVY_SESSION_PRODUCTS).select("session_id", "product_id")
-    heavy = sized.where(F.col("k") > HEAVY_SESSION_PRODUCTS).select("session_id", "product_id")
-    blocks = max(1, -(-light.count() // LIGHT_BLOCK_ROWS))
-    light_blocks = light.withColumn("sb", F.pmod(F.xxhash64("session_id"), F.lit(blocks)))
-    light_pairs = light_blocks.groupBy("sb").applyInPandas(_light_block_pairs, _PAIR_SCHEMA)
-    return light_pairs.unionByName(_heavy_pairs(heavy)).groupBy("p", "q").agg(F.sum("n").alias("n"))
+    sizes = distinct.groupBy("session_id").agg(F.ceil(F.count("*") / CHUNK_PRODUCTS).alias("chunks"))
+    chunk = F.pmod(F.xxhash64("product_id"), F.col("chunks"))
+    dealt = distinct.join(sizes, "session_id").withColumn("chunk", chunk)
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)))
+    cells = work.Rounds(clicks.sparkSession, "co-clicks").save(
+        paired.select(
+            "session_id", "product_id", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
+        )
+    )
+    blocks = max(1, -(-cells.count() // BLOCK_ROWS))
+    block = F.pmod(F.xxhash64("session_id", "low", "high"), F.lit(blocks)).alias("block")
+    counted = cells.select("*", block).groupBy("block").applyInPandas(_count_pairs, _PAIR_SCHEMA)
+    return counted.groupBy("p", "q").agg(F.sum("n").alias("n"))
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:

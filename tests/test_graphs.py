@@ -94,17 +94,14 @@ def test_co_click_components_match_brute_force(spark, folder):
     assert got == want
 
 
-def test_block_products_match_pair_counts(spark):
+def test_sessions_of_any_length_give_all_their_pairs(spark, monkeypatch):
     # Made-up clicks: one heavy session and a few light ones.
     rows = [("heavy", p) for p in range(1, 40)] + [("heavy2", p) for p in range(30, 45)]
     rows += [("s1", 1), ("s1", 2), ("s2", 1), ("s2", 2), ("s2", 3), ("s3", 5), ("s4", 2), ("s4", 3), ("s4", 3)]
     clicks = spark.createDataFrame(rows, "session_id string, product_id long")
-    old = graphs.PRODUCT_BLOCK, graphs.SESSION_BLOCK, graphs.HEAVY_SESSION_PRODUCTS, graphs.LIGHT_BLOCK_ROWS
-    graphs.PRODUCT_BLOCK, graphs.SESSION_BLOCK, graphs.HEAVY_SESSION_PRODUCTS, graphs.LIGHT_BLOCK_ROWS = 7, 2, 2, 3
-    try:
-        got = {(r.p, r.q): r.n for r in graphs.co_click_counts(clicks).collect()}
-    finally:
-        graphs.PRODUCT_BLOCK, graphs.SESSION_BLOCK, graphs.HEAVY_SESSION_PRODUCTS, graphs.LIGHT_BLOCK_ROWS = old
+    monkeypatch.setattr(graphs, "CHUNK_PRODUCTS", 7)
+    monkeypatch.setattr(graphs, "BLOCK_ROWS", 20)
+    got = {(r.p, r.q): r.n for r in graphs.co_click_counts(clicks).collect()}
     sessions = {}
     for s, p in rows:
         sessions.setdefault(s, set()).add(p)

@@ -34,9 +34,9 @@ def action_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return stream_table(spark, data_dir, "user_visit_action", max_files_per_trigger)
 
 
-def _write_changes(out_dir: str):
+def _write_changes(out_dir: str, keys: list[str], schema: T.StructType):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, f"{out_dir}/table", batch_id)
+        keyed.update_table(batch, f"{out_dir}/table", batch_id, keys, schema)
 
     return handle
 
@@ -64,7 +64,7 @@ def start_category_counts(
     return start_foreach_batch(
         counts,
         f"{out_dir}/checkpoint",
-        _write_changes(out_dir),
+        _write_changes(out_dir, ["category_id"], CATEGORY_SCHEMA),
         trigger,
         output_mode="update",
         state_partitions=state_partitions,
@@ -115,7 +115,7 @@ def start_session_activity(
     return start_foreach_batch(
         summary,
         f"{out_dir}/checkpoint",
-        _write_changes(out_dir),
+        _write_changes(out_dir, ["session_id"], SESSION_SCHEMA),
         trigger,
         output_mode="update",
         state_partitions=state_partitions,
@@ -177,7 +177,7 @@ def start_area_top3(
     per_city = enrich_clicks(actions, cities, products).groupBy(*CITY_KEYS).agg(F.count("*").alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, f"{out_dir}/cities", batch_id)
+        keyed.update_table(batch, f"{out_dir}/cities", batch_id, CITY_KEYS, CITY_SCHEMA)
         table = keyed.read_latest(spark, f"{out_dir}/cities", CITY_KEYS, CITY_SCHEMA, before=batch_id + 1)
         top = area_top_products(products_from_city_counts(table), n).select(*AREA_TOP_SCHEMA.fieldNames())
         keyed.write_batch(top, f"{out_dir}/published", batch_id)
@@ -279,27 +279,31 @@ def start_page_conversion(
                 touched, "session_id", "left_semi"
             )
             changed_steps = _add(add, old_steps, STEP_KEYS, "copies")
-            keyed.write_batch(changed_steps, f"{out_dir}/steps", batch_id)
+            keyed.update_table(changed_steps, f"{out_dir}/steps", batch_id, STEP_KEYS, STEP_SCHEMA)
             steps_now = old_steps.join(add.select(*STEP_KEYS), STEP_KEYS, "left_anti").unionByName(changed_steps)
             new_moves = pairs_from_steps(steps_now, ["session_id"]).groupBy(*MOVE_KEYS).agg(F.sum("moves").alias("new"))
             old_moves = keyed.read_latest(spark, f"{out_dir}/moves", MOVE_KEYS, MOVE_SCHEMA, before=batch_id).join(
                 touched, "session_id", "left_semi"
             )
             both = new_moves.join(old_moves.withColumnRenamed("moves", "old"), MOVE_KEYS, "full")
-            keyed.write_batch(
+            keyed.update_table(
                 both.select(*MOVE_KEYS, F.coalesce("new", F.lit(0)).cast("bigint").alias("moves")),
                 f"{out_dir}/moves",
                 batch_id,
+                MOVE_KEYS,
+                MOVE_SCHEMA,
             )
             delta = both.groupBy("from_page", "to_page").agg(
                 (F.sum(F.coalesce("new", F.lit(0))) - F.sum(F.coalesce("old", F.lit(0)))).alias("_d")
             )
             step_keys = ["from_page", "to_page"]
             totals_old = keyed.read_latest(spark, f"{out_dir}/totals", step_keys, TOTAL_SCHEMA, before=batch_id)
-            keyed.write_batch(_add(delta, totals_old, step_keys, "transitions"), f"{out_dir}/totals", batch_id)
+            changed_totals = _add(delta, totals_old, step_keys, "transitions")
+            keyed.update_table(changed_totals, f"{out_dir}/totals", batch_id, step_keys, TOTAL_SCHEMA)
             view_delta = add.groupBy("page_id").agg(F.sum("_d").alias("_d"))
             views_old = keyed.read_latest(spark, f"{out_dir}/views", ["page_id"], VIEW_SCHEMA, before=batch_id)
-            keyed.write_batch(_add(view_delta, views_old, ["page_id"], "views"), f"{out_dir}/views", batch_id)
+            changed_views = _add(view_delta, views_old, ["page_id"], "views")
+            keyed.update_table(changed_views, f"{out_dir}/views", batch_id, ["page_id"], VIEW_SCHEMA)
 
             totals = keyed.read_latest(spark, f"{out_dir}/totals", step_keys, TOTAL_SCHEMA, before=batch_id + 1)
             views = keyed.read_latest(spark, f"{out_dir}/views", ["page_id"], VIEW_SCHEMA, before=batch_id + 1)

@@ -30,6 +30,8 @@ from clickscope.sources.work import new_work_dir, work_root  # re-exported for c
 BATCH_COL = "batch_id"
 # Batch folders per bucket folder.
 BATCHES_PER_BUCKET = 1000
+# Micro-batches between two compactions of a table.
+COMPACT_EVERY = 500
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,6 +69,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(path, batch_id))
 
 
+def update_table(
+    df: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: T.StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Write a micro-batch's changes; every ``COMPACT_EVERY`` batches the table is compacted too.
+
+    A reader thus never opens more than that many batches besides the
+    table itself, however long the stream has run.
+    """
+    write_batch(df, path, batch_id, partition_by)
+    if compaction_due(batch_id):
+        compact(df.sparkSession, path, keys, schema, batch_id, partition_by)
+
+
+def compaction_due(batch_id: int) -> bool:
+    """Whether tables are compacted after this micro-batch."""
+    return (batch_id + 1) % COMPACT_EVERY == 0
+
+
 def read_changes(
     spark: SparkSession,
     path: str,
@@ -144,14 +164,17 @@ def compact(
     schema: T.StructType,
     upto: int,
     partition_by: Sequence[str] = (),
+    where: Column | None = None,
 ) -> str:
     """Fold every change up to batch ``upto`` into ``snapshot=<upto>``.
 
     Batches after ``upto`` stay as they are; readers then start from the
     snapshot. The batch folders it folded are left for the caller's
-    retention policy; readers no longer open them.
+    retention policy; readers no longer open them. Rows that fail ``where``
+    leave the table.
     """
     table = read_latest(spark, path, keys, schema, before=upto + 1)
+    table = table if where is None else table.where(where)
     target = f"{path}/snapshot={upto}"
     table.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
     return target

@@ -58,3 +58,15 @@ def test_newest_batch_skips_an_interrupted_write(spark, monkeypatch):
     # As if the write of batch 2 had stopped before finishing.
     os.remove(os.path.join(keyed.batch_folder(path, 2).removeprefix("file:"), "_SUCCESS"))
     assert _rows(keyed.read_newest_batch(spark, path, SCHEMA).select("day", "k", "v")) == [("d", "a", 1)]
+
+
+def test_late_batches_open_no_more_files_than_early_ones(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
+    path = keyed.new_work_dir(spark, "keyed-files")
+    opened = []
+    # Made-up changes of one key.
+    for n in range(9):
+        keyed.update_table(spark.createDataFrame([("d", "a", n)], SCHEMA).coalesce(1), path, n, ["day", "k"], SCHEMA)
+        opened.append(keyed.read_changes(spark, path, SCHEMA).select(F.input_file_name()).distinct().count())
+    assert max(opened[3:]) <= 3
+    assert _rows(keyed.read_latest(spark, path, ["day", "k"], SCHEMA).select("day", "k", "v")) == [("d", "a", 8)]

@@ -52,7 +52,8 @@ def _shuffled_files(spark, src, parts):
     return flat
 
 
-def test_page_conversion_stream_in_many_batches(spark, odd):
+def test_page_conversion_stream_in_many_batches(spark, odd, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
     src = _shuffled_files(spark, odd, 4)
     out = keyed.new_work_dir(spark, "conversion-test")
     stream = spark.readStream.schema(SCHEMAS["user_visit_action"]).option("maxFilesPerTrigger", 1).parquet(src)
@@ -60,7 +61,8 @@ def test_page_conversion_stream_in_many_batches(spark, odd):
     assert_same(S.read_published(spark, f"{out}/published", S.RATE_SCHEMA), odd, reports.PAGE_CONVERSION_SQL)
 
 
-def test_area_top3_stream_in_many_batches(spark, odd):
+def test_area_top3_stream_in_many_batches(spark, odd, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
     src = _shuffled_files(spark, odd, 3)
     out = keyed.new_work_dir(spark, "area-test")
     t = Tables(spark, odd)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+import shutil
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import IO
 
+import numpy as np
 from pyarrow import NativeFile, fs
 
 
@@ -37,3 +41,27 @@ def read_file(folder: str, name: str) -> NativeFile:
     """Open ``folder/name`` for reading at any position."""
     system, path = open_folder(folder)
     return system.open_input_file(f"{path}/{name}")
+
+
+def join_files(folder: str, names: list[str], joined: str) -> None:
+    """Write the contents of the files ``names``, one after the other, to ``folder/joined``."""
+    with whole_file(folder, joined) as out:
+        for name in names:
+            with read_file(folder, name) as file:
+                shutil.copyfileobj(file, out)
+
+
+@lru_cache(maxsize=32)
+def map_array(folder: str, name: str, kind: str) -> np.ndarray:
+    """The numbers of ``folder/name``, read from disk as they are used.
+
+    A file in a remote store is first copied to a nameless local one, which
+    goes with the process.
+    """
+    system, path = open_folder(folder)
+    if isinstance(system, fs.LocalFileSystem):
+        return np.asarray(np.memmap(f"{path}/{name}", kind, "r"))
+    with read_file(folder, name) as file, tempfile.TemporaryFile() as copy:
+        shutil.copyfileobj(file, copy)
+        copy.flush()
+        return np.asarray(np.memmap(copy, kind, "r"))

@@ -15,6 +15,8 @@ from functools import cache
 import numpy as np
 import pandas as pd
 
+from clickscope.llm.files import map_array
+
 ORDER = 4
 AT_ONCE = 1_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -83,7 +85,7 @@ def _context_hash(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class _Level:
+class Level:
     """One order: sorted n-gram hashes with a probability per language, sorted contexts with a share left for lower orders."""
 
     keys: np.ndarray
@@ -97,47 +99,55 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return places, keys[places] == wanted
 
 
+@dataclass
 class LanguageModels:
-    """Smoothed models of every language in ``counts`` (lang, gram, n)."""
+    """Smoothed models of ``languages``, whose levels are files of ``folder`` that every process maps into memory.
+
+    ``alphabet`` is the number of different characters, one more for all unseen ones.
+    """
 
-    def __init__(self, counts: pd.DataFrame, order: int = ORDER):
-        self.order = order
-        self.languages = sorted(counts["lang"].unique())
+    folder: str
+    languages: list[str]
+    alphabet: int
+    order: int = ORDER
+
+    def _level(self, order: int) -> Level:
+        width = len(self.languages)
+        return Level(
+            map_array(self.folder, f"{order}.grams.keys", "u8"),
+            map_array(self.folder, f"{order}.grams.shares", "f4").reshape(-1, width),
+            map_array(self.folder, f"{order}.contexts.keys", "u8"),
+            map_array(self.folder, f"{order}.contexts.shares", "f4").reshape(-1, width),
+        )
+
+    def smooth(self, counts: pd.DataFrame, discount: np.ndarray) -> Level:
+        """The part of a level that all n-grams of some contexts make up; lower levels must have been written.
+
+        ``counts`` has lang, gram and n, and ``discount`` what is taken off every count of each language.
+        """
+        order = len(counts["gram"].iloc[0])
         grams = np.frombuffer("".join(counts["gram"]).encode("utf-32-le"), np.uint32).reshape(-1, order).copy()
         grams[grams == ord(" ")] = 0
-        language = np.searchsorted(self.languages, counts["lang"])
-        self.alphabet = len(np.unique(grams[:, -1])) + 1
-        self.levels: list[_Level] = []
-        tables = [(grams, language, counts["n"].to_numpy(np.float64))]
-        for _ in range(order - 1):  # a shorter n-gram counts the different characters seen before it
-            longer, of, _ = tables[-1]
-            _, first, seen = np.unique(_hash_grams(longer[:, 1:]) + of.astype(np.uint64), return_index=True, return_counts=True)
-            tables.append((longer[first, 1:], of[first], seen.astype(np.float64)))
-        for table in reversed(tables):
-            self.levels.append(self._smooth(*table))
-
-    def _smooth(self, grams: np.ndarray, language: np.ndarray, n: np.ndarray) -> _Level:
+        language, n = np.searchsorted(self.languages, counts["lang"]), counts["n"].to_numpy(np.float64)
         hashes = _hash_grams(grams)
         keys, first, row = np.unique(hashes, return_index=True, return_inverse=True)
         contexts, context = np.unique(_context_hash(hashes, grams[:, -1]), return_inverse=True)
         width = len(self.languages)
-        once, twice = (np.bincount(language[n == k], minlength=width) for k in (1, 2))
-        discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
         total, kinds = np.zeros((len(contexts), width)), np.zeros((len(contexts), width))
         np.add.at(total, (context, language), n)
         np.add.at(kinds, (context, language), 1)
         left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
         chances = np.zeros((len(keys), width))
         chances[row, language] = (n - discount[language]) / total[context, language]
-        lower = self._chances(len(self.levels), [_hash_grams(grams[first, i:]) for i in reversed(range(1, grams.shape[1]))], grams[first, -1])
+        lower = self._chances(order - 1, [_hash_grams(grams[first, i:]) for i in reversed(range(1, order))], grams[first, -1])
         chances += left[context[first]] * lower
-        return _Level(keys, chances, contexts, left)
+        return Level(keys, chances, contexts, left)
 
     def _chances(self, order: int, hashes: list[np.ndarray], last: np.ndarray) -> np.ndarray:
         """Probability per language of each position's character after the ``order`` - 1 before it."""
         if order == 0:
             return np.full((len(last), len(self.languages)), 1 / self.alphabet)
-        level, wanted = self.levels[order - 1], hashes[order - 1]
+        level, wanted = self._level(order), hashes[order - 1]
         places, known = _find(level.keys, wanted)
         found = level.chances[places]
         if not known.all():

@@ -9,22 +9,63 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.language_model import LanguageModels, count_grams
+from clickscope.llm.files import join_files, whole_file
+from clickscope.llm.language_model import ORDER, LanguageModels, count_grams
 from clickscope.llm.tables import read_table, saved
 from clickscope.llm.words import portions
 
 UNKNOWN = "und"
-MOST_GRAMS = 1_000_000
+#: Probabilities, of all languages together, that a task smooths at a time.
+CELLS_AT_ONCE = 500_000
 SHARPNESS = 10.0
 ACCEPTED_SHARE = 0.999
 
 
-def learn_languages(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> LanguageModels | None:
+def write_level(models: LanguageModels, order: int, counts: DataFrame) -> None:
+    """Write the level of ``models`` for n-grams of length ``order`` from all their ``counts`` (lang, gram, n).
+
+    Tasks smooth all n-grams of some contexts at a time, then sort them by
+    ranges of their hashes; the driver only joins the ranges' files.
+    """
+    seen = counts.groupBy("lang").agg(
+        F.count("*").alias("grams"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
+    )
+    seen = seen.toPandas().set_index("lang").loc[models.languages]
+    discount = np.clip(seen["once"] / np.maximum(seen["once"] + 2 * seen["twice"], 1), 0.1, 0.9).to_numpy()
+    groups = 1 + int(seen["grams"].sum()) * len(seen) // CELLS_AT_ONCE
+    shift = np.uint64(64 - groups.bit_length())
+
+    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
+        level, pieces = models.smooth(rows, discount), []
+        for kind, keys, shares in (("grams", level.keys, level.chances), ("contexts", level.contexts, level.left)):
+            ranges, begins = np.unique(keys >> shift, return_index=True)
+            for number, begin, end in zip(ranges.tolist(), begins, [*begins[1:], len(keys)], strict=True):
+                pieces.append((kind, number, keys[begin:end].tobytes(), shares[begin:end].astype("f4").tobytes()))
+        return pd.DataFrame(pieces, columns=["kind", "range", "keys", "shares"])
+
+    def write(pieces: pd.DataFrame) -> pd.DataFrame:
+        keys = np.frombuffer(b"".join(pieces["keys"]), "u8")
+        shares = np.frombuffer(b"".join(pieces["shares"]), "f4").reshape(len(keys), -1)
+        places = np.argsort(keys)
+        name = f"{order}.{pieces['kind'].iloc[0]}.{pieces['range'].iloc[0]}"
+        for part, values in (("keys", keys), ("shares", shares)):
+            with whole_file(models.folder, f"{name}.{part}") as out:
+                out.write(values[places].tobytes())
+        return pieces[["kind", "range"]].iloc[:1]
+
+    context = F.substring("gram", 1, order - 1)
+    smoothed = counts.groupBy(F.pmod(F.xxhash64(context), F.lit(groups))).applyInPandas(smooth, "kind string, range long, keys binary, shares binary")
+    written = smoothed.groupBy("kind", "range").applyInPandas(write, "kind string, range long").toPandas().sort_values("range")
+    for kind, rows in written.groupby("kind"):
+        for part in ("keys", "shares"):
+            join_files(models.folder, [f"{order}.{kind}.{number}.{part}" for number in rows["range"]], f"{order}.{kind}.{part}")
+
+
+def learn_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models of every ``lang`` in ``labelled`` (lang, text), or None without any text.
 
-    N-grams of all rows are counted where the rows are and summed by
-    Spark. The models hold the ``most_grams`` most frequent ones, which
-    bounds what the driver and every task keep in memory.
+    The models hold every n-gram of every row. They are files in the shared
+    folder, so neither the driver nor a task keeps them in its own memory.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,10 +74,20 @@ def learn_languages(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> Langua
                 for run in portions(rows["text"]):
                     yield count_grams(rows["text"].iloc[run].tolist()).assign(lang=lang)
 
+    rounds = saved(labelled.sparkSession, "language_models")
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = texts.mapInPandas(count, "gram string, n long, lang string").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = counted.orderBy(F.desc("n"), "lang", "gram").limit(most_grams).toPandas()
-    return LanguageModels(counts) if len(counts) else None
+    tables = {ORDER: rounds.save(counted)}
+    for order in reversed(range(1, ORDER)):  # a shorter n-gram counts the different characters seen before it
+        shorter = F.substring("gram", 2, order).alias("gram")
+        tables[order] = rounds.save(tables[order + 1].groupBy("lang", shorter).agg(F.count("*").alias("n")))
+    languages = sorted(r.lang for r in tables[1].select("lang").distinct().collect())
+    if not languages:
+        return None
+    models = LanguageModels(f"{rounds.root}/levels", languages, tables[1].select("gram").distinct().count() + 1)
+    for order in range(1, ORDER + 1):
+        write_level(models, order, tables[order])
+    return models
 
 
 def score_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +158,12 @@ def test_languages_and_toxicity_learn_from_labels(spark, none):
     asked = [(1, "what a GR0NK you are"), (2, "what a friend"), (3, None), (4, "")]
     scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert scores[1] > 0.5 > 0.3 > max(scores[2], scores[3], scores[4])
+
+
+def test_a_small_language_stays_beside_a_large_one(spark):
+    # Made-up texts: a language of over a million different n-grams, and one of a single short text.
+    letters = np.random.default_rng(5).integers(0x4E00, 0x9FA5, (12, 100_000)).astype("<u4")
+    rows = [(i, line.tobytes().decode("utf-32-le"), "aa", None, None) for i, line in enumerate(letters)]
+    rows += [(20, "zirul muzil luzir", "zu", None, None), (21, "luzir zirul", None, None, None)]
+    found = identify_languages(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {**dict.fromkeys(range(12), "aa"), 20: "zu", 21: "zu"}

@@ -56,7 +56,7 @@ def shingle_sets(texts: list[str], length: int) -> list[np.ndarray]:
     words, counts = word_hashes(texts)
     hashes = np.zeros(len(words), np.uint64)
     for i in range(length):
-        hashes[: len(words) - i] += mixed(words[i:] + np.uint64(i + 1))
+        hashes[: max(0, len(words) - i)] += mixed(words[i:] + np.uint64(i + 1))
     hashes = mixed(hashes)
     sets = []
     for end, n in zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True):

@@ -19,6 +19,7 @@ from clickscope.llm.similar_documents import similar_documents
 from clickscope.llm.tables import saved
 from clickscope.llm.token_files import read_token_files, write_token_files
 from clickscope.llm.toxicity import learn_toxicity, score_toxicity
+from clickscope.llm.words import shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
 WORDS = [f"w{i * i % 9973}x{i % 7}" for i in range(4000)]
@@ -144,6 +145,13 @@ def test_passages_are_found_with_changed_words(spark, none):
     assert find_passages(none, benchmark).count() == 0
 
 
+def test_similar_documents_of_few_words_alone_in_their_partition(spark):
+    texts = ["one two", "one two three", "one two", "one two three"]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 4), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 1}
+    assert [len(shingle_sets([text], 5)[0]) for text in texts] == [1] * 4
+
+
 def test_languages_and_toxicity_learn_from_labels(spark, none):
     # Made-up languages and a made-up insult.
     texts = [("ba", "bado kibo dabo " * 9), ("zu", "zirul muzil luzir " * 9)] * 30

@@ -20,9 +20,11 @@ from clickscope.llm.tables import read_table, saved
 from clickscope.llm.words import mixed, portions, word_hashes
 
 #: Places of a window that a seed reads (1) and ignores (0).
-MASKS = ("111010010111", "110110011011", "101101101101", "111111110000")
+MASKS = ("111010010111", "110110011011", "101101101101", "11111111")
 SIMILARITY = 0.8
 LEAST_WORDS = 12
+#: Words that a seed reads: fewer in common at one offset may be chance.
+SEED_WORDS = 8
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -59,25 +61,42 @@ def find_seeds(texts: DataFrame, name: str, wanted: np.ndarray | None = None) ->
     return texts.select(name, F.col("text")).where("text IS NOT NULL").mapInPandas(find, f"{name} long, seed long, place long")
 
 
-def compare_passage(document: np.ndarray, item: np.ndarray, start: int) -> int:
-    """How many words a stretch of ``item``, laid over ``document`` at ``start``, has in common with it.
+def agreeing_stretches(same: np.ndarray) -> Iterator[slice]:
+    """The stretches of ``same``, flags by word, that agree in at least SIMILARITY of their words from any end inwards.
 
-    The stretch is the one with most words in common among those that agree
-    in at least SIMILARITY of their words from any of its ends inwards.
+    The one with most in common comes first, then those beside it; none has
+    fewer than SEED_WORDS words in common.
     """
-    first, last = max(0, -start), min(len(item), len(document) - start)
-    same = item[first:last] == document[start + first : start + last]
-    worth = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - SIMILARITY, -SIMILARITY))])
-    end = int(np.argmax(worth - np.minimum.accumulate(worth)))
-    begin = int(np.argmin(worth[: end + 1]))
-    return int(same[begin:end].sum())
+    open_parts = [(0, len(same))]
+    while open_parts:
+        first, last = open_parts.pop()
+        worth = np.concatenate([[0.0], np.cumsum(np.where(same[first:last], 1 - SIMILARITY, -SIMILARITY))])
+        end = int(np.argmax(worth - np.minimum.accumulate(worth)))
+        begin = int(np.argmin(worth[: end + 1]))
+        if same[first + begin : first + end].sum() >= SEED_WORDS:
+            yield slice(first + begin, first + end)
+            open_parts += [(first, first + begin), (first + end, last)]
+
+
+def compare_passage(document: np.ndarray, item: np.ndarray, starts: list[int]) -> tuple[int, int]:
+    """How many words of ``item`` agree with ``document`` when laid over it at all of ``starts``, and in one stretch at most."""
+    agreeing, longest = np.zeros(len(item), bool), 0
+    for start in starts:
+        first, last = max(0, -start), min(len(item), len(document) - start)
+        same = item[first:last] == document[start + first : start + last]
+        for stretch in agreeing_stretches(same):
+            agreeing[first:last][stretch] |= same[stretch]
+            longest = max(longest, int(same[stretch].sum()))
+    return int(agreeing.sum()), longest
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Benchmark passages inside documents: doc_id, item_id, matched_words, item_words.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A passage
-    counts when at least ``least_words`` words and half of the item agree.
+    counts when a stretch of it agrees in at least ``least_words`` words,
+    however long the item is. Shorter stretches, as words put in or left out
+    make them, count when they add up to as many words and half of the item.
     Items of fewer words than a mask is long can't be told from common
     phrases and are never found. Null texts hold nothing.
     """
@@ -89,11 +108,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
     hits = find_seeds(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", wanted)
     aligned = rounds.save(
         hits.join(seeds.withColumnRenamed("place", "offset"), "seed")
-        .select("doc_id", "item_id", (F.col("place") - F.col("offset")).alias("start"))
-        .distinct()
+        .groupBy("doc_id", "item_id")
+        .agg(F.collect_set(F.col("place") - F.col("offset")).alias("starts"))
     )
     laid = aligned.join(items.select("item_id", F.col("text").alias("item")), "item_id").groupBy("doc_id").agg(
-        F.collect_list(F.struct("item_id", "start", "item")).alias("places")
+        F.collect_list(F.struct("item_id", "starts", "item")).alias("places")
     )
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,10 +122,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
                 document, _ = word_hashes([text], alphanumeric=True)
                 for place in places:
                     item, _ = word_hashes([place["item"]], alphanumeric=True)
-                    rows.append((doc_id, place["item_id"], compare_passage(document, item, place["start"]), len(item)))
-            found = pd.DataFrame(rows, columns=["doc_id", "item_id", "matched_words", "item_words"])
-            enough = (found["matched_words"] >= least_words) & (2 * found["matched_words"] >= found["item_words"])
-            yield found[enough]
+                    matched, longest = compare_passage(document, item, place["starts"])
+                    if longest >= least_words or matched >= max(least_words, len(item) / 2):
+                        rows.append((doc_id, place["item_id"], matched, len(item)))
+            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "matched_words", "item_words"])
 
     compared = docs.select("doc_id", "text").join(laid, "doc_id").mapInPandas(
         compare, "doc_id long, item_id long, matched_words long, item_words long"

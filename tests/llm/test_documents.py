@@ -145,6 +145,16 @@ def test_passages_are_found_with_changed_words(spark, none):
     assert find_passages(none, benchmark).count() == 0
 
 
+def test_excerpts_and_passages_with_added_words_are_found(spark):
+    item, long_item = _prose(70, 36).split(), _prose(80, 300)
+    added = " ".join([*item[:12], "other", *item[12:24], "other", *item[24:]])
+    pieces = " ".join([*item[:9], "other", *item[9:18], "other", *item[18:27], "other", *item[27:]])
+    texts = [f"{_prose(71)} {added} {_prose(72)}", pieces, f"{_prose(73)} {' '.join(long_item.split()[100:240])}", " ".join(item[:11])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item)), (6, long_item)], "item_id long, text string")
+    assert {tuple(r) for r in find_passages(docs, benchmark).collect()} == {(0, 5, 36, 36), (1, 5, 36, 36), (2, 6, 140, 300)}
+
+
 def test_similar_documents_of_few_words_alone_in_their_partition(spark):
     texts = ["one two", "one two three", "one two", "one two three"]
     docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 4), "doc_id long, text string")

@@ -36,7 +36,7 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed(found + np.uint64(int(mask, 2)))
 
 
-def find_seeds(texts: DataFrame, name: str, wanted: np.ndarray | None = None) -> DataFrame:
+def find_seeds(texts: DataFrame, name: str, wanted: np.ndarray | None = None, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """Seeds of every text: ``name``, seed, place (of the window's first word).
 
     With ``wanted``, flags by slot, only seeds whose slot is set.
@@ -49,7 +49,7 @@ def find_seeds(texts: DataFrame, name: str, wanted: np.ndarray | None = None) ->
                 ends = np.cumsum(counts)
                 text = np.repeat(np.arange(len(counts)), counts)
                 ids = frame[name].iloc[rows].to_numpy()
-                for mask in MASKS:
+                for mask in masks:
                     seeds = seed_hashes(words, mask)
                     inside = ends[text[: len(seeds)]] - np.arange(len(seeds)) >= len(mask)
                     if wanted is not None:
@@ -61,6 +61,31 @@ def find_seeds(texts: DataFrame, name: str, wanted: np.ndarray | None = None) ->
     return texts.select(name, F.col("text")).where("text IS NOT NULL").mapInPandas(find, f"{name} long, seed long, place long")
 
 
+def find_short_items(docs: DataFrame, items: DataFrame, least_words: int) -> DataFrame | None:
+    """Items of fewer than ``least_words`` words that a document holds word for word, or None without such items.
+
+    A seed that reads all words of an item stands for the whole item.
+    """
+
+    def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for item_id, text in zip(frame["item_id"], frame["text"], strict=True):
+                words, _ = word_hashes([text], alphanumeric=True)
+                if 0 < len(words) < least_words:
+                    rows.append((item_id, seed_hashes(words, "1" * len(words)).view(np.int64)[0], len(words)))
+            yield pd.DataFrame(rows, columns=["item_id", "seed", "item_words"])
+
+    rounds = saved(docs.sparkSession, "short_items")
+    short = rounds.save(items.where("text IS NOT NULL").mapInPandas(whole, "item_id long, seed long, item_words long"))
+    lengths = [r.item_words for r in short.select("item_words").distinct().collect()]
+    if not lengths:
+        return None
+    wanted = slot_flags(short, "seed", slots_for(short.count()))
+    held = find_seeds(docs, "doc_id", wanted, tuple("1" * n for n in lengths)).select("doc_id", "seed").distinct()
+    return held.join(short, "seed").select("doc_id", "item_id", F.col("item_words").alias("matched_words"), "item_words")
+
+
 def agreeing_stretches(same: np.ndarray) -> Iterator[slice]:
     """The stretches of ``same``, flags by word, that agree in at least SIMILARITY of their words from any end inwards.
 
@@ -97,8 +122,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
     counts when a stretch of it agrees in at least ``least_words`` words,
     however long the item is. Shorter stretches, as words put in or left out
     make them, count when they add up to as many words and half of the item.
-    Items of fewer words than a mask is long can't be told from common
-    phrases and are never found. Null texts hold nothing.
+    Items of fewer than ``least_words`` words count when a document holds
+    them word for word. Null texts hold nothing.
     """
     spark = docs.sparkSession
     rounds = saved(spark, "passages")
@@ -130,7 +155,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
     compared = docs.select("doc_id", "text").join(laid, "doc_id").mapInPandas(
         compare, "doc_id long, item_id long, matched_words long, item_words long"
     )
-    return compared.groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"), F.first("item_words").alias("item_words"))
+    found = compared.groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"), F.first("item_words").alias("item_words"))
+    short = find_short_items(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), items, least_words)
+    return found if short is None else found.unionByName(short)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

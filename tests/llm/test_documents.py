@@ -155,6 +155,14 @@ def test_excerpts_and_passages_with_added_words_are_found(spark):
     assert {tuple(r) for r in find_passages(docs, benchmark).collect()} == {(0, 5, 36, 36), (1, 5, 36, 36), (2, 6, 140, 300)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["Who wrote: it, and when?", "they asked who wrote it and when, twice: who wrote it and when", "who wrote it and then", "who wrote it", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(5, "Who wrote it, and when?"), (6, _prose(70, 11)), (7, "?"), (8, None), (9, "twice")]
+    found = find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 5, 5, 5), (1, 5, 5, 5), (1, 9, 1, 1)]
+
+
 def test_similar_documents_of_few_words_alone_in_their_partition(spark):
     texts = ["one two", "one two three", "one two", "one two three"]
     docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 4), "doc_id long, text string")

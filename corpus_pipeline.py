@@ -15,16 +15,15 @@ from clickscope.llm.mixing import mixed_documents
 from clickscope.llm.sharding import shard_rows
 from clickscope.llm.similar_documents import similar_documents
 from clickscope.llm.tables import read_table, saved
-from clickscope.llm.toxicity import is_held_out, labelled_documents, learn_toxicity, score_toxicity
+from clickscope.llm.toxicity import THRESHOLD, is_held_out, labelled_documents, learn_toxicity, score_toxicity
 
-REJECTED_FROM = 0.5
 SHARDS = 24
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without those more likely toxic than not, by a lexicon learned from the labels."""
+    """Documents without those predicted toxic, by a lexicon learned from the labels."""
     model = learn_toxicity(labelled_documents(docs, read_table(spark, data_dir, "labels"), is_held_out()))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= REJECTED_FROM)
+    toxic = score_toxicity(docs, model).where(F.col("score") >= THRESHOLD)
     return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

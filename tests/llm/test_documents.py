@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickscope.llm.archives import read_archives, write_archives
 from clickscope.llm.decontamination import find_passages
 from clickscope.llm.languages import identify_languages
@@ -193,3 +194,13 @@ def test_a_small_language_stays_beside_a_large_one(spark):
     rows += [(20, "zirul muzil luzir", "zu", None, None), (21, "luzir zirul", None, None, None)]
     found = identify_languages(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {**dict.fromkeys(range(12), "aa"), 20: "zu", 21: "zu"}
+
+
+def test_corpus_keeps_no_document_predicted_toxic(spark, tmp_path, monkeypatch):
+    # Made-up scores, one between the threshold and a half.
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (4, "c"), (6, "d")], "doc_id long, text string")
+    spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "learn_toxicity", lambda labelled: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, model: docs.select("doc_id", (F.col("doc_id") / 10).alias("score")))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 2}

@@ -48,9 +48,9 @@ class WordEncoder:
 
     Each distinct word is encoded once and its ids are remembered, until
     ``CACHED_WORDS`` words are. A full stop or comma that ends a word after
-    a letter or digit is looked up apart from it. Words of the letters a-z
-    go straight to the tokenizer's model, which its other steps would hand
-    them to unchanged. ``by_word=False`` hands over whole texts instead,
+    a letter or digit is looked up apart from it. Words of ASCII
+    letters go straight to the tokenizer's model in lower case, as its other
+    steps would hand them over. ``by_word=False`` hands over whole texts instead,
     for tokenizers that keep white space.
     """
 
@@ -76,7 +76,7 @@ class WordEncoder:
         if len(self.places) > CACHED_WORDS:
             self._forget()
         known = len(self.places)
-        split = [self._closing.sub(r" \1", t).encode().lower().split() for t in texts]
+        split = [self._closing.sub(r" \1", t).encode().split() for t in texts]
         counts = np.array([len(words) for words in split], np.int64)
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
         self._learn(list(islice(self.places, known, None)))
@@ -93,7 +93,7 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words, given in the order of their places."""
         plain = np.array([w.isalpha() for w in words], bool)
-        letters = [[t.id for t in self.tokenizer.model.tokenize(w.decode())] for w in compress(words, plain)]
+        letters = [[t.id for t in self.tokenizer.model.tokenize(w.lower().decode())] for w in compress(words, plain)]
         rest = [w.decode() for w in compress(words, ~plain)]
         found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
         sizes = np.zeros(len(words), np.int64)

@@ -18,7 +18,7 @@ from clickscope.llm.repeated_passages import remove_repeats
 from clickscope.llm.sharding import shard_rows
 from clickscope.llm.similar_documents import similar_documents
 from clickscope.llm.tables import saved
-from clickscope.llm.token_files import read_token_files, write_token_files
+from clickscope.llm.token_files import WordEncoder, read_token_files, write_token_files
 from clickscope.llm.toxicity import learn_toxicity, score_toxicity
 from clickscope.llm.words import shingle_sets
 
@@ -125,6 +125,16 @@ def test_token_files_give_back_every_id(spark, docs, none):
         assert {r[0]: tuple(r[1:]) for r in read_token_files(files, f"{rounds.root}/ids").collect()} == expected
 
 
+def test_words_are_encoded_as_written():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Plain WORDS, here", "<|ENDOFTEXT|> <|endoftext|>", "J\u030c j\u030c H\u0331 T\u0308"]
+    ids, _ = WordEncoder(path).encode(texts)
+    tokenizer = Tokenizer.from_file(path)
+    assert ids.tolist() == [i for t in texts for i in [*tokenizer.encode(t, add_special_tokens=False).ids, 1]]
+
+
 def test_archives_give_back_every_page(spark):
     html = [None, "", "<p>same</p>", "<p>same</p>", "<p>\u00e9</p>", "x" * 100_000]
     pages = spark.createDataFrame([(i, "http://a b" if i % 2 else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -34,7 +34,7 @@ def reject_reason(msg: Column | str = "msg_value") -> Column:
     ts = first.try_cast("bigint")
     return (
         F.when(msg.isNull() | (F.size(fields) < MESSAGE_FIELDS), F.lit(TOO_FEW_FIELDS))
-        .when(~first.rlike(INTEGER_TEXT) | ts.isNull() | (F.abs(ts) > _MAX_ABS_MILLIS), F.lit(BAD_TIMESTAMP))
+        .when(~first.rlike(INTEGER_TEXT) | ts.isNull() | ~ts.between(-_MAX_ABS_MILLIS, _MAX_ABS_MILLIS), F.lit(BAD_TIMESTAMP))
     )
 
 

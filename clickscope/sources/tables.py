@@ -66,6 +66,35 @@ ADS_LOG = T.StructType(
     ]
 )
 
+CATEGORY_INFO = T.StructType(
+    [
+        T.StructField("category_id", T.LongType()),
+        T.StructField("category_name", T.StringType()),
+        T.StructField("parent_id", T.LongType()),
+    ]
+)
+
+AD_IMPRESSIONS = T.StructType(
+    [
+        T.StructField("view_id", T.LongType()),
+        T.StructField("shown_at", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("ad_ids", T.ArrayType(T.LongType())),
+    ]
+)
+
+APP_ACTION = T.StructType(
+    [
+        T.StructField("action_id", T.LongType()),
+        T.StructField("acted_at", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 TASK_CONDITION = T.StructType(
     [
         T.StructField("task_id", T.StringType()),
@@ -79,7 +108,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_info": USER_INFO,
     "city_info": CITY_INFO,
     "product_info": PRODUCT_INFO,
+    "category_info": CATEGORY_INFO,
     "ads_log": ADS_LOG,
+    "ad_impressions": AD_IMPRESSIONS,
+    "app_action": APP_ACTION,
     "task_condition": TASK_CONDITION,
 }
 

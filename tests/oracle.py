@@ -8,7 +8,10 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["user_visit_action", "user_info", "city_info", "product_info", "ads_log", "task_condition"]
+TABLES = [
+    "user_visit_action", "user_info", "city_info", "product_info", "category_info", "ads_log", "ad_impressions", "app_action",
+    "task_condition",
+]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from clickscope.functions.columns import TIME_TEXT_PATTERN
 from clickscope.sources import work
 from clickscope.sources.tables import ACTION_COLUMNS, USER_VISIT_ACTION, scan_table
-from clickscope.sources.writers import replace_table, spread_by_date
+from clickscope.sources.writers import replace_table, spread_by_date, table_location
 from clickscope.streaming import keyed
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -108,9 +108,9 @@ def replace_dimensions(spark: SparkSession, data_dir: str, location_root: str |
     Rows are written unchanged under their declared schemas. Returns
     (table_name, row_count) read back from the catalog tables.
     """
-    root = location_root or work.new_work_dir(spark, "dimensions")
     for name in DIMENSIONS:
-        replace_table(scan_table(spark, data_dir, name), name, f"{root}/{name}")
+        location = f"{location_root}/{name}" if location_root else table_location(spark, name)
+        replace_table(scan_table(spark, data_dir, name), name, location)
     counts = [
         spark.table(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in DIMENSIONS

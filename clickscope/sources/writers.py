@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.sources.work import Rounds, new_work_dir
+from clickscope.sources.work import Rounds
 
 
 def spread_by_date(df: DataFrame, *keys: str) -> DataFrame:
@@ -41,6 +41,11 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> None
     writer.saveAsTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where a replaced catalog table lies: one folder per table in the warehouse, overwritten by the next replacement."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickscope/{name}"
+
+
 def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> None:
     """Recreate ``table`` over JDBC with the rows of ``df``."""
     df.write.mode("overwrite").option("batchsize", batch_size).jdbc(url, table, properties=properties or {})
@@ -89,7 +94,7 @@ def store_report(name: str, df: DataFrame) -> DataFrame:
     if REPORT_MODES[name] == "truncate" and spark.catalog.tableExists(name):
         df.write.insertInto(name, overwrite=True)
     else:
-        replace_table(df, name, new_work_dir(spark, name))
+        replace_table(df, name, table_location(spark, name))
     return df
 
 

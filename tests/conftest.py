@@ -22,6 +22,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="clickscope-tables-"))
     )
     session = builder.getOrCreate()
     if not session.sparkContext.getConf().contains("spark.checkpoint.dir") and not session.conf.get(

@@ -6,15 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.files import read_file, whole_file
 from clickscope.llm.proximity_graph import ProximityGraph
 from clickscope.llm.tables import read_table, saved
 
-LEAST_SHARDS = 8
-ROWS_PER_SHARD = 100_000
+LEAST_SHARDS = 16
+ROWS_PER_SHARD = 20_000
 QUERIES_PER_BLOCK = 50_000
 
 
@@ -33,6 +33,21 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return sound.where(F.size("embedding") == (lengths.n if lengths else 0)).withColumn("_key", key)
 
 
+def by_length(vectors: DataFrame, shards: int) -> Column:
+    """The shard of each row of ``vectors`` (_key, embedding): shards hold equally many vectors of similar length.
+
+    Large inner products come from long vectors, whatever their direction,
+    and a graph only leads to them if its vectors are about equally long.
+    Where many share one length, their hash deals them to the shards it spans.
+    """
+    length = F.aggregate("embedding", F.lit(0.0), lambda total, c: total + c.cast("double") * c)
+    cuts = vectors.select(length.alias("length")).approxQuantile("length", [i / shards for i in range(1, shards)], 0.1 / shards)
+    limits = F.array(*map(F.lit, cuts)).cast("array<double>")
+    below = F.size(F.filter(limits, lambda cut: cut < length))
+    reached = F.size(F.filter(limits, lambda cut: cut <= length))
+    return (below + F.pmod(F.xxhash64("_key"), reached - below + 1)).cast("int")
+
+
 def build_index(distinct: DataFrame, folder: str, shards: int) -> list[int]:
     """Write one graph per shard of ``distinct`` (_key, embedding) under ``folder``; returns the shards that hold any."""
 
@@ -53,7 +68,7 @@ def build_index(distinct: DataFrame, folder: str, shards: int) -> list[int]:
             )
         yield pd.DataFrame({"shard": [shard]})
 
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("_key"), F.lit(shards)).cast("int"))
+    dealt = distinct.withColumn("shard", by_length(distinct, shards))
     written = dealt.repartitionById(shards, F.col("shard")).mapInPandas(build, "shard int")
     return sorted(r.shard for r in written.collect())
 

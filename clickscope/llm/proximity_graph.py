@@ -14,7 +14,9 @@ import numpy as np
 
 DEGREE = 32
 BUILD_BEAM = 48
-SEARCH_BEAM = 96
+SEARCH_BEAM = 256
+LANDMARKS = 2_000
+STARTS = 32
 EXPAND = 4
 ALPHA = 1.2
 TOGETHER = 512
@@ -53,11 +55,17 @@ class ProximityGraph:
         found = self.squares[ids] - 2 * products + np.einsum("bd,bd->b", points, points)[:, None]
         return np.where(ids < 0, np.inf, found)
 
-    def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Greedy search: the ``beam`` nearest vectors met on the way to each point, nearest first."""
+    def _walk(self, points: np.ndarray, beam: int, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy search: the ``beam`` nearest vectors met on the way to each point, nearest first.
+
+        It sets out from the entry or from each point's own ``starts``.
+        """
         rows = np.arange(len(points))[:, None]
         ids = np.full((len(points), beam), -1)
-        ids[:, 0] = self.entry
+        if starts is None:
+            ids[:, 0] = self.entry
+        else:
+            ids[:, : starts.shape[1]] = starts
         near = self._distances(points, ids)
         seen = ids < 0
         while True:
@@ -120,11 +128,17 @@ class ProximityGraph:
         return kept
 
     def search(self, queries: np.ndarray, count: int, beam: int = SEARCH_BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of the ``count`` best vectors found per query; position -1 fills up."""
+        """Positions and inner products of the ``count`` best vectors found per query; position -1 fills up.
+
+        Each query sets out from the best of some thousand landmarks, as
+        queries may lie far from all vectors and from the entry.
+        """
         found, scores = [], []
+        landmarks = np.arange(0, len(self.vectors), max(1, len(self.vectors) // LANDMARKS))
         for i in range(0, len(queries), TOGETHER):
             some = queries[i : i + TOGETHER]
-            ids, _ = self._walk(np.hstack([some, np.zeros((len(some), 1), np.float32)]), max(beam, count))
+            near = np.argpartition(-(some @ self.vectors[landmarks].T), min(STARTS, len(landmarks)) - 1, axis=1)[:, :STARTS]
+            ids, _ = self._walk(np.hstack([some, np.zeros((len(some), 1), np.float32)]), max(beam, count, STARTS), landmarks[near])
             products = np.einsum("bd,bcd->bc", some.astype(np.float64), self.vectors[ids].astype(np.float64))
             products[ids < 0] = -np.inf
             best = np.argsort(-products, axis=1, kind="stable")[:, :count]

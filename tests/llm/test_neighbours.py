@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clickscope.llm.neighbours import nearest_neighbours
@@ -25,6 +26,20 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_long_vectors_are_found_in_every_direction(spark):
+    """Vectors of very different lengths, in shards larger than a search looks at."""
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(40_000, 8)) * random.uniform(0.5, 2, (40_000, 1))
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(40_000), "embedding": [v.tolist() for v in vectors]}), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 200 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for i in range(0, 40_000, 200):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        hits += len(found[i] & {*np.argpartition(-scores, 20)[:20].tolist()})
+    assert hits >= 0.95 * 200 * 20
+
+
 def test_packing_round_trip():
     random = np.random.default_rng(2)
     for n in (0, 1, 1023, 1024, 5000):

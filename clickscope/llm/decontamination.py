@@ -109,6 +109,8 @@ def compare_passage(document: np.ndarray, item: np.ndarray, starts: list[int]) -
     for start in starts:
         first, last = max(0, -start), min(len(item), len(document) - start)
         same = item[first:last] == document[start + first : start + last]
+        if same.sum() >= SIMILARITY * len(item):
+            agreeing[first:last] |= same
         for stretch in agreeing_stretches(same):
             agreeing[first:last][stretch] |= same[stretch]
             longest = max(longest, int(same[stretch].sum()))
@@ -121,7 +123,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A passage
     counts when a stretch of it agrees in at least ``least_words`` words,
     however long the item is. Shorter stretches, as words put in or left out
-    make them, count when they add up to as many words and half of the item.
+    make them, count when they add up to as many words and half of the item,
+    and an item counts when ``SIMILARITY`` of its words agree at one place.
     Items of fewer than ``least_words`` words count when a document holds
     them word for word. Null texts hold nothing.
     """
@@ -148,7 +151,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
                 for place in places:
                     item, _ = word_hashes([place["item"]], alphanumeric=True)
                     matched, longest = compare_passage(document, item, place["starts"])
-                    if longest >= least_words or matched >= max(least_words, len(item) / 2):
+                    enough = min(max(least_words, len(item) / 2), SIMILARITY * len(item))
+                    if longest >= least_words or matched >= enough:
                         rows.append((doc_id, place["item_id"], matched, len(item)))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "matched_words", "item_words"])
 

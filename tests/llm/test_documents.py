@@ -19,7 +19,7 @@ from clickscope.llm.sharding import shard_rows
 from clickscope.llm.similar_documents import similar_documents
 from clickscope.llm.tables import saved
 from clickscope.llm.token_files import WordEncoder, read_token_files, write_token_files
-from clickscope.llm.toxicity import learn_toxicity, score_toxicity
+from clickscope.llm.toxicity import fold, learn_toxicity, score_toxicity
 from clickscope.llm.words import shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
@@ -166,6 +166,30 @@ def test_excerpts_and_passages_with_added_words_are_found(spark):
     assert {tuple(r) for r in find_passages(docs, benchmark).collect()} == {(0, 5, 36, 36), (1, 5, 36, 36), (2, 6, 140, 300)}
 
 
+def test_short_items_with_a_changed_word_are_found(spark):
+    items = [(n, _prose(70 + n, n).split()) for n in (12, 14, 16)]
+    docs = []
+    for n, words in items:
+        for i in range(n):
+            changed = [*words[:i], "other", *words[i + 1 :]]
+            docs.append((100 * n + i, " ".join([_prose(90, 20), *changed, _prose(95, 20)])))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items], "item_id long, text string")
+    found = {tuple(r) for r in find_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert {(d, i, n) for d, i, _, n in found} == {(d, d // 100, d // 100) for d, _ in docs}
+
+
+def test_short_items_remove_no_document(spark, tmp_path):
+    texts = ["yes", f"yes {_prose(1)}", f"{_prose(2)} {_prose(70, 20)}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.createDataFrame([(1, "yes"), (2, _prose(70, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()) == [0, 1, 3]
+
+
+def test_folding_sees_through_hidden_characters():
+    assert fold("gr\u200bonk gr\u00adonk gro\u0301nk gr\u00f3nk GR0NK") == " gronk" * 5 + " "
+    assert fold("\ufb01nger, a-b") == " finger a b "
+
+
 def test_short_items_are_found_word_for_word(spark):
     texts = ["Who wrote: it, and when?", "they asked who wrote it and when, twice: who wrote it and when", "who wrote it and then", "who wrote it", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

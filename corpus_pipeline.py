@@ -18,6 +18,8 @@ from clickscope.llm.tables import read_table, saved
 from clickscope.llm.toxicity import THRESHOLD, is_held_out, labelled_documents, learn_toxicity, score_toxicity
 
 SHARDS = 24
+#: Shorter benchmark items, such as a bare "yes", also stand in many clean documents.
+LEAST_ITEM_WORDS = 8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without those that hold a benchmark passage."""
-    found = find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    """Documents without those that hold a passage of a benchmark item of ``LEAST_ITEM_WORDS`` words or more."""
+    found = find_passages(docs, read_table(spark, data_dir, "benchmark")).where(F.col("item_words") >= LEAST_ITEM_WORDS)
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -114,7 +114,9 @@ def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_product
     not depend on a request and is computed once.
 
     Returns ``rejected`` (task_id, reason), ``categories``, ``sessions``,
-    ``conversion`` (each keyed by task_id) and ``areas``.
+    ``conversion`` (each keyed by task_id), ``areas`` and ``cohort``. The
+    cohort is kept (spilling to disk when large; lost blocks are computed
+    again) from before the first report, and the caller unpersists it.
     """
     t = Tables(spark, data_dir)
     parsed = parse_requests(t.task_condition)
@@ -122,6 +124,7 @@ def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_product
     # Only what the three cohort reports read, so the cohort kept for the
     # run is as narrow as possible.
     cohort = act.request_cohorts(t.user_visit_action, t.user_info, requests).select(*COHORT_COLUMNS)
+    cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
     top = act.top_categories(cohort, n, group_keys=["task_id"])
     sessions = act.top_category_sessions(cohort, top, n, group_keys=["task_id"])
     steps = request_flow_steps(requests)
@@ -151,14 +154,11 @@ def offline_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_offline_tasks(spark: SparkSession, data_dir: str, sink) -> list[str]:
     """Run every valid request and hand each report to ``sink(name, df)``.
 
-    The combined cohort feeds three reports, so it is persisted (spilling
-    to disk when large) for the duration of the run; lost blocks are
-    recomputed from the scan. Report names: rejected_requests,
+    Report names: rejected_requests,
     category_top10, category_top10_session_count, page_conversion_rate,
     area_click_top10. Returns the names handed over, in order.
     """
     reports = offline_reports(spark, data_dir)
-    cohort = reports["cohort"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = []
         for name, key in (
@@ -172,5 +172,5 @@ def run_offline_tasks(spark: SparkSession, data_dir: str, sink) -> list[str]:
             written.append(name)
         return written
     finally:
-        cohort.unpersist()
+        reports["cohort"].unpersist()
 

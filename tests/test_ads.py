@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from clickscope.operators.ads import accepted_clicks, rejected_messages
 from clickscope.plans import ads as A
 from tests.oracle import assert_same, duck
 
@@ -75,3 +76,10 @@ def test_published_text_parses_to_the_same_fields(spark, odd):
     cols = ["kafka_partition", "kafka_offset", "ts_ms", "area", "city", "user_id", "ad_id"]
     assert again.select(*cols).exceptAll(orig).count() == 0
     assert orig.exceptAll(again.select(*cols)).count() == 0
+
+
+def test_a_time_beyond_every_calendar_is_quarantined(spark):
+    messages = ["-9223372036854775808,a,b,c,d", "9223372036854775807,a,b,c,d", "9223372036854775808,a,b,c,d", "1,a,b,c,d"]
+    log = spark.createDataFrame([(0, i, None, m) for i, m in enumerate(messages)], "kafka_partition int, kafka_offset long, arrival_time timestamp, msg_value string")
+    assert {r.kafka_offset: r.reason for r in rejected_messages(log).collect()} == dict.fromkeys(range(3), "bad_timestamp")
+    assert [r.kafka_offset for r in accepted_clicks(log).collect()] == [3]

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton over folded text.
 
-Folding lower-cases letters, strips accents, turns look-alike letters of
-other scripts and digits that stand for letters into plain ones, and every
-other character into a space. The lexicon holds word beginnings and whole
+Folding lower-cases letters, strips accents and invisible characters, turns
+look-alike letters of other scripts and digits that stand for letters into
+plain ones, and every other character into a space. The lexicon holds word beginnings and whole
 words that labelled toxic texts use far more often than others, each with
 a weight; phrases of clean texts that contain one are exceptions. The
 weight found, in total and by the text's length, gives the score.
@@ -22,15 +22,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.tables import read_table
+from clickscope.llm.tables import read_table, saved
 
 #: Letters of other scripts that look like Latin ones, and digits and signs that stand for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁһԛԝαεικνορτυχ0134578@$", "abekmhopctyxijsdhqwaeikvoptuxoieastbas", strict=True))
+#: Categories of characters that change how others look or show nothing: marks and format characters.
+INVISIBLE = ("Mn", "Me", "Cf")
 TRAINING_DOCUMENTS = 40_000
-MOST_ENTRIES = 5_000
 LEAST_DOCUMENTS = 8
 LEAST_WEIGHT = 1.5
 SHORTEST = 4
+LONGEST_BEGINNING = 40
 THRESHOLD = 0.3
 
 
@@ -38,9 +40,8 @@ class _Folding(dict):
     """A translation table that works out each character when it is first met."""
 
     def __missing__(self, code: int) -> str:
-        char = unicodedata.normalize("NFKD", chr(code).lower())[:1]
-        char = LOOKALIKES.get(char, char)
-        self[code] = char if char.isalpha() else " "
+        parts = [LOOKALIKES.get(c, c) for c in unicodedata.normalize("NFKD", chr(code).lower()) if unicodedata.category(c) not in INVISIBLE]
+        self[code] = "".join(c if c.isalpha() else " " for c in parts)
         return self[code]
 
 
@@ -107,13 +108,14 @@ def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
 
 
-def learn_lexicon(training: DataFrame, most: int = MOST_ENTRIES) -> Lexicon:
+def learn_lexicon(training: DataFrame) -> Lexicon:
     """A lexicon from ``training`` (text, toxic 0 or 1).
 
     An entry's weight is the logarithm of how many times more often toxic
     texts use it, less two standard errors. Words are counted once a text
-    and summed over the words that share a beginning. A word's entry is
-    dropped where a shorter beginning weighs as much.
+    and summed over the words that share a beginning, of up to
+    ``LONGEST_BEGINNING`` letters. A word's entry is dropped where a shorter
+    beginning weighs as much.
     """
     totals = {r.toxic: r.n for r in training.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not totals.get(0) or not totals.get(1):
@@ -121,26 +123,25 @@ def learn_lexicon(training: DataFrame, most: int = MOST_ENTRIES) -> Lexicon:
     words = training.mapInPandas(_word_counts, "word string, clean long, toxic long").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
-    spaced = F.concat(F.lit(" "), F.substring("word", 1, 40), F.lit(" "))
-    lengths = F.sequence(F.least(F.lit(SHORTEST + 1), F.length(spaced)), F.length(spaced))
+    beginning = F.concat(F.lit(" "), F.substring("word", 1, LONGEST_BEGINNING))
+    lengths = F.when(F.length(beginning) > SHORTEST, F.sequence(F.lit(SHORTEST + 1), F.length(beginning))).otherwise(F.array().cast("array<int>"))
+    entries = F.concat(F.transform(lengths, lambda n: F.substring(beginning, F.lit(1), n)), F.array(F.concat(F.lit(" "), "word", F.lit(" "))))
     clean, toxic = F.col("clean") + 0.5, F.col("toxic") + 0.5
     weight = F.log(toxic / (totals[1] + 1)) - F.log(clean / (totals[0] + 1)) - 2 * F.sqrt(1 / toxic + 1 / clean)
-    entries = (
-        words.select("clean", "toxic", F.explode(F.transform(lengths, lambda n: F.substring(spaced, F.lit(1), n))).alias("entry"))
+    found = (
+        words.select("clean", "toxic", F.explode(entries).alias("entry"))
         .groupBy("entry")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(F.col("toxic") >= LEAST_DOCUMENTS)
         .withColumn("weight", weight)
         .where(F.col("weight") >= LEAST_WEIGHT)
-        .orderBy(F.desc("weight"), "entry")
-        .limit(most)
         .collect()
     )
     # Of beginnings that stand in the same texts the longest says most exactly what was learned.
-    counts = {r.entry: (r.toxic, r.clean) for r in entries}
+    counts = {r.entry: (r.toxic, r.clean) for r in found}
     extended = {e[:-1] for e, n in counts.items() if counts.get(e[:-1]) == n}
     weights: dict[str, float] = {}
-    for row in sorted((r for r in entries if r.entry not in extended), key=lambda r: len(r.entry)):
+    for row in sorted((r for r in found if r.entry not in extended), key=lambda r: (len(r.entry), r.entry)):
         if row.weight > 1.05 * max((weights.get(row.entry[:i], 0.0) for i in range(2, len(row.entry))), default=0.0):
             weights[row.entry] = row.weight
     return Lexicon(weights)
@@ -165,7 +166,7 @@ def learn_exceptions(training: DataFrame, lexicon: Lexicon) -> Lexicon:
     common = training.mapInPandas(phrases, "phrase string, toxic long").groupBy("phrase").agg(
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")
     )
-    found = common.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("toxic") == 0)).orderBy(F.desc("n"), "phrase").limit(MOST_ENTRIES)
+    found = common.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("toxic") == 0))
     return Lexicon(lexicon.weights, frozenset(r.phrase for r in found.collect()))
 
 
@@ -195,14 +196,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.coefficients[0] + measures @ np.array(self.coefficients[1:]))))
 
 
-def learn_toxicity(training: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``training`` (doc_id, text, toxic), of which about ``most_documents`` are taken by the hash of their id.
+def learn_toxicity(training: DataFrame) -> ToxicityModel:
+    """Learn from ``training`` (text, toxic), a saved table that is read several times.
 
     Without both labels present every text scores 0.
     """
-    known = training.where("toxic IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
-    share = min(1.0, most_documents / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = training.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
     lexicon = learn_lexicon(sample)
     if not lexicon.weights:
         return ToxicityModel(lexicon, (-30.0, 0.0, 0.0))
@@ -227,10 +226,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """Documents with a toxic label that aren't held out: doc_id, text, toxic."""
-    taught = labels.where(~held_out).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(taught, "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """A saved sample of the documents with a toxic label that aren't held out: doc_id, text, toxic.
+
+    About ``most`` labels are taken by the hash of their id before they meet
+    the texts, so only the sampled texts are moved.
+    """
+    taught = labels.where(~held_out).where("toxic IS NOT NULL").select("doc_id", "toxic")
+    share = min(1.0, most / max(1, taught.count()))
+    taught = taught.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return saved(docs.sparkSession, "toxicity").save(docs.select("doc_id", "text").join(F.broadcast(taught), "doc_id"))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

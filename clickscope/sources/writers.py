@@ -6,6 +6,7 @@ configuration file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,8 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> None
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Where a replaced catalog table lies: one folder per table in the warehouse, overwritten by the next replacement."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickscope/{name}"
+    """A fresh folder in the warehouse for the next contents of a catalog table; earlier ones are left to the caller's retention policy."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickscope/{name}-{uuid.uuid4().hex}"
 
 
 def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> None:

@@ -3,7 +3,8 @@
 Documents are cut into suffixes that are dealt by the hash of their
 window's anchor, so equal windows meet in one task. There, batches of
 documents in order of their ids go through a family of suffix arrays
-(:mod:`clickscope.llm.suffix_index`). Anchors that stand in one document
+(:mod:`clickscope.llm.suffix_index`), which compares all bytes of a
+match: hashes only decide what is compared. Anchors that stand in one document
 only are dropped before, which leaves little to be sorted.
 """
 
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 from clickscope.llm.slots import may_hold, slot_flags, slots_for
 from clickscope.llm.suffix_index import ANCHOR, SuffixFamily, byte_hashes, find_anchors
 from clickscope.llm.tables import brief_shuffles, read_table, saved
-from clickscope.llm.words import mixed, portions
+from clickscope.llm.words import portions
 
 LENGTH = 50
 ROWS_PER_BATCH = 100_000
 ANCHORS_PER_BUCKET = 50_000
-FACTOR = 0xA0761D6478BD642F
-BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def _join_texts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -65,17 +64,6 @@ def list_anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(find, "anchor long, low long, high long")
 
 
-def window_prints(data: np.ndarray, length: int) -> np.ndarray:
-    """A fingerprint of every window of ``length`` bytes: a polynomial over random values of the bytes."""
-    powers = np.full(len(data) + 1, FACTOR, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers[:0:-1], out=sums[1:])
-    # Scaled to one power, equal windows have equal prints wherever they stand.
-    return mixed((sums[length:] - sums[:-length]) * powers[: len(data) - length + 1])
-
-
 def anchored_runs(bounds: np.ndarray, length: int, text: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor the windows that it stands for: the first one's place, and one past the last one's.
 
@@ -146,17 +134,17 @@ def find_repeats(suffixes: DataFrame, length: int, buckets: int) -> DataFrame:
     """Byte ranges of documents that earlier documents have: doc_id, low, high."""
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        family = SuffixFamily()
+        family = SuffixFamily(length)
         for rows in _in_batches(frames):
             known = rows["data"].str.len().to_numpy() == 0
             yield _spans(rows[known], np.ones(int(rows["windows"][known].sum()), bool), length)
             new = rows[~known]
             if len(new):
-                prints = window_prints(np.frombuffer(b"".join(new["data"]), np.uint8), length)
                 windows = new["windows"].to_numpy()
                 sizes = windows + length - 1
                 inside = np.arange(windows.sum()) + np.repeat((np.cumsum(sizes) - sizes) - (np.cumsum(windows) - windows), windows)
-                yield _spans(new, family.add(prints[inside], np.repeat(new["doc_id"].to_numpy(), windows)), length)
+                data = np.frombuffer(b"".join(new["data"]), np.uint8)
+                yield _spans(new, family.add(data, inside, np.repeat(new["doc_id"].to_numpy(), windows)), length)
 
     placed = suffixes.repartition(buckets, "deal").sortWithinPartitions("doc_id")
     return placed.mapInPandas(scan, "doc_id long, low long, high long")

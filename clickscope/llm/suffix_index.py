@@ -8,6 +8,8 @@ anchors, so windows can only be equal where their anchors are.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 ANCHOR = 16
@@ -46,39 +48,77 @@ def find_anchors(hashes: np.ndarray, length: int) -> np.ndarray:
     return _sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes
 
 
+def _beginnings(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` bytes from each of ``places`` on, as values that sort like the suffixes there."""
+    every = np.ndarray(max(0, len(data) - length + 1), f"S{length}", np.ascontiguousarray(data).data, 0, (1,))
+    return every[places]
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted values differs from the one before it."""
+    return np.concatenate([np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]])
+
+
+@dataclass
+class SuffixArray:
+    """``places`` of ``data`` in the order of the suffixes that begin there, no two of which begin alike."""
+
+    data: np.ndarray
+    places: np.ndarray
+
+    def without_gaps(self, length: int) -> SuffixArray:
+        """The same suffixes over those bytes alone that lie in the first ``length`` of one of them."""
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.places] += 1
+        edges[self.places + length] -= 1
+        inside = np.cumsum(edges[:-1], dtype=np.int64) > 0
+        return SuffixArray(self.data[inside], (np.cumsum(inside) - 1)[self.places])
+
+
 class SuffixFamily:
-    """Sorted arrays of suffixes seen so far, each about twice as large as the next.
+    """Suffix arrays of all bytes seen so far, each at least twice as large as the next.
 
-    A suffix is known by a fingerprint of its first bytes, as many as a
-    match must have: sorting by it brings equal beginnings together as
-    sorting by the bytes themselves would.
+    Suffixes are ordered by, and match in, their first ``length`` bytes.
     """
 
-    def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
+    def __init__(self, length: int) -> None:
+        self.length = length
+        self.levels: list[SuffixArray] = []
 
-    def add(self, suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Add a batch of later documents, in order; tells which suffixes also begin in an earlier document.
+    def _merge(self, level: SuffixArray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scan the suffixes of ``level`` and the sorted beginnings ``later`` side by side.
 
-        The batch is sorted into an array of its own and scanned against
-        every level. Then it becomes the last level, and levels are merged
-        while one is less than twice as large as the next.
+        Returns the order of both together, and which of ``later`` match one of ``level``.
+        """
+        both = np.concatenate([_beginnings(level.data, level.places, self.length), later])
+        order = np.argsort(both, kind="stable")  # merges two sorted runs in one pass
+        matches = np.zeros(len(both), bool)
+        matches[order[~_starts(both[order])]] = True
+        return order, matches[len(level.places) :]
+
+    def add(self, data: np.ndarray, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """Add the suffixes at ``places`` of ``data``, of later documents in order; tells which also begin in an earlier document.
+
+        The batch gets a suffix array of its own, which is scanned against
+        every level. What no level has becomes the last level, and levels
+        are merged while one is less than twice as large as the next.
         """
-        order = np.argsort(suffixes, kind="stable")
-        keys, of = suffixes[order], documents[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        array = keys[starts]
-        first = np.repeat(of[starts], np.diff([*starts, len(keys)]))
-        known = np.zeros(len(array), bool)
+        beginnings = _beginnings(data, places, self.length)
+        order = np.argsort(beginnings, kind="stable")
+        ordered, of = beginnings[order], documents[order]
+        starts = np.flatnonzero(_starts(ordered))
+        alike = np.diff([*starts, len(ordered)])
+        distinct = ordered[starts]
+        known = np.zeros(len(distinct), bool)
         for level in self.levels:
-            places = np.minimum(np.searchsorted(level, array), len(level) - 1)
-            known |= level[places] == array
-        repeated = np.empty(len(keys), bool)
-        repeated[order] = np.repeat(known, np.diff([*starts, len(keys)])) | (of > first)
-        if len(array):
-            self.levels.append(array[~known])
-        while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
-            last = self.levels.pop()
-            self.levels[-1] = np.sort(np.concatenate([self.levels[-1], last]), kind="stable")
-        self.levels = [level for level in self.levels if len(level)]
+            known |= self._merge(level, distinct)[1]
+        repeated = np.empty(len(places), bool)
+        repeated[order] = np.repeat(known, alike) | (of > np.repeat(of[starts], alike))
+        if not known.all():
+            self.levels.append(SuffixArray(data, places[order[starts[~known]]]).without_gaps(self.length))
+        while len(self.levels) > 1 and len(self.levels[-2].places) < 2 * len(self.levels[-1].places):
+            last, level = self.levels.pop(), self.levels.pop()
+            order, _ = self._merge(level, _beginnings(last.data, last.places, self.length))
+            joined = np.concatenate([level.places, last.places + len(level.data)])
+            self.levels.append(SuffixArray(np.concatenate([level.data, last.data]), joined[order]))
         return repeated

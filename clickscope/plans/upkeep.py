@@ -21,7 +21,7 @@ from clickscope.streaming import keyed
 def clean_action_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Replace the table at ``path`` (a fresh folder by default), partitioned by date, with the clean action log."""
     path = path or f"{work.new_work_dir(spark, 'clean_actions')}/table"
-    write_partitioned(clean_actions(scan_table(spark, data_dir, "user_visit_action")), path)
+    write_partitioned(clean_actions(scan_table(spark, data_dir, "user_visit_action")), path, spread=False)
     return read_action_table(spark, path)
 
 

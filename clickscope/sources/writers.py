@@ -20,9 +20,9 @@ def spread_by_date(df: DataFrame, *keys: str) -> DataFrame:
     return df.hint("rebalance", *(F.col(c) for c in (*keys, "date")))
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df``, partitioned by ``date``."""
-    spread_by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+def write_partitioned(df: DataFrame, path: str, spread: bool = True) -> None:
+    """Replace the whole table at ``path`` with ``df``, partitioned by ``date``; rows that already lie by date needn't be spread."""
+    (spread_by_date(df) if spread else df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
 def replace_date_partitions(df: DataFrame, path: str) -> None:

@@ -23,6 +23,13 @@ def test_clean_log_and_figures_match_sql(spark, folder):
     assert_same(upkeep.nightly_category_refresh(spark, folder), folder, upkeep.NIGHTLY_CATEGORY_REFRESH_SQL)
 
 
+def test_clean_actions_lie_by_date(spark, sf001):
+    """Tasks hold one range of days after the other, so the table is written without another shuffle."""
+    clean = clean_actions(scan_table(spark, sf001, "user_visit_action"))
+    tasks = clean.groupBy(F.spark_partition_id().alias("task")).agg(F.min("date").alias("low"), F.max("date").alias("high")).orderBy("task").collect()
+    assert len(tasks) > 1 and all(a.high <= b.low for a, b in zip(tasks, tasks[1:], strict=False))
+
+
 def test_clean_log_replaces_the_table(spark, sf0001):
     path = tempfile.mkdtemp(prefix="run-clean-") + "/table"
     old = scan_table(spark, sf0001, "user_visit_action").limit(5).withColumn("date", F.lit("1999-01-01"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import action_kind, format_percent, normalize_keyword, split_ids, text_seconds
 from clickscope.operators import actions as act
+from clickscope.operators.cleaning import COPY_KEYS, tasks_for
 from clickscope.operators.funnel import DEFAULT_FLOW, flow_steps, funnel_completion, page_conversion
 from clickscope.operators.ranking import top_n_per_group
 from clickscope.operators.sequences import dwell_steps, session_exits, transition_counts
@@ -602,8 +603,9 @@ FROM user_visit_action WHERE date <> substr(action_time, 1, 10) GROUP BY 1, 2
 
 def duplicate_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action rows logged more than once (all 13 columns equal, NULL equal to NULL) and their copies."""
+    actions = _actions(spark, data_dir)
     return (
-        _actions(spark, data_dir)
+        actions.repartition(tasks_for(actions), *COPY_KEYS)
         .groupBy(*ACTION_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") >= 2)

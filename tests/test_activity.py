@@ -41,3 +41,9 @@ def test_job_matches_sql(spark, data_root, job, sql, folder):
 
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), d, sql)
+
+
+def test_copies_meet_before_they_are_counted(spark, sf001):
+    """No task holds the distinct rows of a whole input file in its memory."""
+    plan = A.duplicate_action_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")

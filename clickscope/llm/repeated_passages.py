@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from clickscope.llm.words import portions
 LENGTH = 50
 ROWS_PER_BATCH = 100_000
 ANCHORS_PER_BUCKET = 50_000
+# Suffixes are looked into in so many passes over the texts: each keeps that share of them on local disks.
+PASSES = 2
 
 
 def _join_texts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +51,7 @@ def _anchor_places(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[n
 
 
 def list_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """One row per batch of texts and anchor hash: anchor, first and last doc_id that have it."""
+    """One row per batch of texts and anchor hash: anchor, and whether several documents of the batch have it."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -59,9 +62,9 @@ def list_anchors(docs: DataFrame, length: int) -> DataFrame:
                 keys, starts = np.unique(hashes[order], return_index=True)
                 if len(keys):
                     low, high = np.minimum.reduceat(ids[order], starts), np.maximum.reduceat(ids[order], starts)
-                    yield pd.DataFrame({"anchor": keys.view(np.int64), "low": low, "high": high})
+                    yield pd.DataFrame({"anchor": keys.view(np.int64), "several": low < high})
 
-    return docs.select("doc_id", "text").mapInPandas(find, "anchor long, low long, high long")
+    return docs.select("doc_id", "text").mapInPandas(find, "anchor long, several boolean")
 
 
 def anchored_runs(bounds: np.ndarray, length: int, text: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,8 +83,13 @@ def anchored_runs(bounds: np.ndarray, length: int, text: np.ndarray, place: np.n
     return starts, np.minimum(np.append(starts[1:], np.iinfo(np.int64).max), bounds[text + 1] - length + 1)
 
 
-def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray) -> DataFrame:
-    """Runs of suffixes whose anchor may stand in another document.
+def _in_first(found: pd.DataFrame) -> pd.Series:
+    """Whether each run's document is the first one that has the same bytes as a run."""
+    return found["doc_id"] == found.groupby("data", sort=False)["doc_id"].transform("min")
+
+
+def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray, part: int = 0, parts: int = 1) -> DataFrame:
+    """Runs of suffixes whose anchor may stand in another document, of one of ``parts`` equal parts of all anchors.
 
     Returns deal, doc_id, start, windows and data, the bytes of the run,
     whose suffixes begin at its first ``windows`` places. Of equal runs in
@@ -97,7 +105,9 @@ def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray) -> DataFrame:
                 data, bounds = _join_texts(frame["text"].iloc[rows])
                 text, place, hashes = _anchor_places(data, bounds, length)
                 starts, ends = anchored_runs(bounds, length, text, place, hashes) if len(place) else (place, place)
-                kept = np.flatnonzero((ends > starts) & may_hold(shared, hashes))
+                # By the upper bits, as the lower ones choose the slot.
+                mine = (hashes >> np.uint64(40)) % np.uint64(parts) == part
+                kept = np.flatnonzero((ends > starts) & mine & may_hold(shared, hashes))
                 raw = data.tobytes()
                 found = pd.DataFrame({
                     "deal": hashes[kept].view(np.int64),
@@ -106,7 +116,7 @@ def cut_suffixes(docs: DataFrame, length: int, shared: np.ndarray) -> DataFrame:
                     "windows": ends[kept] - starts[kept],
                     "data": [raw[a : b + length - 1] for a, b in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True)],
                 })
-                known = found["doc_id"] > found.groupby("data")["doc_id"].transform("min")
+                known = ~_in_first(found)
                 yield found[~known]
                 repeats = found[known].drop(columns="data")
                 apart = (repeats["doc_id"] != repeats["doc_id"].shift()) | (repeats["start"] != (repeats["start"] + repeats["windows"]).shift())
@@ -136,7 +146,8 @@ def find_repeats(suffixes: DataFrame, length: int, buckets: int) -> DataFrame:
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         family = SuffixFamily(length)
         for rows in _in_batches(frames):
-            known = rows["data"].str.len().to_numpy() == 0
+            # Without data, or with that of an earlier document's run, every suffix is a repeat.
+            known = (rows["data"].str.len() == 0).to_numpy() | ~_in_first(rows).to_numpy()
             yield _spans(rows[known], np.ones(int(rows["windows"][known].sum()), bool), length)
             new = rows[~known]
             if len(new):
@@ -194,14 +205,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = docs.sparkSession
     rounds = saved(spark, "repeats")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    anchors = list_anchors(texts, length).groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    anchors = list_anchors(texts, length).groupBy("anchor").agg(((F.count("*") > 1) | F.max("several")).alias("shared"))
     with brief_shuffles(spark):
-        shared = rounds.save(anchors.where("low < high").select("anchor"))
+        shared = rounds.save(anchors.where("shared").select("anchor"))
         count = shared.count()
-        suffixes = cut_suffixes(texts, length, slot_flags(shared, "anchor", slots_for(count)))
-        buckets = max(spark.sparkContext.defaultParallelism, -(-count // ANCHORS_PER_BUCKET))
-        spans = rounds.save(find_repeats(suffixes, length, buckets))
-    gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+        flags = slot_flags(shared, "anchor", slots_for(count))
+        buckets = max(spark.sparkContext.defaultParallelism, -(-count // (PASSES * ANCHORS_PER_BUCKET)))
+        spans = [rounds.save(find_repeats(cut_suffixes(texts, length, flags, part, PASSES), length, buckets)) for part in range(PASSES)]
+    gathered = reduce(DataFrame.union, spans).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return texts.join(gathered, "doc_id", "left").mapInPandas(_keep_rest, schema)
 

@@ -50,6 +50,8 @@ def find_anchors(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _beginnings(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """The ``length`` bytes from each of ``places`` on, as values that sort like the suffixes there."""
+    if length == 1:
+        return data[places]
     every = np.ndarray(max(0, len(data) - length + 1), f"S{length}", np.ascontiguousarray(data).data, 0, (1,))
     return every[places]
 
@@ -78,10 +80,11 @@ class SuffixArray:
 class SuffixFamily:
     """Suffix arrays of all bytes seen so far, each at least twice as large as the next.
 
-    Suffixes are ordered by, and match in, their first ``length`` bytes.
+    Suffixes are ordered by, and match in, their first ``length`` bytes. With
+    a length of 1, data may be of other values than bytes, such as hashes.
     """
 
-    def __init__(self, length: int) -> None:
+    def __init__(self, length: int = 1) -> None:
         self.length = length
         self.levels: list[SuffixArray] = []
 
@@ -96,13 +99,18 @@ class SuffixFamily:
         matches[order[~_starts(both[order])]] = True
         return order, matches[len(level.places) :]
 
-    def add(self, data: np.ndarray, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Add the suffixes at ``places`` of ``data``, of later documents in order; tells which also begin in an earlier document.
+    def add(self, data: np.ndarray, *suffixes: np.ndarray) -> np.ndarray:
+        """Add suffixes of ``data``, of later documents in order; tells which also begin in an earlier document.
+
+        ``suffixes`` are their places and documents, or the documents alone
+        if a suffix begins at every place.
 
         The batch gets a suffix array of its own, which is scanned against
         every level. What no level has becomes the last level, and levels
         are merged while one is less than twice as large as the next.
         """
+        *given, documents = suffixes
+        places = given[0] if given else np.arange(len(data))
         beginnings = _beginnings(data, places, self.length)
         order = np.argsort(beginnings, kind="stable")
         ordered, of = beginnings[order], documents[order]

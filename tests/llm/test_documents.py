@@ -14,7 +14,7 @@ from clickscope.llm.archives import read_archives, write_archives
 from clickscope.llm.decontamination import find_passages
 from clickscope.llm.languages import identify_languages
 from clickscope.llm.mixing import mix_sources, mixed_documents
-from clickscope.llm.repeated_passages import remove_repeats
+from clickscope.llm.repeated_passages import cut_suffixes, remove_repeats
 from clickscope.llm.sharding import shard_rows
 from clickscope.llm.similar_documents import similar_documents
 from clickscope.llm.tables import saved
@@ -238,3 +238,12 @@ def test_corpus_keeps_no_document_predicted_toxic(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, model: docs.select("doc_id", (F.col("doc_id") / 10).alias("score")))
     kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
     assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
+def test_passes_share_the_suffixes(spark):
+    """Each pass over the texts keeps its share of the suffixes on disk, and none is left out."""
+    docs = spark.range(60).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 40), k -> sha2(concat(id div 2, '-', k), 256))) text")
+    every = np.full(1 << 10, 255, np.uint8)
+    whole, *halves = ({(r.doc_id, r.start, r.windows) for r in cut_suffixes(docs, 50, every, part, parts).where("length(data) > 0").collect()} for part, parts in ((0, 1), (0, 2), (1, 2)))
+    assert halves[0] | halves[1] == whole and not halves[0] & halves[1]
+    assert all(0.4 < len(half) / len(whole) < 0.6 for half in halves)

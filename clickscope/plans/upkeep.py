@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.operators.actions import explode_categories
-from clickscope.operators.cleaning import clean_actions
+from clickscope.operators.cleaning import clean_actions, unify_actions
 from clickscope.plans.loads import read_action_table
 from clickscope.plans.sqlparts import CATEGORIES_SQL, KIND_SQL
 from clickscope.sources import work
-from clickscope.sources.tables import USER_VISIT_ACTION, scan_table
+from clickscope.sources.tables import ACTION_COLUMNS, USER_VISIT_ACTION, scan_table
 from clickscope.sources.writers import write_partitioned
 from clickscope.streaming import keyed
 
@@ -33,6 +33,8 @@ FROM user_visit_action
 
 # ---------------------------------------------------------------- nightly category figures
 
+# So many late rows at most are sent to every task, to find the stored actions that they may copy.
+MOST_SENT = 500_000
 FIGURE_KEYS = ["day", "category_id"]
 FIGURE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FIGURE_KEYS]
@@ -49,6 +51,24 @@ def daily_category_figures(actions: DataFrame) -> DataFrame:
     )
 
 
+def new_actions(rows: DataFrame, store: str, number: int, sizes: dict[str, int]) -> DataFrame:
+    """The actions of partition ``number`` that no earlier one has, each once; ``sizes`` counts its rows by day.
+
+    Most rows are of one day, of which earlier partitions have little. Of
+    the other days, only the sessions that late rows belong to are compared.
+    """
+    spark = rows.sparkSession
+    stored = keyed.read_changes(spark, f"{store}/actions", USER_VISIT_ACTION, before=number, where=F.col("date").isin(list(sizes)))
+    main = F.col("date") == max(sizes, key=sizes.get, default=None)
+    late = rows.where(~main).select(F.col("date").alias("late_date"), F.col("session_id").alias("late_session")).distinct()
+    if sum(sizes.values()) - max(sizes.values(), default=0) <= MOST_SENT:
+        late = F.broadcast(late)
+    same = (F.col("date") == F.col("late_date")) & F.col("session_id").eqNullSafe(F.col("late_session"))
+    earlier = stored.where(main).unionByName(stored.where(~main).join(late, same, "left_semi"))
+    first = rows.withColumn(keyed.BATCH_COL, F.lit(number).cast("bigint")).unionByName(earlier).groupBy(*ACTION_COLUMNS).agg(F.min(keyed.BATCH_COL).alias("first"))
+    return first.where(F.col("first") == number).drop("first")
+
+
 def take_in_partition(rows: DataFrame, store: str, number: int) -> None:
     """Take partition ``number`` of the action log into the store: its new actions, and the figures of the days they belong to.
 
@@ -58,16 +78,12 @@ def take_in_partition(rows: DataFrame, store: str, number: int) -> None:
     stopped halfway is completed by running it again.
     """
     spark = rows.sparkSession
-    batch = clean_actions(rows).persist()
-    try:
-        # The day itself and those of late rows: a few dates.
-        touched = F.col("date").isin([r.date for r in batch.select("date").distinct().collect()])
-        earlier = keyed.read_changes(spark, f"{store}/actions", USER_VISIT_ACTION, before=number, where=touched)
-        keyed.write_batch(batch.subtract(earlier.select(batch.columns)), f"{store}/actions", number, partition_by=["date"])
-        known = keyed.read_changes(spark, f"{store}/actions", USER_VISIT_ACTION, before=number + 1, where=touched)
-        keyed.update_table(daily_category_figures(known), f"{store}/figures", number, FIGURE_KEYS, FIGURE_SCHEMA)
-    finally:
-        batch.unpersist()
+    unified = unify_actions(rows)
+    # The day itself and those of late rows: a few dates.
+    sizes = {r["date"]: r["count"] for r in unified.where(F.col("date").isNotNull()).groupBy("date").count().collect()}
+    keyed.write_batch(new_actions(unified, store, number, sizes), f"{store}/actions", number, partition_by=["date"])
+    known = keyed.read_changes(spark, f"{store}/actions", USER_VISIT_ACTION, before=number + 1, where=F.col("date").isin(list(sizes)))
+    keyed.update_table(daily_category_figures(known), f"{store}/figures", number, FIGURE_KEYS, FIGURE_SCHEMA)
 
 
 def read_category_figures(spark: SparkSession, store: str) -> DataFrame:

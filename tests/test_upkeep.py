@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clickscope.operators.cleaning import clean_actions
+from clickscope.operators.cleaning import clean_actions, unify_actions
 from clickscope.plans import reach, upkeep, warehouse
 from clickscope.sources.tables import scan_table
 from clickscope.sources.writers import write_partitioned
@@ -71,3 +71,18 @@ def test_warehouse_reports_match_sql_and_replace_the_last_run(spark, sf001, sf00
     assert_same(warehouse.warehouse_report_run(spark, sf001), sf001, warehouse.WAREHOUSE_REPORT_SQL)
     runs = {r.task_id for t in list(warehouse.REPORT_ROWS)[:3] for r in spark.table(t).select("task_id").distinct().collect()}
     assert len(runs) == 1
+
+
+def test_only_sessions_of_late_rows_are_compared(spark, sf0001):
+    """The stored day before isn't shuffled whole for the few late rows that may copy its actions."""
+    actions = unify_actions(scan_table(spark, sf0001, "user_visit_action")).distinct()
+    first, second = (r.date for r in actions.select("date").distinct().orderBy("date").limit(2).collect())
+    store = tempfile.mkdtemp(prefix="run-figures-")
+    upkeep.take_in_partition(actions.where(F.col("date") == first), store, 0)
+    copies = actions.where(F.col("date") == first).limit(3)
+    rows = actions.where(F.col("date") == second).unionByName(copies).unionByName(copies.withColumn("page_id", F.lit(-5).cast("bigint")))
+    sizes = {r["date"]: r["count"] for r in rows.groupBy("date").count().collect()}
+    new = upkeep.new_actions(rows, store, 1, sizes)
+    assert "BroadcastHashJoin" in new._jdf.queryExecution().executedPlan().toString()
+    assert new.where(F.col("date") == first).count() == new.where("page_id = -5").count() == 3
+    assert new.count() == sizes[second] + 3

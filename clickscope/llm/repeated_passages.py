@@ -25,8 +25,10 @@ from clickscope.llm.tables import brief_shuffles, read_table, saved
 from clickscope.llm.words import portions
 
 LENGTH = 50
-ROWS_PER_BATCH = 100_000
+ROWS_PER_BATCH = 20_000
 ANCHORS_PER_BUCKET = 50_000
+# A task looks into its anchors in so many parts, one after the other, and holds the suffixes of one of them only.
+PARTS_PER_BUCKET = 10
 # Suffixes are looked into in so many passes over the texts: each keeps that share of them on local disks.
 PASSES = 2
 
@@ -144,12 +146,14 @@ def find_repeats(suffixes: DataFrame, length: int, buckets: int) -> DataFrame:
     """Byte ranges of documents that earlier documents have: doc_id, low, high."""
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        family = SuffixFamily(length)
+        part = family = None
         for rows in _in_batches(frames):
+            if rows["part"].iloc[0] != part:
+                part, family = rows["part"].iloc[0], SuffixFamily(length)
             # Without data, or with that of an earlier document's run, every suffix is a repeat.
             known = (rows["data"].str.len() == 0).to_numpy() | ~_in_first(rows).to_numpy()
-            yield _spans(rows[known], np.ones(int(rows["windows"][known].sum()), bool), length)
-            new = rows[~known]
+            whole, new = rows[known], rows[~known]
+            yield pd.DataFrame({"doc_id": whole["doc_id"], "low": whole["start"], "high": whole["start"] + whole["windows"] + length - 1})
             if len(new):
                 windows = new["windows"].to_numpy()
                 sizes = windows + length - 1
@@ -157,21 +161,25 @@ def find_repeats(suffixes: DataFrame, length: int, buckets: int) -> DataFrame:
                 data = np.frombuffer(b"".join(new["data"]), np.uint8)
                 yield _spans(new, family.add(data, inside, np.repeat(new["doc_id"].to_numpy(), windows)), length)
 
-    placed = suffixes.repartition(buckets, "deal").sortWithinPartitions("doc_id")
+    parted = suffixes.withColumn("part", F.pmod(F.xxhash64("deal"), F.lit(PARTS_PER_BUCKET)))
+    placed = parted.repartition(buckets, "deal").sortWithinPartitions("part", "doc_id")
     return placed.mapInPandas(scan, "doc_id long, low long, high long")
 
 
 def _in_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows sorted by document in batches of about ROWS_PER_BATCH, none of which parts a document."""
+    """Rows sorted by part and document in batches of about ROWS_PER_BATCH, each of one part, none of which cuts a document."""
     held = None
     for frame in frames:
-        held = frame if held is None else pd.concat([held, frame])
+        if not len(frame):
+            continue
+        *ended, held = (rows for _, rows in (frame if held is None else pd.concat([held, frame])).groupby("part"))
+        yield from ended
         if len(held) >= ROWS_PER_BATCH:
             last = held["doc_id"] == held["doc_id"].iloc[-1]
             if not last.all():
                 yield held[~last]
                 held = held[last]
-    if held is not None and len(held):
+    if held is not None:
         yield held
 
 

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from clickscope.llm.archives import read_archives, write_archives
 from clickscope.llm.decontamination import find_passages
 from clickscope.llm.languages import identify_languages
 from clickscope.llm.mixing import mix_sources, mixed_documents
-from clickscope.llm.repeated_passages import cut_suffixes, remove_repeats
+from clickscope.llm.repeated_passages import _in_batches, cut_suffixes, remove_repeats
 from clickscope.llm.sharding import shard_rows
 from clickscope.llm.similar_documents import similar_documents
 from clickscope.llm.tables import saved
@@ -70,6 +71,15 @@ def test_repeats_match_brute_force(docs, none):
     assert remove_repeats(none).count() == 0
 
 
+def test_suffixes_are_looked_into_in_small_batches():
+    """A batch holds one part only, few rows, and every row that a document has in the part."""
+    rows = pd.DataFrame({"part": np.arange(90_000) // 30_000, "doc_id": np.arange(90_000) % 30_000 // 7})
+    batches = list(_in_batches(rows[i : i + 10_000] for i in range(0, 90_001, 10_000)))
+    assert pd.concat(batches).equals(rows)
+    assert all(b["part"].nunique() == 1 and len(b) <= 30_000 for b in batches)
+    assert sum(len(b.groupby(["part", "doc_id"])) for b in batches) == len(rows.drop_duplicates())
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_match_brute_force(docs, none, length, percent):
     sets = []

@@ -20,6 +20,9 @@ from clickscope.sources.tables import Tables
 BASKET_SUPPORT = "0.002"
 PATH_SUPPORT = "0.02"
 ANY_LENGTH = 2**31 - 1
+# The miner looks into what follows a path in one task, and deals paths over as many tasks as its input has.
+LEAST_MINING_TASKS = 64
+SESSIONS_PER_MINING_TASK = 20_000
 
 
 def exact_support(support: str, rows: int) -> float:
@@ -73,7 +76,8 @@ def frequent_paths(sessions: DataFrame, support: str = PATH_SUPPORT) -> DataFram
     saved = work.Rounds(sessions.sparkSession, "paths").save(sessions.select(sequences))
     n = saved.count()
     miner = PrefixSpan(minSupport=exact_support(support, n), maxPatternLength=ANY_LENGTH)
-    found = miner.findFrequentSequentialPatterns(saved).where(F.size("sequence") > 1)
+    dealt = saved.repartition(max(LEAST_MINING_TASKS, n // SESSIONS_PER_MINING_TASK))
+    found = miner.findFrequentSequentialPatterns(dealt).where(F.size("sequence") > 1)
     return found.select(
         F.array_join(F.transform("sequence", lambda s: s[0].cast("string")), "->").alias("path"),
         F.size("sequence").alias("pages"),

@@ -64,6 +64,14 @@ def test_paths_match_brute_force(spark):
     assert got == want
 
 
+def test_path_mining_is_dealt_over_many_tasks(spark, monkeypatch):
+    """Also where the sessions come from one small file, what follows each page is looked into by another task."""
+    tasks, mine = [], patterns.PrefixSpan.findFrequentSequentialPatterns
+    monkeypatch.setattr(patterns.PrefixSpan, "findFrequentSequentialPatterns", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or mine(self, rows))
+    assert patterns.frequent_paths(spark.createDataFrame([([1, 2],)] * 50, "pages array<long>").coalesce(1)).count() == 1
+    assert tasks == [patterns.LEAST_MINING_TASKS]
+
+
 def test_paths_of_a_folder(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = {tuple(map(int, r.path.split("->"))): r.sessions for r in patterns.frequent_page_paths(spark, folder).collect()}

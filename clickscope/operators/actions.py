@@ -62,35 +62,44 @@ def cohort_actions(
     return acts.join(kept_users, "user_id", "inner").select(*ACTION_COLUMNS, *user_columns)
 
 
-def request_cohorts(actions: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
-    """Cohort actions of several report requests at once, tagged by ``task_id``.
+def _segment() -> Column:
+    """What decides which requests want an action: its date and its user's age, as one text that is NULL without a date."""
+    return F.concat("date", F.lit("/"), F.coalesce(F.col("age").cast("string"), F.lit("")))
+
+
+def request_segments(actions: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
+    """The segments (date and age) that each report request wants: task_id, date, segment.
 
     ``requests`` holds task_id, start_date, end_date, start_age, end_age with
-    the same skipping rules as :func:`cohort_actions`. The date bounds are
-    first resolved against the distinct ``date`` values of the log into a
-    (task_id, date) table -- requests x days, bounded by the calendar, not
-    by the log's volume -- so the action log meets the requests in an
-    equi-join on ``date``, which a date-partitioned table can also use to
-    skip partitions no request wants. Every request's cohort comes out of
-    a single scan.
+    the same skipping rules as :func:`cohort_actions`. The bounds are resolved
+    against the distinct dates of the log and ages of the users: requests x
+    days x ages, bounded by the calendar, not by the log's volume.
     """
     r = requests.select("task_id", "start_date", "end_date", "start_age", "end_age")
-    dates = actions.select("date").distinct()
     date_ok = (
         (F.col("start_date").isNull() | (F.col("start_date") == "") | (F.col("date") >= F.col("start_date")))
         & (F.col("end_date").isNull() | (F.col("end_date") == "") | (F.col("date") <= F.col("end_date")))
     )
-    task_dates = dates.join(F.broadcast(r), date_ok, "inner").select("task_id", "date", "start_age", "end_age")
-    dated = actions.join(task_dates, "date", "inner")
     age_ok = (
         (F.coalesce(F.col("start_age"), F.lit(0)) <= 0) | (F.col("age") >= F.col("start_age"))
     ) & ((F.coalesce(F.col("end_age"), F.lit(0)) <= 0) | (F.col("age") <= F.col("end_age")))
-    u = users.select("user_id", "age")
-    return (
-        dated.join(u, "user_id", "inner")
-        .where(age_ok)
-        .select("task_id", *ACTION_COLUMNS)
-    )
+    dates = actions.where(F.col("date").isNotNull()).select("date").distinct()
+    ages = users.select("age").distinct()
+    dated = dates.join(F.broadcast(r), date_ok, "inner")
+    return ages.join(F.broadcast(dated), age_ok, "inner").select("task_id", "date", _segment().alias("segment"))
+
+
+def request_cohorts(actions: DataFrame, users: DataFrame, segments: DataFrame) -> DataFrame:
+    """The actions that any of several report requests wants, with their ``segment``.
+
+    ``segments`` (:func:`request_segments`) tells which requests want a
+    segment, so an action stands here once per matching user row, however
+    many requests want it. The log is first met by date, which a
+    date-partitioned table can use to skip partitions no request wants.
+    """
+    dated = actions.join(F.broadcast(segments.select("date").distinct()), "date", "left_semi")
+    tagged = dated.join(users.select("user_id", "age"), "user_id", "inner").withColumn("segment", _segment())
+    return tagged.join(F.broadcast(segments.select("segment").distinct()), "segment", "left_semi").select("segment", *ACTION_COLUMNS)
 
 
 def classify_actions(actions: DataFrame) -> DataFrame:
@@ -149,6 +158,13 @@ def top_categories(actions: DataFrame, n: int = 10, group_keys: Sequence[str] =
     return out.select(*group_keys, "category_id", "click_count", "order_count", "pay_count")
 
 
+def request_top_categories(cohort: DataFrame, segments: DataFrame, n: int = 10) -> DataFrame:
+    """The n best categories of each request; categories are counted by segment before requests add them up."""
+    counts = category_counts(cohort, ["segment"]).join(F.broadcast(segments.select("task_id", "segment")), "segment")
+    sums = [F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
+    return top_n_per_group(counts.groupBy("task_id", "category_id").agg(*sums), ["task_id"], category_order(), n)
+
+
 def category_session_counts(actions: DataFrame, group_keys: Sequence[str] = ()) -> DataFrame:
     """Actions per (category, session) naming the category; a list names each id once."""
     exploded = explode_categories(
@@ -162,22 +178,29 @@ def category_session_counts(actions: DataFrame, group_keys: Sequence[str] = ())
 
 
 def top_category_sessions(
-    actions: DataFrame, categories: DataFrame, n: int = 10, group_keys: Sequence[str] = ()
+    actions: DataFrame,
+    categories: DataFrame,
+    n: int = 10,
+    group_keys: Sequence[str] = (),
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """The n sessions with most actions naming each of the given categories.
 
     ``categories`` is a bounded top-n list, broadcast into a semi join that
     keeps only rows of those categories before the (category, session)
-    count; ties are broken by session_id.
+    count; ties are broken by session_id. With ``segments`` (the group keys
+    and a segment), actions carry a ``segment`` instead of the group keys and
+    count in every group that wants it.
     """
-    wanted = F.broadcast(categories.select(*group_keys, "category_id").distinct())
+    wanted = categories.select(*group_keys, "category_id").distinct()
+    keys, how = list(group_keys), "left_semi"
+    if segments is not None:
+        wanted, keys, how = wanted.join(segments.select(*group_keys, "segment"), keys), ["segment"], "inner"
     exploded = explode_categories(
-        actions.select(
-            *group_keys, "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
-        ),
+        actions.select(*keys, "session_id", "click_category_id", "order_category_ids", "pay_category_ids"),
         distinct_items=True,
-        keep=[*group_keys, "session_id"],
-    ).join(wanted, [*group_keys, "category_id"], "left_semi")
+        keep=[*keys, "session_id"],
+    ).join(F.broadcast(wanted), [*keys, "category_id"], how)
     counts = exploded.groupBy(*group_keys, "category_id", "session_id").agg(F.count("*").alias("click_count"))
     order: list[Column] = [F.col("click_count").desc(), F.col("session_id").asc()]
     return top_n_per_group(counts, [*group_keys, "category_id"], order, n).select(

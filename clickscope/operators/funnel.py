@@ -35,6 +35,7 @@ def page_conversion(
     steps: DataFrame,
     group_keys: Sequence[str] = (),
     step_keys: Sequence[str] | None = None,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """Step-to-step conversion along a flow.
 
@@ -49,6 +50,10 @@ def page_conversion(
     profession); ``step_keys`` (default: the group keys) are the ones the
     steps table carries, so one flow can serve every group. Flow lists are
     parameters of bounded size and are broadcast.
+
+    With ``segments`` (the group keys and a segment), actions carry a
+    ``segment`` instead of the group keys and count in every group that wants
+    it: they are folded once for all groups.
     """
     gk = list(group_keys)
     sk = gk if step_keys is None else list(step_keys)
@@ -57,12 +62,20 @@ def page_conversion(
         F.min("step").alias("step"), F.min("page_flow").alias("page_flow")
     )
     pages = steps.select(*sk, F.explode(F.array("from_page", "to_page")).alias("page_text")).distinct()
-    kept = actions.withColumn("page_text", F.col("page_id").cast("string")).join(
-        F.broadcast(pages), [*sk, "page_text"], "left_semi"
+    page_text = F.col("page_id").cast("string")
+    own = sk if segments is None else []
+    kept = actions.withColumn("page_text", page_text).join(
+        F.broadcast(pages.select(*own, "page_text").distinct()), [*own, "page_text"], "left_semi"
     ).drop("page_text")
     # Saved once, so that the log is read once: views and moves both come from the folded steps.
     keys = [*gk, "session_id"]
-    folded = work.Rounds(actions.sparkSession, "flow-steps").save(session_steps(kept, keys))
+    folded = work.Rounds(actions.sparkSession, "flow-steps").save(
+        session_steps(kept, keys if segments is None else ["segment", "session_id"])
+    )
+    if segments is not None:
+        # Equal steps of two segments stay apart: the move from one to the other is their reload.
+        wanted = F.broadcast(segments.select(*gk, "segment").join(pages, sk))
+        folded = folded.withColumn("page_text", page_text).join(wanted, ["segment", "page_text"]).drop("segment", "page_text")
     views = folded.groupBy(*gk, F.col("page_id").cast("string").alias("from_page")).agg(
         F.sum("copies").alias("views")
     )

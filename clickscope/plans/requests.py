@@ -8,8 +8,7 @@ requests' bounds are later broadcast into the action scan.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import format_percent
@@ -17,6 +16,7 @@ from clickscope.operators import actions as act
 from clickscope.operators.areas import area_product_counts, area_top_products, enrich_clicks
 from clickscope.operators.funnel import page_conversion, request_flow_steps
 from clickscope.sources.tables import Tables
+from clickscope.sources.work import Rounds
 from clickscope.sources.writers import store_report
 
 PARAMS_FIELDS = "startDate:string,endDate:string,startAge:string,endAge:string,targetPageFlow:string"
@@ -36,7 +36,7 @@ NO_PAGE_FLOW = "no_page_flow"
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COHORT_COLUMNS = [
-    "task_id", "session_id", "page_id", "action_time", "click_category_id", "order_category_ids", "pay_category_ids"
+    "segment", "session_id", "page_id", "action_time", "click_category_id", "order_category_ids", "pay_category_ids"
 ]
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
@@ -107,28 +107,38 @@ def valid_requests(parsed: DataFrame) -> DataFrame:
 def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_products: int = 3) -> dict[str, DataFrame]:
     """All four reports for every valid request of the request table.
 
-    The cohorts of all requests come out of one scan of the action log
-    (the request bounds are a broadcast of a few rows); the category,
-    session and funnel reports are then computed per ``task_id`` in single
-    grouped plans rather than one job per request. The area report does
+    The cohorts of all requests come out of one scan of the action log and
+    are kept together, each action once with its segment (date and age), which
+    tells the requests that want it; the category, session and funnel reports
+    are then computed per ``task_id`` in single grouped plans rather than one
+    job per request. The area report does
     not depend on a request and is computed once.
 
     Returns ``rejected`` (task_id, reason), ``categories``, ``sessions``,
     ``conversion`` (each keyed by task_id), ``areas`` and ``cohort``. The
-    cohort is kept (spilling to disk when large; lost blocks are computed
-    again) from before the first report, and the caller unpersists it.
+    cohort is saved in the run's work folder before the first report.
     """
     t = Tables(spark, data_dir)
     parsed = parse_requests(t.task_condition)
-    requests = valid_requests(parsed)
-    # Only what the three cohort reports read, so the cohort kept for the
+    rounds = Rounds(spark, "offline-run")
+    # Short numbers stand for the task ids until the reports are done, as most rows of the run carry one.
+    ranked = valid_requests(parsed).withColumn("number", F.dense_rank().over(Window.orderBy("task_id")))
+    numbered = rounds.save(ranked)
+    requests = numbered.withColumn("task_id", F.col("number")).drop("number")
+    names = F.broadcast(numbered.select("number", "task_id").distinct())
+
+    def named(report: DataFrame) -> DataFrame:
+        return report.withColumnRenamed("task_id", "number").join(names, "number").select(report.columns)
+
+    # Only what the three cohort reports read, so the cohort saved for the
     # run is as narrow as possible.
-    cohort = act.request_cohorts(t.user_visit_action, t.user_info, requests).select(*COHORT_COLUMNS)
-    cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
-    top = act.top_categories(cohort, n, group_keys=["task_id"])
-    sessions = act.top_category_sessions(cohort, top, n, group_keys=["task_id"])
+    segments = rounds.save(act.request_segments(t.user_visit_action, t.user_info, requests))
+    cohort = rounds.save(act.request_cohorts(t.user_visit_action, t.user_info, segments).select(*COHORT_COLUMNS))
+    # Saved, as the session report needs the ranking too.
+    top = rounds.save(act.request_top_categories(cohort, segments, n))
+    sessions = act.top_category_sessions(cohort, top, n, ["task_id"], segments)
     steps = request_flow_steps(requests)
-    conv = page_conversion(cohort, steps, group_keys=["task_id"])
+    conv = page_conversion(cohort, steps, ["task_id"], segments=segments)
     conversion = conv.select("task_id", "page_flow", format_percent("ratio").alias("rate"))
     clicks = enrich_clicks(t.user_visit_action, t.city_info, t.product_info)
     areas = area_top_products(area_product_counts(clicks), top_products).select(
@@ -137,9 +147,9 @@ def offline_reports(spark: SparkSession, data_dir: str, n: int = 10, top_product
     return {
         "rejected": parsed.where(~F.col("valid")).select("task_id", "reason"),
         "cohort": cohort,
-        "categories": top,
-        "sessions": sessions,
-        "conversion": conversion,
+        "categories": named(top),
+        "sessions": named(sessions),
+        "conversion": named(conversion),
         "areas": areas,
     }
 
@@ -159,18 +169,14 @@ def run_offline_tasks(spark: SparkSession, data_dir: str, sink) -> list[str]:
     area_click_top10. Returns the names handed over, in order.
     """
     reports = offline_reports(spark, data_dir)
-    try:
-        written = []
-        for name, key in (
-            ("rejected_requests", "rejected"),
-            ("category_top10", "categories"),
-            ("category_top10_session_count", "sessions"),
-            ("page_conversion_rate", "conversion"),
-            ("area_click_top10", "areas"),
-        ):
-            sink(name, reports[key])
-            written.append(name)
-        return written
-    finally:
-        reports["cohort"].unpersist()
-
+    written = []
+    for name, key in (
+        ("rejected_requests", "rejected"),
+        ("category_top10", "categories"),
+        ("category_top10_session_count", "sessions"),
+        ("page_conversion_rate", "conversion"),
+        ("area_click_top10", "areas"),
+    ):
+        sink(name, reports[key])
+        written.append(name)
+    return written

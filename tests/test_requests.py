@@ -2,6 +2,7 @@ import json
 import re
 
 from clickscope.plans import reports, requests
+from clickscope.sources.tables import Tables
 from tests.oracle import duck
 
 
@@ -90,6 +91,24 @@ def test_offline_run_equals_single_reports(spark, sf001):
         assert got == want, r.task_id
 
 
+def test_session_and_conversion_reports_equal_single_ones(spark, sf0001):
+    run = requests.offline_reports(spark, sf0001)
+    got = {k: [tuple(r) for r in run[k].collect()] for k in ("sessions", "conversion")}
+    for r in requests.parse_task_conditions(spark, sf0001).where("valid").collect():
+        bounds = (spark, sf0001, r.start_date, r.end_date, r.start_age, r.end_age)
+        sessions = reports.category_session_top10_report(*bounds, task_id=r.task_id)
+        rates = reports.page_conversion_report(*bounds, flow=",".join(r.pages), task_id=r.task_id)
+        for key, one in (("sessions", sessions), ("conversion", rates)):
+            assert sorted(x for x in got[key] if x[0] == r.task_id) == sorted(tuple(x) for x in one.select(run[key].columns).collect()), (key, r.task_id)
+
+
+def test_offline_run_keeps_an_action_once(spark, sf0001):
+    """However many requests want it, an action stands in the cohort once per row of its user."""
+    kept = requests.offline_reports(spark, sf0001)["cohort"].count()
+    tables = Tables(spark, sf0001)
+    assert 0 < kept <= tables.user_visit_action.join(tables.user_info, "user_id").count()
+
+
 def test_offline_run_writes_every_report(spark, sf0001):
     seen = {}
     names = requests.run_offline_tasks(spark, sf0001, lambda name, df: seen.__setitem__(name, df.count()))

offline_task_run: a task holds fewer sessions and steps at once

Symptom: The session and page-conversion reports spilled, because a task counted each session once per request and sorted its whole input to find the first step of each day.
Evidence: With 4.5 million actions on 3 executors, 784 MB were shuffled (784 MB read) in 2140 task seconds a GB, without spill. With about 45 MB of execution memory a task, the same run spilled 232 MB to disk.
Fix: Sessions are counted per date and age first, and only those that can be among the best are counted for each request. Folded steps are dealt once, and each day's first steps are found after that.
Effect: at 1 GB of input CPU 1373 -> 1295 s, shuffle 7.40 -> 5.03 GB, spill 0.50 -> 0.00 GB, read 2.73 -> 2.19 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 806 -> 302 MB; at 6 GB of input CPU 8416 -> 5695 s, shuffle 52.87 -> 38.63 GB, spill 17.71 -> 0.12 GB, read 15.08 -> 11.69 GB, longest task 79 -> 18 s, peak JVM execution memory of a task 1644 -> 875 MB; with hot keys, at 1 GB of input CPU 1615 -> 1319 s, shuffle 7.71 -> 5.99 GB, spill 0.83 -> 0.00 GB, read 2.78 -> 2.23 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 806 -> 369 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import action_kind, kind_categories
@@ -193,16 +193,37 @@ def top_category_sessions(
     count in every group that wants it.
     """
     wanted = categories.select(*group_keys, "category_id").distinct()
-    keys, how = list(group_keys), "left_semi"
+    own = list(group_keys) if segments is None else ["segment"]
     if segments is not None:
-        wanted, keys, how = wanted.join(segments.select(*group_keys, "segment"), keys), ["segment"], "inner"
+        wanted = wanted.join(segments.select(*group_keys, "segment"), list(group_keys))
+    named = wanted.select(*own, "category_id").distinct()
     exploded = explode_categories(
-        actions.select(*keys, "session_id", "click_category_id", "order_category_ids", "pay_category_ids"),
+        actions.select(*own, "session_id", "click_category_id", "order_category_ids", "pay_category_ids"),
         distinct_items=True,
-        keep=[*keys, "session_id"],
-    ).join(F.broadcast(wanted), [*keys, "category_id"], how)
-    counts = exploded.groupBy(*group_keys, "category_id", "session_id").agg(F.count("*").alias("click_count"))
+        keep=[*own, "session_id"],
+    ).join(F.broadcast(named), [*own, "category_id"], "left_semi")
+    counts = exploded.groupBy(*own, "category_id", "session_id").agg(F.count("*").alias("click_count"))
     order: list[Column] = [F.col("click_count").desc(), F.col("session_id").asc()]
+    if segments is not None:
+        counts = (
+            _leading_sessions(counts, order, n)
+            .join(F.broadcast(wanted), ["segment", "category_id"])
+            .groupBy(*group_keys, "category_id", "session_id")
+            .agg(F.sum("click_count").alias("click_count"))
+        )
     return top_n_per_group(counts, [*group_keys, "category_id"], order, n).select(
         *group_keys, "category_id", "session_id", "click_count"
     )
+
+
+def _leading_sessions(counts: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The counts per segment, category and session that can matter to the n best sessions of any union of segments.
+
+    A session of one segment is among the best of a union only if it is
+    among the n best of its segment. One that spans segments is added up
+    later, so all its counts stay.
+    """
+    segments_of_session = F.count("*").over(Window.partitionBy("category_id", "session_id"))
+    # A struct, so that a spanning session without an id has a group of its own too.
+    spanning = counts.withColumn("_spanning", F.when(segments_of_session > 1, F.struct("session_id")))
+    return top_n_per_group(spanning, ["segment", "category_id", "_spanning"], order, n).drop("_spanning")

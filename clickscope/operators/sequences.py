@@ -31,7 +31,7 @@ def _stand_in(c: str) -> Column:
     return F.coalesce(F.concat(F.lit("V"), F.col(c).cast("string")), F.lit("N"))
 
 
-def _next_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _next_steps(steps: DataFrame, keys: Sequence[str], folded: bool = False) -> DataFrame:
     """For each step, the next distinct step of its session (NULL for the last).
 
     Adds next_time and next_page. Ordering is (action_time, page_id).
@@ -40,6 +40,10 @@ def _next_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     stitching then partition on the same plain columns, and the join that
     attaches each day's last step to the session's next day reuses the
     window's partitioning instead of shuffling the steps again.
+
+    Steps that are ``folded`` already are dealt once, for the window and the
+    days' first steps alike. Otherwise those first steps are found in the
+    actions themselves, before they are dealt.
     """
     others = [k for k in keys if k != "session_id"]
     stand_ins = {k: f"_g{i}" for i, k in enumerate(others)}
@@ -49,6 +53,10 @@ def _next_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     s = steps.where(F.col("session_id").isNotNull()).withColumn("_day", F.substring("action_time", 1, 10))
     if stand_ins:
         s = s.withColumns({v: _stand_in(k) for k, v in stand_ins.items()})
+    first = ["action_time", "page_id"]
+    if folded:
+        # With the same columns in both branches, they share the shuffle.
+        s, first = s.repartition(*part), [*first, "copies"]
     w = Window.partitionBy(*part).orderBy("action_time", "page_id")
     within = s.select(
         "*",
@@ -56,7 +64,7 @@ def _next_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.lead("page_id").over(w).alias("next_page"),
     )
     # First step of each (session, day), lined up with the session's previous active day.
-    firsts = s.groupBy(*part).agg(F.min(F.struct("action_time", "page_id")).alias("_first"))
+    firsts = s.groupBy(*part, *(others if folded else ())).agg(F.min(F.struct(*first)).alias("_first"))
     wd = Window.partitionBy(*part[:-1]).orderBy("_day")
     following = firsts.select(*part, F.lead("_first").over(wd).alias("_next_first"))
     stitched = within.join(following, part, "left").select(
@@ -76,17 +84,17 @@ def neighbor_pairs(actions: DataFrame, keys: Sequence[str] = ("session_id",)) ->
     Copies of one step give copies-1 reload moves (p -> p); each step with
     a successor gives one move to the successor's page.
     """
-    return pairs_from_steps(session_steps(actions, keys), keys)
+    return pairs_from_steps(session_steps(actions, keys), keys, folded=False)
 
 
-def pairs_from_steps(steps: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
-    """Page moves of already folded steps (keys, action_time, page_id, copies).
+def pairs_from_steps(steps: DataFrame, keys: Sequence[str] = ("session_id",), folded: bool = True) -> DataFrame:
+    """Page moves of steps (keys, action_time, page_id, copies), ``folded`` already unless this plan still does it.
 
     Each step yields at most two move rows from one pass: its reloads and
     its move to the next step. (Two filtered branches of the ordered steps
     would each recompute the ordering.)
     """
-    nxt = _next_steps(steps, keys)
+    nxt = _next_steps(steps, keys, folded)
     move = "struct<from_page:bigint,to_page:bigint,moves:bigint>"
     reload = F.when(
         F.col("copies") > 1,

@@ -3,6 +3,7 @@
 import pytest
 
 from clickscope.operators.funnel import flow_steps, page_conversion
+from clickscope.operators.sequences import pairs_from_steps
 from clickscope.plans import activity, ads, reports, requests, sketches
 from clickscope.sources.tables import scan_table
 
@@ -49,6 +50,14 @@ def test_page_moves_shuffle_the_steps_once(spark, sf0001):
     assert len(steps_shuffles) == 1, steps_shuffles
 
 
+def test_moves_and_days_share_one_shuffle_of_stored_steps(spark):
+    rows = [("s", "2024-01-01 10:00:00", 1, 2), ("s", "2024-01-02 10:00:00", 2, 1), (None, "2024-01-02 10:00:00", 2, 1)]
+    steps = spark.createDataFrame(rows, "session_id string, action_time string, page_id long, copies long")
+    moves = pairs_from_steps(steps)
+    assert sorted(tuple(r) for r in moves.collect()) == [("s", 1, 1, 1), ("s", 1, 2, 1)]
+    assert "ReusedExchange" in _plan(moves)
+
+
 def test_page_conversion_reads_the_log_for_its_steps_alone(spark, sf0001):
     plan = _plan(page_conversion(scan_table(spark, sf0001, "user_visit_action"), flow_steps(spark)))
     assert "flow-steps" in plan and "user_visit_action" not in plan

@@ -1,6 +1,7 @@
 import json
 import re
 
+from clickscope.operators.actions import top_category_sessions
 from clickscope.plans import reports, requests
 from clickscope.sources.tables import Tables
 from tests.oracle import duck
@@ -109,6 +110,22 @@ def test_offline_run_keeps_an_action_once(spark, sf0001):
     assert 0 < kept <= tables.user_visit_action.join(tables.user_info, "user_id").count()
 
 
+def test_sessions_are_counted_by_segment_before_requests_add_them_up(spark):
+    """A session second in both of its segments leads their union; one without an id counts too."""
+    sessions = {("s1", "a"): 5, ("s1", "both"): 4, ("s2", "b"): 5, ("s2", "both"): 4, ("s1", None): 3, ("s2", None): 3}
+    rows = [(segment, session, 7, None, None) for (segment, session), times in sessions.items() for _ in range(times)]
+    actions = spark.createDataFrame(rows, "segment string, session_id string, click_category_id long, order_category_ids string, pay_category_ids string")
+    segments = spark.createDataFrame([(1, "s1"), (2, "s2"), (3, "s1"), (3, "s2")], "task_id int, segment string")
+    top = spark.createDataFrame([(k, "7") for k in (1, 2, 3)], "task_id int, category_id string")
+
+    def best(n):
+        return top_category_sessions(actions, top, n, ["task_id"], segments)
+
+    assert {tuple(r) for r in best(1).collect()} == {(1, "7", "a", 5), (2, "7", "b", 5), (3, "7", "both", 8)}
+    assert {tuple(r)[2:] for r in best(2).where("task_id = 3").collect()} == {("both", 8), (None, 6)}
+    assert "hashpartitioning(segment" in best(1)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_offline_run_writes_every_report(spark, sf0001):
     seen = {}
     names = requests.run_offline_tasks(spark, sf0001, lambda name, df: seen.__setitem__(name, df.count()))

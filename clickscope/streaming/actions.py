live_page_conversion_stream: a batch orders its sessions once

Symptom: Each batch read the stored steps and worked out the moves of its sessions again for every table it updates.
Evidence: Over 0.45 million actions, 61 MB were shuffled in 1617 task seconds a GB; the run had 80 stages and joined the same steps many times.
Fix: The joined steps and the changed moves of a batch are kept until its tables are written. One full join brings new and stored steps together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 539 s, shuffle 6.26 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 11.21 -> 3.76 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 294 -> 310 MB; at 6 GB of input CPU 3176 -> 1894 s, shuffle 37.45 -> 15.76 GB, spill 13.04 -> 9.57 GB, read 55.61 -> 19.56 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 830 -> 542 s, shuffle 6.60 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 3.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -14,6 +14,8 @@ per-step totals, so its work follows the batch, not the whole history.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -240,11 +242,11 @@ VIEW_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructFiel
 RATE_SCHEMA = T.StructType([T.StructField("page_flow", T.StringType()), T.StructField("rate", T.StringType())])
 
 
-def _add(delta: DataFrame, old: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``old + delta`` per key for the keys in ``delta`` (absent old counts as 0)."""
-    return delta.join(old.select(*keys, F.col(value).alias("_old")), keys, "left").select(
-        *keys, (F.coalesce("_old", F.lit(0)) + F.col("_d")).cast("bigint").alias(value)
-    )
+def _add(delta: DataFrame, old: DataFrame, keys: list[str], value: str, how: str = "left") -> DataFrame:
+    """``old + delta`` per key for the keys in ``delta`` (absent old counts as 0), or with "full" for all keys, with ``_d``."""
+    both = delta.join(old.select(*keys, F.col(value).alias("_old")), keys, how)
+    total = F.coalesce("_old", F.lit(0)) + F.coalesce("_d", F.lit(0))
+    return both.select(*keys, total.cast("bigint").alias(value), *(["_d"] if how == "full" else []))
 
 
 def start_page_conversion(
@@ -272,20 +274,26 @@ def start_page_conversion(
     kept = cohort.where(F.col("page_id").cast("string").isin(pages)).select(*STEP_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add = batch.groupBy(*STEP_KEYS).agg(F.count("*").alias("_d")).persist()
-        try:
+        with ExitStack() as kept_frames:
+
+            def keep(df: DataFrame) -> DataFrame:
+                kept_frames.callback(df.unpersist)
+                return df.persist()
+
+            add = keep(batch.groupBy(*STEP_KEYS).agg(F.count("*").alias("_d")))
             touched = add.select("session_id").distinct()
             old_steps = keyed.read_latest(spark, f"{out_dir}/steps", STEP_KEYS, STEP_SCHEMA, before=batch_id).join(
                 touched, "session_id", "left_semi"
             )
-            changed_steps = _add(add, old_steps, STEP_KEYS, "copies")
-            keyed.update_table(changed_steps, f"{out_dir}/steps", batch_id, STEP_KEYS, STEP_SCHEMA)
-            steps_now = old_steps.join(add.select(*STEP_KEYS), STEP_KEYS, "left_anti").unionByName(changed_steps)
+            # Kept, as both tables' new rows are written and read on: stored steps and moves are then read once a batch.
+            steps_now = keep(_add(add, old_steps, STEP_KEYS, "copies", "full"))
+            changed_steps = steps_now.where(F.col("_d").isNotNull())
+            keyed.update_table(changed_steps.drop("_d"), f"{out_dir}/steps", batch_id, STEP_KEYS, STEP_SCHEMA)
             new_moves = pairs_from_steps(steps_now, ["session_id"]).groupBy(*MOVE_KEYS).agg(F.sum("moves").alias("new"))
             old_moves = keyed.read_latest(spark, f"{out_dir}/moves", MOVE_KEYS, MOVE_SCHEMA, before=batch_id).join(
                 touched, "session_id", "left_semi"
             )
-            both = new_moves.join(old_moves.withColumnRenamed("moves", "old"), MOVE_KEYS, "full")
+            both = keep(new_moves.join(old_moves.withColumnRenamed("moves", "old"), MOVE_KEYS, "full"))
             keyed.update_table(
                 both.select(*MOVE_KEYS, F.coalesce("new", F.lit(0)).cast("bigint").alias("moves")),
                 f"{out_dir}/moves",
@@ -319,8 +327,6 @@ def start_page_conversion(
                 .select("page_flow", format_percent(F.col("transitions") / F.col("views")).alias("rate"))
             )
             keyed.write_batch(rates, f"{out_dir}/published", batch_id)
-        finally:
-            add.unpersist()
 
     return start_foreach_batch(
         kept,

@@ -61,6 +61,27 @@ def test_page_conversion_stream_in_many_batches(spark, odd, monkeypatch):
     assert_same(S.read_published(spark, f"{out}/published", S.RATE_SCHEMA), odd, reports.PAGE_CONVERSION_SQL)
 
 
+def test_page_conversion_finds_the_moves_of_a_batch_once(spark, odd, monkeypatch):
+    relations, update = {}, keyed.update_table
+
+    def noted(df, path, *args):
+        relations[os.path.basename(path)] = df._jdf.queryExecution().withCachedData().collectLeaves().size()
+        update(df, path, *args)
+
+    monkeypatch.setattr(keyed, "update_table", noted)
+    S.live_page_conversion_stream(spark, odd)
+    # The kept moves and the totals so far; the kept steps and the views so far.
+    assert relations["totals"] <= 2 and relations["views"] <= 2
+
+
+def test_steps_without_a_time_stay_apart(spark):
+    """NULL matches no stored step, so both rows stay among the steps of their session."""
+    old = spark.createDataFrame([("s", None, 1, 2), ("s", "t", 1, 2)], S.STEP_SCHEMA)
+    new = spark.createDataFrame([("s", None, 1, 1), ("s", "t", 1, 1)], S.STEP_SCHEMA).withColumnRenamed("copies", "_d")
+    got = {tuple(r) for r in S._add(new, old, S.STEP_KEYS, "copies", "full").collect()}
+    assert got == {("s", None, 1, 2, None), ("s", None, 1, 1, 1), ("s", "t", 1, 3, 1)}
+
+
 def test_area_top3_stream_in_many_batches(spark, odd, monkeypatch):
     monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
     src = _shuffled_files(spark, odd, 3)

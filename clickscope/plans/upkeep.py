@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,10 +79,14 @@ def take_in_partition(rows: DataFrame, store: str, number: int) -> None:
     stopped halfway is completed by running it again.
     """
     spark = rows.sparkSession
-    unified = unify_actions(rows)
-    # The day itself and those of late rows: a few dates.
-    sizes = {r["date"]: r["count"] for r in unified.where(F.col("date").isNotNull()).groupBy("date").count().collect()}
-    keyed.write_batch(new_actions(unified, store, number, sizes), f"{store}/actions", number, partition_by=["date"])
+    # Kept, as its rows are counted, searched for late ones and compared; on disk, as a day may not fit in memory.
+    unified = unify_actions(rows).persist(StorageLevel.DISK_ONLY)
+    try:
+        # The day itself and those of late rows: a few dates.
+        sizes = {r["date"]: r["count"] for r in unified.where(F.col("date").isNotNull()).groupBy("date").count().collect()}
+        keyed.write_batch(new_actions(unified, store, number, sizes), f"{store}/actions", number, partition_by=["date"])
+    finally:
+        unified.unpersist()
     known = keyed.read_changes(spark, f"{store}/actions", USER_VISIT_ACTION, before=number + 1, where=F.col("date").isin(list(sizes)))
     keyed.update_table(daily_category_figures(known), f"{store}/figures", number, FIGURE_KEYS, FIGURE_SCHEMA)
 

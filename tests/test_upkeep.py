@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from clickscope.operators.cleaning import clean_actions, unify_actions
 from clickscope.plans import reach, upkeep, warehouse
-from clickscope.sources.tables import scan_table
+from clickscope.sources.tables import USER_VISIT_ACTION, scan_table
 from clickscope.sources.writers import write_partitioned
+from clickscope.streaming import keyed
 from tests.oracle import assert_same
 
 
@@ -50,6 +51,33 @@ def test_a_partition_taken_in_twice_or_halfway(spark, sf0001):
         assert sorted(upkeep.read_category_figures(spark, store).collect()) == before
 
 
+def test_a_partition_is_read_once(spark, sf0001, monkeypatch):
+    """What is compared comes from the rows kept at the first look at the partition."""
+    relations, write = [], keyed.write_batch
+
+    def noted(df, *args, **options):
+        leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+        relations.append({leaves.apply(i).nodeName() for i in range(leaves.size())})
+        write(df, *args, **options)
+
+    monkeypatch.setattr(keyed, "write_batch", noted)
+    actions = scan_table(spark, sf0001, "user_visit_action")
+    day = actions.agg(F.min("date")).first()[0]
+    upkeep.take_in_partition(actions.where(F.col("date") == day), tempfile.mkdtemp(prefix="run-figures-"), 0)
+    assert "InMemoryRelation" in relations[0] and "LogicalRelation" not in relations[0], relations
+
+
+def test_rows_without_a_time_leave_no_figures(spark):
+    """Made-up rows: one without a time, one twice, one without a user."""
+    rows = [("d", 1, "s", 1, None, 7), *[("d", 1, "s", 1, "2024-01-01 10:00:00", 7)] * 2, ("d", None, "s", 1, "2024-01-01 10:00:00", 7)]
+    named = spark.createDataFrame(rows, "date string, user_id long, session_id string, page_id long, action_time string, click_category_id long")
+    log = named.select(*(F.col(f.name) if f.name in named.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in USER_VISIT_ACTION))
+    store = tempfile.mkdtemp(prefix="run-figures-")
+    for number in (0, 1):
+        upkeep.take_in_partition(log, store, number)
+        assert [tuple(r) for r in upkeep.read_category_figures(spark, store).collect()] == [("2024-01-01", "7", 2, 0, 0, 1)]
+
+
 def test_users_of_every_range(spark, folder):
     assert_same(reach.distinct_users_by_date_range(spark, folder), folder, reach.DISTINCT_USERS_BY_DATE_RANGE_SQL)
 

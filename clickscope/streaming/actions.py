live_page_conversion_stream: rows kept for a batch lie on disk

Symptom: Rows kept until a batch's tables are written took memory from the tasks that sort, which then spilled.
Evidence: Over 4.5 million actions with little memory, 208 MB of sorted rows were spilled (18.5 MB on disk); none were before rows were kept.
Fix: The kept rows go to local disks at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 539 s, shuffle 6.26 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 11.21 -> 3.76 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 294 -> 310 MB; at 6 GB of input CPU 3176 -> 1894 s, shuffle 37.45 -> 15.76 GB, spill 13.04 -> 9.57 GB, read 55.61 -> 19.56 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 830 -> 542 s, shuffle 6.60 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 3.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -278,7 +279,7 @@ def start_page_conversion(
 
             def keep(df: DataFrame) -> DataFrame:
                 kept_frames.callback(df.unpersist)
-                return df.persist()
+                return df.persist(StorageLevel.DISK_ONLY)
 
             add = keep(batch.groupBy(*STEP_KEYS).agg(F.count("*").alias("_d")))
             touched = add.select("session_id").distinct()
@@ -286,6 +287,7 @@ def start_page_conversion(
                 touched, "session_id", "left_semi"
             )
             # Kept, as both tables' new rows are written and read on: stored steps and moves are then read once a batch.
+            # On disk, as tasks need the memory to sort.
             steps_now = keep(_add(add, old_steps, STEP_KEYS, "copies", "full"))
             changed_steps = steps_now.where(F.col("_d").isNotNull())
             keyed.update_table(changed_steps.drop("_d"), f"{out_dir}/steps", batch_id, STEP_KEYS, STEP_SCHEMA)
